@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixelrail.functions.text import hash_name, java_hash
+from pixelrail.functions.text import hash_name, java_hash, thumb_b
 from pixelrail.operators import urls as U
-from pixelrail.operators.images import content_status, image_info
+from pixelrail.operators.images import content_status, grey_features, image_info
 from pixelrail.session import work_path
 from pixelrail.sources.tables import path_exists, read_named, write_lines, write_table
 
@@ -224,3 +224,44 @@ def progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(n_lines, n_distinct, n_already, n_saved, n_distinct - n_already - n_saved)],
         "lines long, distinct_urls long, already_saved long, saved long, no_content long",
     )
+
+
+URL_EXAMPLE_SIDE = 40
+BROADCAST_CANDIDATES = 1_000_000  # candidate lines shipped to every task at most
+
+
+def url_list_examples(spark: SparkSession, tables_dir: str, n: int = 1000, side: int = URL_EXAMPLE_SIDE) -> DataFrame:
+    """The first ``n`` qualifying URL lines, in (list_name, line_no) order, whose
+    stored thumbnail decodes, as self-labelled grey vectors ``(idx, url,
+    features, labels)``: fitted into ``side x side``, ``(r+g+b)/255`` per pixel,
+    column-major, zero-padded.
+
+    Only lines whose URL has non-empty stored bytes are candidates (a semi
+    join that moves no image bytes). The first ``m`` candidates in order are
+    decoded; while fewer than ``n`` of them decode and more candidates exist,
+    ``m`` grows fourfold. So the job decodes about ``n`` images, not the
+    whole store, and still returns exactly the first ``n`` usable lines.
+    """
+    order = ("list_name", "line_no")
+    lines = U.url_line_filter(url_lines(spark, tables_dir)).select(*order, thumb_b(F.col("value")).alias("url"))
+    blobs = read_named(spark, tables_dir, "image_blobs").select("url", "image")
+    stored = blobs.where(F.col("image").isNotNull() & (F.length("image") > 0))
+    candidates = lines.join(stored.select("url"), "url", "left_semi")
+    m = n
+    while True:
+        head = candidates.orderBy(*order).limit(m)
+        head = F.broadcast(head) if m <= BROADCAST_CANDIDATES else head
+        decoded = stored.join(head, "url").withColumn("features", grey_features(F.col("image"), side))
+        usable = decoded.where(F.col("features").isNotNull()).drop("image")
+        found = usable.count()
+        if found >= n or m >= candidates.count():
+            break
+        m *= 4
+    first = usable.orderBy(*order).limit(n)
+    w = Window.orderBy(*order)
+    return first.select(
+        (F.row_number().over(w) - 1).cast("int").alias("idx"),
+        "url",
+        "features",
+        F.col("features").alias("labels"),
+    )

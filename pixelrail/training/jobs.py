@@ -1 +1,158 @@
-"""Training jobs (filled in below)."""
+"""Training and scoring jobs: the four presets trained by parameter averaging
+on the labelled-image and digit-pair tables, their per-epoch score tables,
+round losses, one averaging round on its own, and batch prediction."""
+
+from __future__ import annotations
+
+import logging
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pixelrail.functions.vectors import split_of
+from pixelrail.operators.terms import MAX_LABELS
+from pixelrail.plans.digits import digit_pairs, valid_pairs
+from pixelrail.plans.labelled import AUTOENCODER_SIDE, REJECT_REASONS, autoencoder_rows, classification_examples, image_sets
+from pixelrail.plans.terms import label_dictionary
+from pixelrail.training import averaging as A
+from pixelrail.training import presets as P
+
+log = logging.getLogger(__name__)
+
+
+def _label_count(spark: SparkSession, tables_dir: str) -> int:
+    n = label_dictionary(spark, tables_dir).limit(MAX_LABELS + 1).count()
+    if n > MAX_LABELS:
+        raise ValueError(f"label dictionary has more than {MAX_LABELS} labels")
+    return n
+
+
+def image_classifier_run(spark: SparkSession, tables_dir: str, by_folder: bool = False, n_workers: int | None = None) -> A.Run:
+    """Classifier examples (label from the category, or from the folder name),
+    split 25/75 by a seeded hash of ``image_id`` before any batching, then
+    trained with the image-classifier preset. Rejected rows, unknown labels
+    among them, are counted during the first pass and logged."""
+    schedule = P.SCHEDULES[P.IMAGE_CLASSIFIER]
+    n_labels = _label_count(spark, tables_dir)
+    rejected = Observation("rejected_images")
+    examples = classification_examples(spark, tables_dir, by_folder=by_folder, observation=rejected)
+    examples = examples.withColumn("split", split_of(F.col("image_id"), schedule.seed))
+    run = A.train(spark, examples, "image_id", A.Spec(P.IMAGE_CLASSIFIER, (n_labels,)), schedule, "accuracy", n_workers)
+    log.info("rejected image rows by reason: %s", {r: rejected.get.get(r) for r in REJECT_REASONS})
+    return run
+
+
+def train_image_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(epoch, accuracy, best)`` of the image classifier, label = category."""
+    return image_classifier_run(spark, tables_dir).scores(spark)
+
+
+def train_image_classifier_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(epoch, accuracy, best)`` of the image classifier, label = folder name."""
+    return image_classifier_run(spark, tables_dir, by_folder=True).scores(spark)
+
+
+def largest_dataset(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with the most rows (ties: smallest name)."""
+    counts = image_sets(spark, tables_dir).groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"))
+    top = counts.orderBy(F.desc("rows"), "dataset").first()
+    if top is None:
+        raise ValueError("no labelled images")
+    return top["dataset"]
+
+
+def autoencoder_run(spark: SparkSession, tables_dir: str, dataset: str | None = None, n_workers: int | None = None) -> A.Run:
+    """Grey 28x28 vectors (mean of r, g, b over 255) of one folder, each its
+    own target, split 25/75 by a seeded hash of ``image_id``, trained with the
+    autoencoder preset."""
+    schedule = P.SCHEDULES[P.AUTOENCODER]
+    dataset = dataset or largest_dataset(spark, tables_dir)
+    rows = autoencoder_rows(image_sets(spark, tables_dir), [dataset], side=AUTOENCODER_SIDE, scale="mean")
+    rows = rows.withColumn("split", split_of(F.col("image_id"), schedule.seed))
+    return A.train(spark, rows, "image_id", A.Spec(P.AUTOENCODER), schedule, "cosine_error", n_workers)
+
+
+def train_autoencoder(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
+    """``(epoch, error, best)``: mean held-out cosine error of the reconstruction."""
+    return autoencoder_run(spark, tables_dir, dataset).scores(spark)
+
+
+def digit_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid pairs only (784 features, one-hot labels), with their stored split."""
+    return valid_pairs(digit_pairs(spark, tables_dir)).select("pair_id", "features", "labels", "split")
+
+
+def digit_run(spark: SparkSession, tables_dir: str, preset: str = P.DIGIT_CLASSIFIER, n_workers: int | None = None) -> A.Run:
+    return A.train(spark, digit_examples(spark, tables_dir), "pair_id", A.Spec(preset), P.SCHEDULES[preset], "accuracy", n_workers)
+
+
+def train_digit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(epoch, accuracy, best)`` of the convolutional digit classifier."""
+    return digit_run(spark, tables_dir).scores(spark)
+
+
+def train_digit_classifier_vae(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(epoch, accuracy, best)`` of the digit classifier with a pre-trained
+    autoencoder layer."""
+    return digit_run(spark, tables_dir, P.DIGIT_CLASSIFIER_VAE).scores(spark)
+
+
+def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(epoch, round, workers, examples, loss)``: the mean training loss of
+    every averaging round of a digit-classifier run."""
+    run = digit_run(spark, tables_dir)
+    return spark.read.parquet(run.history_path)
+
+
+def average_params(spark: SparkSession, tables_dir: str, n_workers: int | None = None) -> DataFrame:
+    """One averaging round of the digit classifier from its initial weights:
+    every worker fits its share of round 0, then parameters and optimiser
+    state are averaged chunk by chunk. Rows: ``(chunk, part, offset, workers,
+    examples, loss, values)`` where ``part`` says whether the chunk holds
+    parameters or optimiser state."""
+    spec = A.Spec(P.DIGIT_CLASSIFIER)
+    schedule = P.SCHEDULES[P.DIGIT_CLASSIFIER]
+    n_workers = n_workers or spark.sparkContext.defaultParallelism
+    path = A.work_path(spark, "average_params_examples")
+    table, _, _ = A.prepare(digit_examples(spark, tables_dir), "pair_id", schedule, n_workers, path)
+    net = spec.build()
+    vec = np.concatenate([net.init(), np.zeros(net.size, dtype=np.float32)])
+    train = table.where((F.col("split") == "train") & (F.col("round") == 0))
+    bc = spark.sparkContext.broadcast(vec.tobytes())
+    plan = A.averaged_round(train, spec, schedule, bc, n_workers, 1, 0, 0)
+    chunk = A.chunk_size(n_workers)
+    offset = F.col("chunk").cast("long") * chunk
+    return plan.select(
+        "chunk",
+        F.when(offset < net.size, "params").otherwise("state").alias("part"),
+        offset.alias("offset"),
+        "workers",
+        "examples",
+        "loss",
+        _floats(F.col("values")).alias("values"),
+    )
+
+
+@F.pandas_udf(T.ArrayType(T.FloatType()))
+def _floats(values: pd.Series) -> pd.Series:
+    return values.map(lambda b: np.frombuffer(b, dtype=np.float32))
+
+
+def predict_digits(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """``(pair_id, actual, predicted, probs)`` for every valid test pair, with
+    the model at ``model_path`` or one trained now by the digit preset."""
+    spec = A.Spec(P.DIGIT_CLASSIFIER)
+    flat = A.load_vector(spark, model_path) if model_path else digit_run(spark, tables_dir).vector
+    test = digit_examples(spark, tables_dir).where(F.col("split") == "test")
+    return A.predict_classes(test, "pair_id", spec, flat)
+
+
+def predict_reconstruction(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
+    """``(image_id, reconstruction, error)`` for the held-out images of an
+    autoencoder run on one folder, reconstructed at the mean latent value."""
+    run = autoencoder_run(spark, tables_dir, dataset)
+    test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
+    return A.reconstruct_rows(test, "image_id", run.spec, run.vector)
