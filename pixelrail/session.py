@@ -57,3 +57,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a plan with an expensive step (an HTML walk, an image decode)
+    feeds several branches: the step then runs once, and the lineage is cut
+    so a lost executor re-reads files instead of recomputing it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -62,8 +62,13 @@ class Spec:
         return network(self.preset, *self.args)
 
 
-def chunk_size(n_workers: int) -> int:
-    return int(min(MAX_CHUNK, max(MIN_CHUNK, GROUP_BYTES // (4 * max(n_workers, 1)))))
+def chunk_size(n_workers: int, n_values: int) -> int:
+    """Values per averaging chunk: all workers' copies of a chunk fit in
+    ``GROUP_BYTES``, and there are at least as many chunks as workers, so the
+    average runs in as many tasks as the fit."""
+    w = max(n_workers, 1)
+    bound = min(GROUP_BYTES // (4 * w), math.ceil(n_values / w))
+    return int(min(MAX_CHUNK, max(MIN_CHUNK, bound)))
 
 
 def _stack(values: pd.Series, width: int) -> np.ndarray:
@@ -175,7 +180,7 @@ def averaged_round(
     """The lazy plan of one round from the broadcast vector ``bc``: local fits
     per worker, then the chunk-wise average."""
     net = spec.build()
-    chunk = chunk_size(n_workers)
+    chunk = chunk_size(n_workers, 2 * net.size)
     fit = _fit_fn(spec, schedule, bc, net.n_in, net.n_out, epoch, round_no, iteration0, chunk)
     key = rows.columns[0]
     fitted = rows.select(key, "worker", "features", "labels").groupBy("worker").applyInPandas(fit, FIT_SCHEMA)

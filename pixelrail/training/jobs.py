@@ -123,7 +123,7 @@ def average_params(spark: SparkSession, tables_dir: str, n_workers: int | None =
     train = table.where((F.col("split") == "train") & (F.col("round") == 0))
     bc = spark.sparkContext.broadcast(vec.tobytes())
     plan = A.averaged_round(train, spec, schedule, bc, n_workers, 1, 0, 0)
-    chunk = A.chunk_size(n_workers)
+    chunk = A.chunk_size(n_workers, 2 * net.size)
     offset = F.col("chunk").cast("long") * chunk
     return plan.select(
         "chunk",
