@@ -165,7 +165,8 @@ def resize_area(px: np.ndarray, height: int, width: int) -> np.ndarray:
         return px
     wy = _area_weights(h, height)
     wx = _area_weights(w, width)
-    out = np.einsum("ih,hwc,jw->ijc", wy, px.astype(np.float64), wx)
+    rows = np.tensordot(wy, px.astype(np.float64), axes=(1, 0))  # (height, w, c)
+    out = np.tensordot(rows, wx, axes=(1, 1)).transpose(0, 2, 1)  # (height, width, c)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 
@@ -220,10 +221,19 @@ def _image_info(images: pd.Series) -> pd.DataFrame:
     return _info_frame(images, None)
 
 
+def _once(udf):
+    """The UDF marked non-deterministic so Catalyst evaluates it once per row.
+
+    Decoding is a pure function, but a filter on a deterministic UDF's result
+    is pushed below the projection (or a join) and the UDF is then planned
+    twice; the mark keeps the single, expensive evaluation where it is."""
+    return udf.asNondeterministic()
+
+
 def image_info(image: Column) -> Column:
     """Struct ``(height, width, channels)`` of the decoded image; fields are null
     when the bytes are null, empty or not a complete image."""
-    return _image_info(image)
+    return _once(_image_info)(image)
 
 
 def resized_info(image: Column, side: int) -> Column:
@@ -233,7 +243,7 @@ def resized_info(image: Column, side: int) -> Column:
     def _resized(images: pd.Series) -> pd.DataFrame:
         return _info_frame(images, side)
 
-    return _resized(image)
+    return _once(_resized)(image)
 
 
 def grey_features(image: Column, side: int, scale: str = "sum") -> Column:
@@ -248,7 +258,7 @@ def grey_features(image: Column, side: int, scale: str = "sum") -> Column:
             out.append(None if px is None else grey_vector(fit_image(px, side), width, scale))
         return pd.Series(out, dtype=object)
 
-    return _grey(image)
+    return _once(_grey)(image)
 
 
 def colour_features(image: Column, side: int) -> Column:
@@ -263,7 +273,7 @@ def colour_features(image: Column, side: int) -> Column:
             out.append(None if px is None else colour_vector(fit_image(px, side), width))
         return pd.Series(out, dtype=object)
 
-    return _colour(image)
+    return _once(_colour)(image)
 
 
 def content_status(image: Column, info: Column) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pixelrail.functions.text import hash_name, java_hash, thumb_b
 from pixelrail.operators import urls as U
+from pixelrail.operators.common import dense_index
 from pixelrail.operators.images import content_status, grey_features, image_info
-from pixelrail.session import work_path
+from pixelrail.session import materialize, work_path
 from pixelrail.sources.tables import path_exists, read_named, write_lines, write_table
 
 log = logging.getLogger(__name__)
@@ -227,7 +228,19 @@ def progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 URL_EXAMPLE_SIDE = 40
-BROADCAST_CANDIDATES = 1_000_000  # candidate lines shipped to every task at most
+MAX_LISTS = 1024  # URL list files one ordering key can rank
+LINE_BITS = 40  # line numbers below 2**40 fit beside the list rank in one long
+BROADCAST_BYTES = 64 << 20  # decoded vectors shipped to every task at most
+
+
+def line_order_key(lines: DataFrame) -> DataFrame:
+    """Add ``order_key``, one long that sorts like ``(list_name, line_no)``:
+    the list's rank among the (few, checked) list names above the line number."""
+    names = [r[0] for r in lines.select("list_name").distinct().orderBy("list_name").limit(MAX_LISTS + 1).collect()]
+    if len(names) > MAX_LISTS:
+        raise ValueError(f"more than {MAX_LISTS} URL lists")
+    rank = F.array_position(F.array(*[F.lit(x) for x in names]), F.col("list_name")) - 1
+    return lines.withColumn("order_key", F.shiftleft(rank.cast("long"), LINE_BITS) + F.col("line_no").cast("long"))
 
 
 def url_list_examples(spark: SparkSession, tables_dir: str, n: int = 1000, side: int = URL_EXAMPLE_SIDE) -> DataFrame:
@@ -237,28 +250,34 @@ def url_list_examples(spark: SparkSession, tables_dir: str, n: int = 1000, side:
     column-major, zero-padded.
 
     Only lines whose URL has non-empty stored bytes are candidates (a semi
-    join that moves no image bytes). The first ``m`` candidates in order are
-    decoded; while fewer than ``n`` of them decode and more candidates exist,
-    ``m`` grows fourfold. So the job decodes about ``n`` images, not the
-    whole store, and still returns exactly the first ``n`` usable lines.
+    join that moves no image bytes); they are numbered in list order by a
+    distributed dense index and written once. The distinct URLs of the first
+    ``m`` candidates are decoded, each once however many lines name it; while
+    fewer than ``n`` of those lines decode and more candidates exist, ``m``
+    grows fourfold. So the job decodes about ``n`` images, not the whole
+    store, and still returns exactly the first ``n`` usable lines.
     """
-    order = ("list_name", "line_no")
-    lines = U.url_line_filter(url_lines(spark, tables_dir)).select(*order, thumb_b(F.col("value")).alias("url"))
+    lines = U.url_line_filter(url_lines(spark, tables_dir)).select("list_name", "line_no", thumb_b(F.col("value")).alias("url"))
     blobs = read_named(spark, tables_dir, "image_blobs").select("url", "image")
     stored = blobs.where(F.col("image").isNotNull() & (F.length("image") > 0))
-    candidates = lines.join(stored.select("url"), "url", "left_semi")
+    candidates = line_order_key(lines.join(stored.select("url"), "url", "left_semi"))
+    candidates = materialize(dense_index(candidates, "order_key"))
+    total = candidates.count()
     m = n
     while True:
-        head = candidates.orderBy(*order).limit(m)
-        head = F.broadcast(head) if m <= BROADCAST_CANDIDATES else head
-        decoded = stored.join(head, "url").withColumn("features", grey_features(F.col("image"), side))
-        usable = decoded.where(F.col("features").isNotNull()).drop("image")
+        head = candidates.where(F.col("idx") < m)
+        wanted = head.select("url").distinct()
+        decoded = stored.join(wanted, "url", "left_semi").select("url", grey_features(F.col("image"), side).alias("features"))
+        decoded = materialize(decoded.where(F.col("features").isNotNull()))
+        if m * side * side * 4 <= BROADCAST_BYTES:
+            decoded = F.broadcast(decoded)
+        usable = head.join(decoded, "url")
         found = usable.count()
-        if found >= n or m >= candidates.count():
+        if found >= n or m >= total:
             break
         m *= 4
-    first = usable.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
+    first = usable.orderBy("idx").limit(n)
+    w = Window.orderBy("idx")
     return first.select(
         (F.row_number().over(w) - 1).cast("int").alias("idx"),
         "url",

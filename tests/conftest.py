@@ -35,9 +35,8 @@ def odd_dir() -> str:
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="pixelrail-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="pixelrail-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()

@@ -1,8 +1,10 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, odd_dir, rows_of_spark, sf_dir
 from pixelrail.functions.text import java_hash, thumb_b
+from pixelrail.operators.images import decode_png, fit_image, grey_vector
 from pixelrail.plans import urls as P
 
 
@@ -62,3 +64,26 @@ def test_save_new_images_is_restartable(spark, tmp_path):
     m = P.progress_metrics(spark, d).first()
     assert m["saved"] == len(first)
     assert m["lines"] >= m["distinct_urls"] >= m["already_saved"] + m["saved"]
+
+
+@pytest.mark.parametrize("where,n", [("sf", 1000), ("odd", 1000), ("sf", 7)])
+def test_url_list_examples_match_local_decode(spark, where, n):
+    d = sf_dir() if where == "sf" else odd_dir()
+    con = duck(d)
+    lines = con.execute(
+        f"SELECT c.url, b.image FROM ({P.THUMB_B_URLS_SQL}) c JOIN url_lines l USING (line_id) "
+        "JOIN image_blobs b ON b.url = c.url ORDER BY l.list_name, l.line_no"
+    ).fetchall()
+    want = []
+    for url, image in lines:
+        px = decode_png(image)
+        if px is not None:
+            want.append((url, grey_vector(fit_image(px, 40), 1600)))
+        if len(want) == n:
+            break
+    got = sorted(P.url_list_examples(spark, d, n=n).collect(), key=lambda r: r["idx"])
+    assert [r["idx"] for r in got] == list(range(len(want)))
+    assert [r["url"] for r in got] == [u for u, _ in want]
+    for r, (_, v) in zip(got, want):
+        np.testing.assert_allclose(r["features"], v, rtol=1e-6)
+        assert list(r["labels"]) == list(r["features"])
