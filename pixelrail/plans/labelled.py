@@ -69,12 +69,12 @@ def union_datasets(spark: SparkSession, tables_dir: str, names: Sequence[str] |
 
     ``names`` must be non-empty; when omitted every folder present is taken.
     """
-    df = image_sets(spark, tables_dir)
+    df = image_sets(spark, tables_dir).select("image_id", "dataset", "category", "image")
     if names is None:
-        names = [r[0] for r in df.select("dataset").distinct().collect()]
+        return df
     if not names:
         raise ValueError("union_datasets needs at least one dataset name")
-    return df.where(F.col("dataset").isin(list(dict.fromkeys(names)))).select("image_id", "dataset", "category", "image")
+    return df.where(F.col("dataset").isin(list(dict.fromkeys(names))))
 
 
 def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
