@@ -34,39 +34,41 @@ VECTOR_TYPE = T.ArrayType(T.FloatType())
 
 
 def _unfilter(raw: bytes, h: int, stride: int, bpp: int) -> np.ndarray | None:
-    out = bytearray(h * stride)
-    prior = bytearray(stride)
-    pos = 0
+    """Undo the per-row PNG filters. None, Sub and Up are whole-row numpy
+    operations (uint8 arithmetic wraps modulo 256, as the format requires);
+    Average and Paeth depend on the byte just decoded, so they run as a loop."""
+    rows = np.frombuffer(raw, dtype=np.uint8, count=h * (stride + 1)).reshape(h, stride + 1)
+    kinds = rows[:, 0]
+    if int(kinds.max()) > 4:
+        return None
+    data = rows[:, 1:]
+    out = np.empty((h, stride), dtype=np.uint8)
+    prior = np.zeros(stride, dtype=np.uint8)
     for y in range(h):
-        ftype = raw[pos]
-        line = bytearray(raw[pos + 1 : pos + 1 + stride])
-        pos += 1 + stride
-        if ftype == 0:
-            pass
-        elif ftype == 1:
-            for i in range(bpp, stride):
-                line[i] = (line[i] + line[i - bpp]) & 0xFF
-        elif ftype == 2:
-            for i in range(stride):
-                line[i] = (line[i] + prior[i]) & 0xFF
-        elif ftype == 3:
-            for i in range(stride):
-                left = line[i - bpp] if i >= bpp else 0
-                line[i] = (line[i] + ((left + prior[i]) >> 1)) & 0xFF
-        elif ftype == 4:
-            for i in range(stride):
-                a = line[i - bpp] if i >= bpp else 0
-                b = prior[i]
-                c = prior[i - bpp] if i >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                line[i] = (line[i] + pred) & 0xFF
+        kind, line = int(kinds[y]), data[y]
+        if kind == 0:
+            cur = line
+        elif kind == 1:
+            cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
+        elif kind == 2:
+            cur = line + prior
         else:
-            return None
-        out[y * stride : (y + 1) * stride] = line
-        prior = line
-    return np.frombuffer(bytes(out), dtype=np.uint8).reshape(h, stride)
+            vals, up = line.tolist(), prior.tolist()
+            for i in range(stride):
+                a = vals[i - bpp] if i >= bpp else 0
+                b = up[i]
+                if kind == 3:
+                    pred = (a + b) >> 1
+                else:
+                    c = up[i - bpp] if i >= bpp else 0
+                    p = a + b - c
+                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+                    pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
+                vals[i] = (vals[i] + pred) & 0xFF
+            cur = np.array(vals, dtype=np.uint8)
+        out[y] = cur
+        prior = out[y]
+    return out
 
 
 def decode_png(data: bytes | None) -> np.ndarray | None:
