@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, odd_dir, rows_of_spark, sf_dir
 from pixelrail.functions.text import style_url, thumb_a
+from pixelrail.operators.images import decode_png
 from pixelrail.plans import pages as P
+from pixelrail.plans.terms import distinct_terms
+from pixelrail.plans.urls import THUMB_B_URLS_SQL
 
 TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
 ATTR = re.compile(r"([A-Za-z_:][-A-Za-z0-9_:.]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
@@ -148,8 +151,7 @@ def test_image_table_and_counts(spark, tmp_path):
     kept = {(t, p) for t, p, _, _ in model_take_while(load(d, "result_pages"))}
     cur = model_current(load(d, "result_pages"))
     blobs = {b["url"]: b["image"] for b in load(d, "image_blobs")}
-    from pixelrail.operators.images import decode_png
-    terms = {r[0] for r in rows_of_spark(__import__("pixelrail.plans.terms", fromlist=["x"]).distinct_terms(spark, d))}
+    terms = {r[0] for r in rows_of_spark(distinct_terms(spark, d))}
     want = []
     for (t, p) in kept:
         if t not in terms:
@@ -181,3 +183,42 @@ def test_style_rule_cases(spark):
     df = spark.createDataFrame([(s,) for s, _ in STYLE_CASES], "style string")
     got = [r[0] for r in df.select(thumb_a(style_url(F.col("style")))).collect()]
     assert got == [u for _, u in STYLE_CASES]
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_page_stats_and_content_match_model(spark, where):
+    d = sf_dir() if where == "sf" else odd_dir()
+    rows = load(d, "result_pages")
+    cur = model_current(rows)
+    blobs = {b["url"]: b for b in load(d, "image_blobs")}
+
+    n_urls = {k: len(model_urls(r["html"])) for k, r in cur.items()}
+    kept = defaultdict(list)
+    for t, p, _, n in model_take_while(rows):
+        kept[t].append(n)
+    stats = {}
+    for t in {r["term"] for r in rows}:
+        keys = [k for k in cur if k[0] == t]
+        old = {r["fetch_id"] for r in rows if r["term"] == t and r["fetch_id"] != cur[(t, r["page"])]["fetch_id"]}
+        stats[t] = (len(keys), sum(n_urls[k] == 0 for k in keys), len(kept[t]), sum(kept[t]), len(old))
+    got = {r["term"]: (r["pages"], r["empty_pages"], r["kept_pages"], r["kept_urls"], r["refetches"]) for r in P.page_url_stats(spark, d).collect()}
+    assert got == stats
+
+    current_urls = {u for r in cur.values() for u in model_urls(r["html"])}
+    want = {u: (len(blobs[u]["image"]), blobs[u]["content_type"]) for u in current_urls if u in blobs and blobs[u]["image"]}
+    assert {r["url"]: (r["n_bytes"], r["content_type"]) for r in P.attach_content(spark, d).collect()} == want
+
+    sources = {
+        "pages": {u for r in rows for u in model_urls(r["html"])},
+        "lists": {r[1] for r in duck(d).execute(THUMB_B_URLS_SQL).fetchall()},
+    }
+    coverage = {}
+    for name, urls in sources.items():
+        stored = [u for u in urls if u in blobs]
+        usable = [u for u in stored if blobs[u]["image"] and decode_png(blobs[u]["image"]) is not None]
+        coverage[name] = (len(urls), len(stored), len(usable), len(usable) / len(urls) if urls else None)
+    got = {r["source"]: (r["urls"], r["stored"], r["usable"], r["share"]) for r in P.content_coverage(spark, d).collect()}
+    assert got.keys() == coverage.keys()
+    for name, (n, s, u, share) in coverage.items():
+        assert got[name][:3] == (n, s, u)
+        assert got[name][3] == pytest.approx(share) if share is not None else got[name][3] is None
