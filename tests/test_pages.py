@@ -142,6 +142,27 @@ def test_page_jobs_match_model(spark, where):
 def test_latest_fetch_matches_sql(spark, where):
     d = sf_dir() if where == "sf" else odd_dir()
     assert_same(P.latest_page_fetch(spark, d), duck(d), P.LATEST_PAGE_FETCH_SQL)
+    assert_same(P.page_fetch_gaps(spark, d), duck(d), P.PAGE_FETCH_GAPS_SQL)
+
+
+def test_page_fetch_gaps_small_cases(spark, tmp_path):
+    # made-up fetch rows: a gap at page 2, a complete run, a refetch, a page 0 only term
+    rows = [
+        (1, "a", 1), (2, "a", 3), (3, "a", 3), (4, "a", 4),
+        (5, "b", 1), (6, "b", 2),
+        (7, "c", 0),
+        (8, "d", 2),
+    ]
+    df = spark.createDataFrame(rows, "fetch_id long, term string, page int").withColumn("html", F.lit(None).cast("string"))
+    df = df.withColumn("fetched_at", F.current_timestamp())
+    df.write.parquet(str(tmp_path / "result_pages.parquet"))
+    got = {r["term"]: tuple(r)[1:] for r in P.page_fetch_gaps(spark, str(tmp_path)).collect()}
+    assert got == {
+        "a": (3, 4, 1, 2, 1),
+        "b": (2, 2, 0, None, 0),
+        "c": (0, None, 0, None, 0),
+        "d": (1, 2, 1, 1, 0),
+    }
 
 
 def test_image_table_and_counts(spark, tmp_path):
