@@ -187,3 +187,10 @@ def test_image_shape_profile_counts_every_blob(spark, where):
             want[("undecodable", None, None, None) if px is None else ("ok",) + px.shape] += 1
     got = {(r["status"], r["height"], r["width"], r["channels"]): r["rows"] for r in P.image_shape_profile(spark, d).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("job", ["decode_images", "resize_images", "grey_vectors", "colour_vectors", "classification_examples", "autoencoder_examples", "image_shape_profile"])
+def test_each_image_is_decoded_once_per_plan(spark, job):
+    df = getattr(P, job)(spark, sf_dir())
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1, plan
