@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelrail.llm.rows import small_batches
+
 SPACE = "▁"
 #: No piece goes on over the end of a word, so paths are searched and kept by word:
 #: the spaces before it and its characters.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words whose paths a worker keeps; beyond that it starts anew.
+#: Words whose paths a worker keeps, and as many from before.
 KEPT_WORDS = 400_000
 
 
@@ -41,14 +43,18 @@ class Transducer:
         self.order = {p: -model.get_score(i) for p, i in names.items() if len(p) > 1}
         self.halves = {p: h for p in self.order if (h := self._last_join(p))}
         self.arcs = {p: i for p, i in names.items() if len(p) == 1 or p in self.halves}
-        self.longest = max(map(len, self.arcs), default=1)
+        # The length of the longest piece that begins with two characters.
+        self.reach: dict[str, int] = {}
+        for p in self.arcs:
+            self.reach[p[:2]] = max(self.reach.get(p[:2], 1), len(p))
         self.outputs = [b""] * size
         for p, i in names.items():
             self.outputs[i] = p.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.outputs[i] = bytes([b])
         self._weights: dict[tuple[str, str], bool] = {}
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
 
     def _last_join(self, piece: str) -> tuple[str, str] | None:
         """The two parts that merging joins last to form ``piece``, if it does form it."""
@@ -80,52 +86,60 @@ class Transducer:
             else:  # of equal joins the one further left comes first
                 before, right = b + 0.5, halves[right][0]
 
-    def path(self, word: str) -> list[int]:
+    def path(self, word: str) -> tuple[int, ...]:
         """Output of the shortest path over ``word``.
 
-        Each beginning of the word has one path of finite weight, whose last piece is
-        kept; the next piece extends it if the pair weighs nothing."""
-        arcs, weights = self.arcs, self._weights
-        last: list[str | None] = [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece in arcs:
-                    before = last[start]
-                    if not before:
-                        break
+        Each beginning of the word has one path of finite weight, so arcs are followed
+        depth first, longest first, and a place that leads nowhere is not entered again."""
+        arcs, reach, weights = self.arcs, self.reach, self._weights
+        size = len(word)
+        pieces: list[str] = [""]  # "" stands at the start and for byte arcs
+        places = [0]
+        closed = set()
+        while (at := places[-1]) < size:
+            before = pieces[-1]
+            for end in range(min(size, at + reach.get(word[at : at + 2], 1)), at, -1):
+                piece = word[at:end]
+                if piece not in arcs or end in closed:
+                    continue
+                if before:
                     pair = (before, piece)
                     if (free := weights.get(pair)) is None:
                         free = weights[pair] = self._free(before, piece)
-                    if free:
-                        break
+                    if not free:
+                        continue
+                pieces.append(piece)
+                places.append(end)
+                break
             else:
-                piece = None  # no piece: byte arcs
-            last.append(piece)
+                if word[at] not in arcs and at + 1 not in closed:
+                    pieces.append("")
+                    places.append(at + 1)
+                else:
+                    closed.add(at)
+                    pieces.pop()
+                    places.pop()
         out: list[int] = []
-        end = len(word)
-        while end:
-            if piece := last[end]:
+        for piece, end in zip(pieces[1:], places[1:], strict=True):
+            if piece:
                 out.append(arcs[piece])
-                end -= len(piece)
             else:
-                out.extend(self.bytes[b] for b in reversed(word[end - 1].encode()))
-                end -= 1
-        out.reverse()
-        return out
+                out.extend(self.bytes[b] for b in word[end - 1].encode())
+        return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        known, ids = self._known, []
-        if len(known) > KEPT_WORDS:
-            known.clear()
-            self._weights.clear()
+        known, older, ids = self._known, self._older, []
         for word in _WORDS.findall(SPACE + text.replace(" ", SPACE)):
             path = known.get(word)
             if path is None:
-                path = known[word] = self.path(word)
+                path = known[word] = older.get(word) or self.path(word)
             ids += path
+        if len(known) > KEPT_WORDS:  # words still in use come back from the older half
+            self._known, self._older = {}, known
+            if len(self._weights) > KEPT_WORDS:
+                self._weights = {}
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -156,7 +170,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, text_col: str =
                 ids = [transducer(model).encode(t or "") for t in some.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(encode, "doc_id long, ids array<int>")
+    return small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -165,7 +179,11 @@ def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [transducer(model).decode(ids.as_py() or []) for ids in batch.column(1)]
+            outputs = transducer(model)
+            ids = batch.column(1)
+            ends = ids.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+            flat = ids.flatten().to_numpy().tolist()
+            texts = [outputs.decode(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
