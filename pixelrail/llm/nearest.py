@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelrail.llm.rows import small_batches
 from pixelrail.session import materialize
 
 #: Vectors in a leaf, which are compared in one product.
@@ -143,7 +144,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     lengths are no neighbours. Rows that repeat an id and its vector count once. Every
     shard is indexed whole; blocks of queries then visit every shard, and only each
     shard's best ``k`` go on."""
-    indexed, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
+    indexed, asked = _usable(small_batches(vectors), id_col, vector_col), _usable(queries, id_col, vector_col)
     shards = max(1, round(indexed.count() / shard_rows))
     blocks = max(1, round(asked.count() / BLOCK_ROWS))
     trees = materialize(

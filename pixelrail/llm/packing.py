@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelrail.llm.rows import small_batches
 from pixelrail.session import materialize
 
 #: Splits a text into the parts that are encoded one by one.
@@ -67,7 +68,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, size: int, closing_id: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return small_batches(rows).mapInArrow(encode, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(lengths: list[int], order: list[int], size: int, placed: dict[int, int], bins: int) -> int:

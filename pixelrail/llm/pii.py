@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelrail.llm.rows import small_batches
+
 #: Kinds in the order in which spans are listed. The first four need no context;
 #: the others are reported from a score of MIN_SCORE.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -149,7 +151,7 @@ def pii_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc_id", "spans"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, spans array<struct<kind:string,start:long,end:long,score:double>>")
+    return small_batches(rows).mapInArrow(scan, "doc_id long, spans array<struct<kind:string,start:long,end:long,score:double>>")
 
 
 def mask_pii(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -164,4 +166,4 @@ def mask_pii(docs: DataFrame, text_col: str = "text") -> DataFrame:
             texts = [_masked(t, found) if (found := find_spans(t)) else t for t in texts]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return docs.mapInArrow(mask, docs.schema)
+    return small_batches(docs).mapInArrow(mask, docs.schema)

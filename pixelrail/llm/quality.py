@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from pixelrail.llm.rows import small_batches
 from pixelrail.session import materialize
 
 STATISTICS = (
@@ -76,7 +77,7 @@ def document_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
             rest = [batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays([*rest, stats], names=[*names, "stats"])
 
-    return docs.mapInArrow(measure, StructType([*kept, StructField("stats", ArrayType(DoubleType()))]))
+    return small_batches(docs).mapInArrow(measure, StructType([*kept, StructField("stats", ArrayType(DoubleType()))]))
 
 
 @dataclass(frozen=True)

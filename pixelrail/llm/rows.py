@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROW = "_row"
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, with its session set to pass data to Python in batches of BATCH_BYTES.
+
+    The usual batches of ten thousand rows are far larger when the rows are texts, and
+    then take more memory than a task has. A single longer text still goes whole."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -17,7 +27,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     Document ids may be null or repeated, so decisions about single rows are
     joined back by this key. ``docs`` must be a plain table scan: its splits, and
     so the keys, are then the same in every evaluation and after a lost task."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    return small_batches(docs).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:

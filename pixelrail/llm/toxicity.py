@@ -18,6 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelrail.llm.rows import small_batches
 from pixelrail.session import materialize
 
 #: Common English insults, known before any example is seen.
@@ -138,7 +139,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     share = min(1.0, max_examples / max(1, labels.count()))
     hashed = F.pmod(F.xxhash64("doc_id", F.lit("examples")), F.lit(1 << 20))
     labels = labels.where(hashed < int(share * (1 << 20)))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # About max_examples small rows, whatever the size of the input.
     examples = texts.join(F.broadcast(labels), "doc_id").select("text", "label")
     insults = learn_insults(examples) | frozenset(INSULTS)
