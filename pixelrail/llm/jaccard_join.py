@@ -12,8 +12,9 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pixelrail.llm.components import components
 from pixelrail.llm.prefix_tree import PrefixTree
@@ -23,13 +24,17 @@ from pixelrail.session import materialize
 
 WORDS, PERCENT = 5, 80
 #: The commonest shingles, which are put last in every set. The list is shared with all tasks.
-COMMON = 200_000
+COMMON = 1_000_000
 #: Shingles counted together; in such a block, one must occur in SEEN documents to be reported.
-COUNTED, SEEN = 3_000_000, 4
-#: Documents that one prefix tree holds, about.
-BLOCK = 1_000
+COUNTED, SEEN = 4_000_000, 2
+#: Documents to read a second time, up to which their keys are sent to every task.
+SENT_KEYS = 4_000_000
+#: Shingles that one prefix tree holds, about.
+BLOCK = 1_000_000
 #: Documents with the same shingle from which they are dealt to several meetings.
 CROWD = 20_000
+#: Documents with the same shingle up to which all pairs of them are tested for their sizes.
+TESTED = 16
 
 
 def _class(shingles) -> int:
@@ -74,7 +79,7 @@ def _profile(k: int):
 
 def _rarest(k: int, percent: int, common, counts):
     """For each class of a task the shingles of which any similar set has one: those up
-    to the required overlap, in the order rare to common."""
+    to the required overlap, in the order rare to common, with their places in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
@@ -82,7 +87,7 @@ def _rarest(k: int, percent: int, common, counts):
         order, seen = common.value, counts.value
         known: set[int] = set()
         for batch in slices(batches, "text", SLICE_BYTES):
-            shingles, classes, salts = [], [], []
+            out: list[tuple] = []
             for s in shingle_sets(*text_bytes(batch.column(1)), k):
                 if not len(s) or (name := _class(s)) in known:
                     continue
@@ -93,15 +98,64 @@ def _rarest(k: int, percent: int, common, counts):
                     often = np.where(order[at] == s, seen[at], 0)
                 first = len(s) - -(-percent * len(s) // 100) + 1
                 chosen = np.argsort(often, kind="stable")[:first]
-                parts = often[chosen] // CROWD
-                shingles.append(s[chosen])
-                classes.append(np.full(first, name))
-                salts.append(np.where(parts > 0, 1 + name % (parts + 1), 0))
-            if shingles:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(classes)), pa.array(np.concatenate(salts).astype(np.int32))],
-                    names=["shingle", "class", "salt"],
-                )
+                parts = often[chosen].astype(np.int64) // CROWD
+                out.append((s[chosen].view(np.int64), np.where(parts > 0, 1 + name % (parts + 1), 0), np.full(first, name), np.full(first, len(s)), np.arange(first)))
+            if out:
+                columns = map(np.concatenate, zip(*out, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, _MEET, strict=True)], names=["shingle", "salt", "class", "n", "place"])
+
+    return run
+
+
+_MEET = ("i8", "i4", "i8", "i4", "i4")
+
+
+def _hosts(percent: int):
+    """Classes that have a shingle in common and may be similar, with a host for each shingle.
+
+    Two similar sets have nothing in common before their first common shingle, so at that
+    one enough of both must remain. Where few meet, each pair is put to that test. Rows
+    come sorted by shingle and salt, which CROWD keeps to a bounded number each."""
+
+    def meet(rows: pa.Table) -> pa.RecordBatch:
+        import numpy as np
+
+        shingle, salt, name, n, place = (rows.column(i).to_numpy() for i in range(5))
+        new = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (salt[1:] != salt[:-1])))
+        meeting = np.cumsum(new) - 1
+        sizes = np.bincount(meeting)
+        some = np.flatnonzero((sizes[meeting] > 1) | (salt > 0))
+        shingle, salt, name, n, place, meeting = (x[some] for x in (shingle, salt, name, n, place, meeting))
+        alive = (sizes[meeting] > TESTED) | (salt > 0)
+        left = (n - place).astype(np.int64)
+        for step in range(1, min(TESTED, len(some))):
+            i = np.flatnonzero((meeting[step:] == meeting[:-step]) & (name[step:] != name[:-step]))
+            i = i[np.minimum(left[i], left[i + step]) * (100 + percent) >= percent * (n[i].astype(np.int64) + n[i + step])]
+            alive[i] = alive[i + step] = True
+        shingle, salt, name, n, meeting = (x[alive] for x in (shingle, salt, name, n, meeting))
+        hosts = name
+        if len(name):
+            starts = np.flatnonzero(np.concatenate(([True], meeting[1:] != meeting[:-1])))
+            hosts = np.repeat(np.minimum.reduceat(name, starts), np.diff(np.append(starts, len(name))))
+        crowded = np.where(salt > 0, shingle, 0)
+        found = np.unique(np.stack((name, hosts, crowded, n)), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(found[2], mask=found[2] == 0), pa.array(found[3])], names=["class", "host", "crowded", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held is not None else rows
+            shingle, salt = rows["shingle"].to_numpy(), rows["salt"].to_numpy()
+            whole = np.flatnonzero((shingle != shingle[-1:]) | (salt != salt[-1:]))
+            cut = int(whole[-1]) + 1 if len(whole) else 0
+            if cut:
+                yield meet(rows.slice(0, cut))
+            held = rows.slice(cut)
+        if held is not None and len(held):
+            yield meet(held)
 
     return run
 
@@ -123,68 +177,73 @@ def _links(percent: int):
     return run
 
 
-def _joined(blocks: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Links found by a prefix tree over each block of classes."""
-    return blocks.join(sets, "class").select(*keys, "class", "shingles").groupBy(*keys).applyInArrow(_links(percent), "u long, v long").distinct()
+def _joined(texts: DataFrame, rows: DataFrame, seats: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links found by a prefix tree over each block of ``seats`` (``class`` and the keys of a block).
+
+    ``rows`` names a document of each class, whose set is made from the text again: that
+    moves only the sets that meet, each straight to its blocks."""
+    keys = [c for c in seats.columns if c != "class"]
+    seated = materialize(seats.groupBy("class").agg(F.collect_list(F.struct(*keys)).alias("seats")).join(rows, "class").select(ROW, "seats"))
+    if seated.count() <= SENT_KEYS:
+        seated = F.broadcast(seated)  # else both sides are shuffled
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        for batch in slices(batches, "text", SLICE_BYTES):
+            sets = list(shingle_sets(*text_bytes(batch.column(0)), k))
+            shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([_class(s) for s in sets], pa.int64()), shingles], names=["seats", "class", "shingles"])
+
+    joined = texts.join(seated, ROW).select("text", "seats")
+    schema = StructType([joined.schema["seats"], StructField("class", LongType()), StructField("shingles", ArrayType(LongType()))])
+    sets = joined.mapInArrow(read, schema).select(F.explode("seats").alias("seat"), "class", "shingles")
+    return sets.groupBy(*(F.col("seat")[key].alias(key) for key in keys)).applyInArrow(_links(percent), "u long, v long").distinct()
 
 
 def _meetings(texts: DataFrame, profile: DataFrame, k: int, percent: int) -> DataFrame:
-    """``class, host``: classes that share a rare shingle have a common host.
+    """``class, n, host``: classes that share a rare shingle have a common host.
 
     The host is the least class with that shingle. A shingle of very many documents is
     first dealt over several groups, whose hosts then get one host together."""
     import numpy as np
 
-    top = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle").limit(COMMON).toPandas()
-    order = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    top = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
+    order = top["shingle"].to_numpy().view(np.uint64)
     at = np.argsort(order)
     context = texts.sparkSession.sparkContext
-    common, counts = context.broadcast(order[at]), context.broadcast(top["count"].to_numpy(np.int64)[at])
-    rare = texts.mapInArrow(_rarest(k, percent, common, counts), "shingle long, class long, salt int")
-    group = Window.partitionBy("shingle", "salt")
-    met = (
-        rare.select("*", F.min("class").over(group).alias("host"), F.max("class").over(group).alias("last"))
-        .where("host < last or salt > 0")
-        .select("class", "host", F.when(F.col("salt") > 0, F.col("shingle")).alias("crowded"))
-        .distinct()
-    )
-    met = materialize(met)
+    common, counts = context.broadcast(order[at]), context.broadcast(top["count"].to_numpy().astype(np.int32)[at])
+    rare = texts.mapInArrow(_rarest(k, percent, common, counts), "shingle long, salt int, class long, n int, place int")
+    met = materialize(rare.repartition("shingle", "salt").sortWithinPartitions("shingle", "salt").mapInArrow(_hosts(percent), "class long, host long, crowded long, n long").distinct())
     crowds = met.where("crowded is not null").groupBy("crowded").agg(F.min("host").alias("of_all"))
-    return met.join(crowds, "crowded", "left").select("class", F.coalesce("of_all", "host").alias("host")).distinct()
+    return met.join(crowds, "crowded", "left").select("class", "n", F.coalesce("of_all", "host").alias("host")).distinct()
 
 
 def _class_links(texts: DataFrame, profile: DataFrame, k: int, percent: int) -> DataFrame:
     """Links between similar classes, enough to connect each group of them."""
+    rows = profile.where("class is not null").groupBy("class").agg(F.min(ROW).alias(ROW))
     met = materialize(_meetings(texts, profile, k, percent))
-    hosts = met.groupBy("host").agg(F.count("*").alias("size")).where("size > 1").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    blocks = F.ceil(F.sum("n") / BLOCK).cast("int")
+    hosts = met.groupBy("host").agg(F.count("*").alias("size"), blocks.alias("blocks")).where("size > 1")
     # The host itself sits in every block of its meeting.
     seats = met.join(hosts, "host").withColumn("block", F.when(F.col("class") == F.col("host"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("class"), "blocks").cast("int"))))
-    seats = materialize(seats.select("host", "class", "blocks", F.explode("block").alias("block")))
-    chosen = profile.where("class is not null").groupBy("class").agg(F.min(ROW).alias(ROW)).join(seats.select("class").distinct(), "class").select(ROW)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-
-        for batch in slices(batches, "text", SLICE_BYTES):
-            sets = list(shingle_sets(*text_bytes(batch.column(1)), k))
-            yield pa.RecordBatch.from_arrays([pa.array([_class(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["class", "shingles"])
-
-    sets = materialize(texts.join(chosen, ROW).mapInArrow(read, "class long, shingles array<long>"))
-    links = materialize(_joined(seats, sets, ["host", "block"], percent))
+    seats = materialize(seats.select("host", "class", "n", "blocks", F.explode("block").alias("block")))
+    links = materialize(_joined(texts, rows, seats.select("host", "class", "block"), k, percent))
     large = seats.where("blocks > 1")
     if not large.take(1):
         return links
     # Two members of different blocks may be similar and not yet connected. One of them
     # is then outside the host's group; such members visit all blocks of the meeting.
-    found = components(links)
-    group = F.coalesce("component", "class")
-    of_class = large.join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("group", group)
+    of_class = large.join(components(links).withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
     of_host = of_class.where("class = host and block = 0").select("host", F.col("group").alias("host_group"))
-    apart = materialize(of_class.join(of_host, "host").where("group != host_group").select("host", "class", "blocks").distinct())
-    rounds = apart.groupBy("host").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("visits"))
-    visitors = apart.join(rounds, "host").select("host", "class", F.pmod(F.xxhash64("class", F.lit("visit")), "visits").cast("int").alias("visit"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    hosts_of_visits = large.join(rounds, "host").select("host", "class", F.explode(F.sequence(F.lit(0), F.col("visits") - 1)).alias("visit"), "block")
-    return links.unionByName(_joined(visitors.unionByName(hosts_of_visits), sets, ["host", "block", "visit"], percent))
+    apart = materialize(of_class.join(of_host, "host").where("group != host_group").select("host", "class", "n", "blocks").distinct())
+    if not apart.take(1):
+        return links
+    rounds = apart.groupBy("host").agg(blocks.alias("visits"))
+    each_block, each_visit = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("blocks", "visits"))
+    visitors = apart.join(rounds, "host").select("host", "class", F.pmod(F.xxhash64("class", F.lit("visit")), "visits").cast("int").alias("visit"), each_block.alias("block"))
+    visited = large.join(rounds, "host").select("host", "class", each_visit.alias("visit"), "block")
+    return links.unionByName(_joined(texts, rows, visitors.unionByName(visited).distinct(), k, percent))
 
 
 def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
