@@ -32,7 +32,8 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose row key is not in ``dropped``, in the columns of ``docs``."""
-    return with_row_key(docs).join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
+    keyed = small_batches(docs).select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("doc"))
+    return keyed.join(dropped.select(ROW), ROW, "left_anti").select("doc.*")
 
 
 def text_bytes(column: pa.Array) -> tuple:

@@ -36,7 +36,7 @@ def _slide(values, width: int, pick):
 def minimisers(grams, width: int):
     """Positions that are the least of some ``width`` neighbouring grams.
 
-    In a stretch of equal grams only the first counts: longer matches there start with it."""
+    Of a stretch of equal grams, some at a fixed distance from its start are enough."""
     import numpy as np
 
     if not len(grams):
@@ -45,7 +45,9 @@ def minimisers(grams, width: int):
     least = _slide(grams, width, np.minimum)
     low = np.zeros(width - 1, grams.dtype)
     chosen = grams == _slide(np.concatenate((low, least, low)), width, np.maximum)
-    chosen[1:] &= grams[1:] != grams[:-1]
+    place = np.arange(len(grams))
+    new = np.concatenate(([True], grams[1:] != grams[:-1]))
+    chosen &= (place - np.maximum.accumulate(np.where(new, place, 0))) % max(1, width // 2) == 0
     return np.flatnonzero(chosen)
 
 
