@@ -46,8 +46,10 @@ def rows():
 
 
 @pytest.fixture(scope="module")
-def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA).repartition(5, "doc_id")
+def docs(spark, rows, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("docs") / "documents")
+    spark.createDataFrame(rows, SCHEMA).repartition(5, "doc_id").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def test_exact_copies_match_grouping_by_text(docs, rows):
