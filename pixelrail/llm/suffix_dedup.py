@@ -21,6 +21,8 @@ from pixelrail.session import materialize
 MIN_WORDS, GRAM = 50, 10
 #: Rows at both ends of a sorted partition that are also compared with the next one's.
 BORDER = 16
+#: Other documents on either side with which a suffix is compared.
+NEIGHBOURS = 8
 
 
 def _slide(values, width: int, pick):
@@ -109,7 +111,7 @@ def _fixed(matrix) -> pa.Array:
 
 
 def _matches(words: int):
-    """Compare sorted suffixes with those of the two nearest other documents on each side.
+    """Compare sorted suffixes with those of the nearest other documents on each side.
 
     Rows at the ends of the partition come out a second time, with their words."""
 
@@ -130,29 +132,36 @@ def _matches(words: int):
         import numpy as np
 
         batch = table.combine_chunks().to_batches()[0]
-        right, left = matrix(batch.column(0)), matrix(batch.column(1))
+        first_words, second_words = matrix(batch.column(0)), matrix(batch.column(1))
         rows, at = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+        back = batch.column(4).to_numpy(zero_copy_only=False)
         n = len(rows)
         new = np.concatenate(([True], rows[1:] != rows[:-1]))
         first = np.maximum.accumulate(np.where(new, np.arange(n), 0))  # of the stretch of rows of one document
-        out = []
+        # All matches of a suffix hold its place, so together they are one stretch.
+        start, end, other = at.copy(), at.copy(), rows.copy()
         here = np.arange(n)
-        for _ in range(2):
+        for _ in range(NEIGHBOURS):
             here = np.where(here >= 0, first[here] - 1, -1)
-            i = np.flatnonzero((here >= 0) & (rows[here] != rows))
+            i = np.flatnonzero((here >= 0) & (rows[here] != rows) & (back[here] == back))
             j = here[i]
-            after, before = common(right[i], right[j]), common(left[i], left[j])
+            one, two = common(first_words[i], first_words[j]), common(second_words[i], second_words[j])
+            after, before = np.where(back[i], two, one), np.where(back[i], one, two)
             long = after + before >= words
             i, j, after, before = i[long], j[long], after[long], before[long]
             for a, b in ((i, j), (j, i)):
-                out.append((rows[a], at[a] - before, at[a] + after, rows[b]))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)]
+                np.minimum.at(start, a, at[a] - before)
+                np.maximum.at(end, a, at[a] + after)
+                other[a] = rows[b]
+        found = end > start
+        columns = [x[found] for x in (rows, start, end, other)]
         none = pa.nulls(len(columns[0]), pa.binary())
-        return pa.RecordBatch.from_arrays([none, none, pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])], names=_NAMES)
+        return pa.RecordBatch.from_arrays([none, none, pa.nulls(len(none), pa.bool_()), pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])], names=_NAMES)
 
     def edge(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks().to_batches()[0]
-        return pa.RecordBatch.from_arrays([*rows.columns, pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], names=_NAMES)
+        one, two, row, at, back = rows.columns
+        return pa.RecordBatch.from_arrays([one, two, back, row, at, pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], names=_NAMES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -172,8 +181,8 @@ def _matches(words: int):
     return run
 
 
-_NAMES = ["right", "left", ROW, "start", "end", "other"]
-_SCHEMA = f"right binary, left binary, {ROW} long, start int, end int, other long"
+_NAMES = ["one", "two", "back", ROW, "start", "end", "other"]
+_SCHEMA = f"one binary, two binary, back boolean, {ROW} long, start int, end int, other long"
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -182,7 +191,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str
     One row each: ``doc_id, start_word, end_word`` (exclusive), ``words`` and ``other_id``,
     a document that shares it or its longest part. Words are runs of other characters than
     white space and compare without regard to the case of A-Z. Overlapping passages of a
-    document are one. Null, empty and shorter texts have none; rows that repeat a document
+    document are one. Where many edited copies of a text meet, a passage shared with one that
+    is no near neighbour in either order may come out some words shorter. Null, empty and shorter texts have none; rows that repeat a document
     are documents of their own."""
     if min_words <= GRAM:
         raise ValueError(f"passages of more than {GRAM} words can be found")
@@ -192,11 +202,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str
     shared = marks.groupBy("gram").agg(F.min(ROW).alias("a"), F.max(ROW).alias("b")).where("a < b").select("gram")
     places = marks.join(shared, "gram").groupBy(ROW).agg(F.sort_array(F.collect_list("at")).alias("at"))
     suffixes = texts.join(places, ROW).select(ROW, "text", "at").mapInArrow(_suffixes(min_words), f"right binary, left binary, {ROW} long, at int")
-    order = ["right", "left", ROW, "at"]
-    found = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches(min_words), _SCHEMA))
+    # Sorted by the words after them and, a second time, by those before them: the
+    # neighbours of the one order share most to the right, of the other most to the left.
+    ways = [F.struct(F.col(a).alias("one"), F.col(b).alias("two"), ROW, "at", F.lit(back).alias("back")) for a, b, back in (("right", "left", False), ("left", "right", True))]
+    order = ["back", "one", "two", ROW, "at"]
+    both = suffixes.select(F.explode(F.array(*ways)).alias("suffix")).select("suffix.*")
+    found = materialize(both.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches(min_words), _SCHEMA))
     # A few rows per partition, which is what one task can take at any size of the input.
-    borders = found.where("right is not null").select("right", "left", ROW, F.col("start").alias("at")).coalesce(1).sortWithinPartitions(*order)
-    spans = found.where("right is null").unionByName(borders.mapInArrow(_matches(min_words), _SCHEMA).where("right is null"))
+    borders = found.where("one is not null").select("one", "two", ROW, F.col("start").alias("at"), "back").repartition(1).sortWithinPartitions(*order)
+    spans = found.where("one is null").unionByName(borders.mapInArrow(_matches(min_words), _SCHEMA).where("one is null"))
     spans = spans.groupBy(ROW, "start").agg(F.max("end").alias("end"), F.max_by("other", "end").alias("other"))
     own = Window.partitionBy(ROW).orderBy("start")
     reach = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
