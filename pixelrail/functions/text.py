@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Term rule, step 1: the text before the first of these separators.
-TERM_SEPARATORS = r"[,\[\]()]"
-# Term rule, step 2: runs of ASCII white space (space, tab, LF, VT, FF, CR).
+# Term rule: runs of ASCII white space (space, tab, LF, VT, FF, CR).
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]+"
-# Term rule, step 3: every character outside this set is deleted
+# Term rule: every character outside this set is deleted
 # (A-Z, a-z, 0-9, '-', space, backslash, '^', '_' and backtick).
 TERM_DROPPED_CHARS = r"[^A-Za-z0-9\- \\^_`]"
 

@@ -1,5 +1,4 @@
-"""Shared building blocks: size-checked broadcast and a dense zero-based index
-that never funnels all rows through one sort task."""
+"""A dense zero-based index that never funnels all rows through one sort task."""
 
 from __future__ import annotations
 
@@ -7,29 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-class TooLargeToShare(ValueError):
-    """A table meant to be shared with every task exceeds its row bound."""
-
-
-def checked_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> tuple[DataFrame, int]:
-    """Broadcast hint for ``df`` after proving it holds at most ``max_rows`` rows.
-
-    Returns the hinted frame and its row count. A larger table raises
-    ``TooLargeToShare`` instead of silently flooding executor memory; callers
-    that can do without the broadcast use ``maybe_broadcast``.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise TooLargeToShare(f"{what} has more than {max_rows} rows")
-    return F.broadcast(df), n
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it is proven small, else leave the join to a shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _bucket_expr(key: Column, bounds: list[float], lo: int = 0, hi: int | None = None) -> Column:
     """Bucket number of ``key`` for sorted upper bounds, as a balanced CASE tree."""
     if hi is None:

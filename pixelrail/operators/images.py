@@ -74,7 +74,7 @@ def _unfilter(raw: bytes, h: int, stride: int, bpp: int) -> np.ndarray | None:
 def decode_png(data: bytes | None) -> np.ndarray | None:
     """``(height, width, channels)`` uint8 pixels of a complete PNG, else None.
 
-    Channels are as stored: 1 grey, 2 grey+alpha, 3 colour, 4 colour+alpha
+    Channels: 1 grey, 3 colour, 4 with alpha, grey or colour
     (palette images expand to 3, or 4 with a transparency chunk).
     """
     if data is None or len(data) < 8 or bytes(data[:8]) != PNG_SIGNATURE:
@@ -95,6 +95,8 @@ def decode_png(data: bytes | None) -> np.ndarray | None:
         elif ctype == b"IDAT":
             idat.append(body)
         elif ctype == b"PLTE":
+            if length % 3:
+                return None
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"tRNS":
             trns = body
@@ -135,6 +137,8 @@ def decode_png(data: bytes | None) -> np.ndarray | None:
             alpha_table[: len(trns)] = np.frombuffer(trns, dtype=np.uint8)[: len(palette)]
             return np.concatenate([rgb, alpha_table[idx][:, :, None]], axis=2)
         return rgb
+    if samples == 2:
+        px = px[:, :, [0, 0, 0, 1]]
     return np.ascontiguousarray(px)
 
 

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from pixelrail.functions.text import normalize_term
 
-# A label dictionary is shared with every task, so its size is bounded.
-MAX_LABELS = 100_000
-
 
 def normalize_lines(lines: DataFrame, value: str = "value", key: str = "line_id") -> DataFrame:
     """``(key, term)``: every line turned into a term by the term rule."""
@@ -22,15 +19,14 @@ def distinct_terms(lines: DataFrame, value: str = "value", drop_empty: bool = Fa
     return terms.where(F.col("term") != "") if drop_empty else terms
 
 
-def label_index(lines: DataFrame, value: str = "value", max_labels: int = MAX_LABELS) -> DataFrame:
+def label_index(lines: DataFrame, value: str = "value") -> DataFrame:
     """``(label, label_idx)``: distinct normalised labels ranked by code point from 0.
 
-    The dictionary is meant to be broadcast, so it is checked to hold at most
-    ``max_labels`` labels; within that bound one ordered window is cheap.
+    Labels that begin alike are numbered together, after all labels that sort
+    before them, so the one ordered pass sees a row per beginning, not per label.
     """
-    labels = distinct_terms(lines, value).withColumnRenamed("term", "label")
-    n = labels.limit(max_labels + 1).count()
-    if n > max_labels:
-        raise ValueError(f"label dictionary has more than {max_labels} labels")
-    w = Window.orderBy(F.col("label"))
-    return labels.select("label", (F.row_number().over(w) - 1).cast("int").alias("label_idx"))
+    labels = distinct_terms(lines, value).select(F.col("term").alias("label"), F.substring("term", 1, 3).alias("head"))
+    before = Window.orderBy("head").rowsBetween(Window.unboundedPreceding, -1)
+    heads = labels.groupBy("head").agg(F.count("*").alias("n")).select("head", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("head").orderBy("label")) - 1
+    return labels.join(heads, "head").select("label", (F.col("start") + place).cast("int").alias("label_idx"))

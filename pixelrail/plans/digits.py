@@ -177,9 +177,6 @@ def make_batches(spark: SparkSession, tables_dir: str, size: int = 100) -> DataF
 
 # ---- nearest class mean -------------------------------------------------
 
-MAX_CLASSES = 1000
-
-
 def class_means(train: DataFrame) -> DataFrame:
     """``(digit, mean)``: element-wise mean feature vector per digit, as a
     partial aggregate (no per-element explode)."""
@@ -220,9 +217,7 @@ def nearest_mean_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     train mean has the largest cosine with the features (ties and zero vectors
     go to the smallest digit). The class means (one row per class) are shared
     with every task as a broadcast matrix."""
-    rows = class_means(_split(spark, tables_dir, "train")).limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError("too many classes to share their means")
+    rows = class_means(_split(spark, tables_dir, "train")).collect()
     rows.sort(key=lambda r: r["digit"])
     digits = np.array([r["digit"] for r in rows], dtype=np.int32)
     means = np.array([r["mean"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
@@ -277,7 +272,7 @@ def class_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accuracy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     confusion = evaluate_nearest_mean(spark, tables_dir)
     totals = confusion.agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n"))), F.lit(0)).alias("correct")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n"))), F.lit(0)).alias("correct")
     )
     macro = class_stats_from(confusion).agg(
         F.avg("precision").alias("macro_precision"), F.avg("recall").alias("macro_recall"), F.avg("f1").alias("macro_f1")

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from pixelrail.functions.text import folder_of, normalize_term
 from pixelrail.functions.vectors import split_of
 from pixelrail.operators import labels as L
-from pixelrail.operators.common import checked_broadcast
 from pixelrail.operators.images import colour_features, content_status, grey_features, image_info, resized_info
-from pixelrail.operators.terms import MAX_LABELS
 from pixelrail.plans.terms import LABEL_DICTIONARY_SQL, TERM_OF_VALUE_SQL, label_dictionary
 from pixelrail.sources.tables import read_named
 
@@ -59,9 +57,10 @@ def image_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per folder plus a total row (``dataset`` null), in one rollup."""
-    rows = image_sets(spark, tables_dir).select("dataset")
-    return rows.rollup("dataset").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows per folder plus a total row (``dataset`` null), also for an empty table."""
+    counts = image_sets(spark, tables_dir).groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+    return counts.unionByName(total.select(F.lit(None).cast("string").alias("dataset"), "rows"))
 
 
 def union_datasets(spark: SparkSession, tables_dir: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -97,8 +96,8 @@ def unknown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionary = label_dictionary(spark, tables_dir)
-    shared, n = checked_broadcast(dictionary, MAX_LABELS, "label dictionary")
-    rows = L.with_label(image_sets(spark, tables_dir)).join(shared, "label")
+    n = dictionary.count()
+    rows = L.with_label(image_sets(spark, tables_dir)).join(dictionary, "label")
     return L.with_one_hot(rows, n).select("image_id", "labels")
 
 
@@ -139,16 +138,16 @@ def colour_vectors(spark: SparkSession, tables_dir: str, side: int = CLASSIFIER_
 
 def labelled_rows(images: DataFrame, dictionary: DataFrame, side: int = CLASSIFIER_SIDE, by_folder: bool = False) -> tuple[DataFrame, int]:
     """Every image row with ``reason`` (first failure or 'accepted'), label index
-    and grey features. The dictionary is broadcast after a size check; images
+    and grey features. Images
     are decoded once, and only for rows that passed the label lookup."""
-    shared, n = checked_broadcast(dictionary, MAX_LABELS, "label dictionary")
+    n = dictionary.count()
     if by_folder:
         base = images.withColumn("label", normalize_term(folder_of(F.col("origin"))))
         missing = F.col("image").isNull()
     else:
         base = images.withColumn("label", normalize_term(F.col("category")))
         missing = F.col("category").isNull() | F.col("image").isNull()
-    rows = base.join(shared, "label", "left")
+    rows = base.join(dictionary, "label", "left")
     reason = (
         F.when(missing, "null_input")
         .when(F.col("label_idx").isNull(), "unknown_label")

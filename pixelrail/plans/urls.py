@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pixelrail.functions.text import hash_name, java_hash, thumb_b
 from pixelrail.operators import urls as U
-from pixelrail.operators.common import dense_index
 from pixelrail.operators.images import content_status, grey_features, image_info
 from pixelrail.session import materialize, work_path
 from pixelrail.sources.tables import path_exists, read_named, write_lines, write_table
@@ -120,7 +119,7 @@ def merge_url_files(spark: SparkSession, tables_dir: str, out_path: str | None =
     merged = U.merge_distinct(url_lines(spark, tables_dir)).observe(seen, F.count(F.lit(1)).alias("distinct_lines"))
     write_lines(merged, out_path)
     log.info("merged %s distinct URL lines into %s", seen.get["distinct_lines"], out_path)
-    return spark.read.text(out_path)
+    return spark.read.option("lineSep", "\n").text(out_path)
 
 
 def distinct_url_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +157,7 @@ def list_saved_files(spark: SparkSession, tables_dir: str, out_path: str | None
     """Every object path of the saved folder listing, written as text lines."""
     out_path = out_path or work_path(spark, "saved_paths")
     write_lines(read_named(spark, tables_dir, "saved_files").select("path"), out_path, "path")
-    return spark.read.text(out_path).withColumnRenamed("value", "path")
+    return spark.read.option("lineSep", "\n").text(out_path).withColumnRenamed("value", "path")
 
 
 def saved_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,6 +190,9 @@ def _save_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged, fresh.withColumn("status", content_status(F.col("image"), F.col("_info")))
 
 
+STORE_SCHEMA = "url string, name string, image binary"
+
+
 def save_new_images(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Append stored images of URL lines not yet saved to the saved-image store.
 
@@ -202,12 +204,14 @@ def save_new_images(spark: SparkSession, tables_dir: str, store_path: str | None
     _, fresh = _save_candidates(spark, tables_dir)
     new = fresh.where(F.col("status") == "ok").select("url", hash_name(F.col("url")).alias("name"), "image")
     if path_exists(spark, store_path):
-        new = new.join(spark.read.parquet(store_path).select("url"), "url", "left_anti")
+        # A run stopped before its first commit leaves a folder without files.
+        new = new.join(spark.read.schema(STORE_SCHEMA).parquet(store_path).select("url"), "url", "left_anti")
     seen = Observation("saved")
     new = new.observe(seen, F.count(F.lit(1)).alias("saved"))
     write_table(new, store_path, mode="append")
-    log.info("saved %s new images to %s", seen.get.get("saved", 0), store_path)
-    return spark.read.parquet(store_path)
+    lines = url_lines(spark, tables_dir).count()
+    log.info("%s lines seen, %s new images saved to %s", lines, seen.get.get("saved", 0), store_path)
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path)
 
 
 def progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,19 +232,6 @@ def progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 URL_EXAMPLE_SIDE = 40
-MAX_LISTS = 1024  # URL list files one ordering key can rank
-LINE_BITS = 40  # line numbers below 2**40 fit beside the list rank in one long
-BROADCAST_BYTES = 64 << 20  # decoded vectors shipped to every task at most
-
-
-def line_order_key(lines: DataFrame) -> DataFrame:
-    """Add ``order_key``, one long that sorts like ``(list_name, line_no)``:
-    the list's rank among the (few, checked) list names above the line number."""
-    names = [r[0] for r in lines.select("list_name").distinct().orderBy("list_name").limit(MAX_LISTS + 1).collect()]
-    if len(names) > MAX_LISTS:
-        raise ValueError(f"more than {MAX_LISTS} URL lists")
-    rank = F.array_position(F.array(*[F.lit(x) for x in names]), F.col("list_name")) - 1
-    return lines.withColumn("order_key", F.shiftleft(rank.cast("long"), LINE_BITS) + F.col("line_no").cast("long"))
 
 
 def url_list_examples(spark: SparkSession, tables_dir: str, n: int = 1000, side: int = URL_EXAMPLE_SIDE) -> DataFrame:
@@ -250,30 +241,23 @@ def url_list_examples(spark: SparkSession, tables_dir: str, n: int = 1000, side:
     column-major, zero-padded.
 
     Only lines whose URL has non-empty stored bytes are candidates (a semi
-    join that moves no image bytes); they are numbered in list order by a
-    distributed dense index and written once. The distinct URLs of the first
-    ``m`` candidates are decoded, each once however many lines name it; while
-    fewer than ``n`` of those lines decode and more candidates exist, ``m``
-    grows fourfold. So the job decodes about ``n`` images, not the whole
-    store, and still returns exactly the first ``n`` usable lines.
+    join that moves no image bytes). The first ``m`` of them in list order are
+    a bounded top-m, and only their URLs are decoded, each once; while fewer
+    than ``n`` of those lines decode and more candidates exist, ``m`` grows
+    fourfold. So the job decodes about ``n`` images, not the whole store.
     """
     lines = U.url_line_filter(url_lines(spark, tables_dir)).select("list_name", "line_no", thumb_b(F.col("value")).alias("url"))
     blobs = read_named(spark, tables_dir, "image_blobs").select("url", "image")
     stored = blobs.where(F.col("image").isNotNull() & (F.length("image") > 0))
-    candidates = line_order_key(lines.join(stored.select("url"), "url", "left_semi"))
-    candidates = materialize(dense_index(candidates, "order_key"))
-    total = candidates.count()
+    candidates = lines.join(stored.select("url"), "url", "left_semi")
     m = n
     while True:
-        head = candidates.where(F.col("idx") < m)
+        head = materialize(U.first_valid(candidates, m))
         wanted = head.select("url").distinct()
         decoded = stored.join(wanted, "url", "left_semi").select("url", grey_features(F.col("image"), side).alias("features"))
         decoded = materialize(decoded.where(F.col("features").isNotNull()))
-        if m * side * side * 4 <= BROADCAST_BYTES:
-            decoded = F.broadcast(decoded)
         usable = head.join(decoded, "url")
-        found = usable.count()
-        if found >= n or m >= total:
+        if usable.count() >= n or head.count() < m:
             break
         m *= 4
     first = usable.orderBy("idx").limit(n)

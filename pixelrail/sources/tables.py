@@ -8,8 +8,6 @@ mode fails when the output already exists.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +26,6 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name))
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Text files as one ``value STRING`` row per line."""
-    return spark.read.text(list(paths))
-
-
 def file_lines(phrase_lines: DataFrame, file: str) -> DataFrame:
     """Lines of one logical text file of a line table (``file`` column)."""
     return phrase_lines.where(F.col("file") == file)
@@ -46,24 +39,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", n_files:
 
 def write_lines(df: DataFrame, path: str, column: str = "value", mode: str = "errorifexists") -> None:
     """One text line per row of ``column``."""
-    df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
-
-
-def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Paths of all files under ``folder``; file bodies are never read."""
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(folder).select("path")
-
-
-def read_labelled(spark: SparkSession, folders: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Several labelled-image folders as one scan, with a ``dataset`` column
-    holding the name of the folder each row came from."""
-    if not folders:
-        raise ValueError("at least one folder is required")
-    df = spark.read.format(fmt).load(list(dict.fromkeys(folders)))
-    return df.withColumn("dataset", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]*$", 1))
+    df.select(F.col(column).cast("string").alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from pixelrail.functions.text import thumb_b
 from pixelrail.functions.text import is_thumb_line
 from pixelrail.operators import pages as G
-from pixelrail.operators.common import checked_broadcast
 from pixelrail.operators.labels import with_one_hot
-from pixelrail.operators.terms import MAX_LABELS
 from pixelrail.plans.labelled import REJECT_REASONS, labelled_rows
 from pixelrail.plans.runs import BEST_START, valid_score
 from pixelrail.plans.terms import label_dictionary
@@ -126,11 +124,11 @@ def stream_new_urls(spark: SparkSession, tables_dir: str, checkpoint: str | None
 
 def stream_image_examples(spark: SparkSession, tables_dir: str, checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Classifier examples of labelled images as they arrive, with the static
-    label dictionary broadcast to every batch; rejected rows are counted by
+    label dictionary joined to every batch; rejected rows are counted by
     reason per batch into ``<sink>/rejects``."""
     checkpoint, sink = _paths(spark, "image_examples", checkpoint, sink)
     dictionary = label_dictionary(spark, tables_dir)
-    _, n = checked_broadcast(dictionary, MAX_LABELS, "label dictionary")
+    n = dictionary.count()
     # A row delivered twice is turned into one example only.
     images = read_stream(spark, tables_dir, "image_sets").dropDuplicates(["image_id"])
     rows, _ = labelled_rows(images, dictionary)

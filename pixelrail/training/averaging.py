@@ -81,7 +81,7 @@ def _stack(values: pd.Series, width: int) -> np.ndarray:
 
 
 def cosine_errors(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row-wise ``1 - cos``; a zero vector on either side counts 2.0."""
+    """Row-wise ``1 - cos``; a zero or non-finite vector on either side counts 2.0."""
     a = a.astype(np.float64)
     b = b.astype(np.float64)
     na = np.sqrt((a * a).sum(axis=1))
@@ -89,7 +89,7 @@ def cosine_errors(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     dot = (a * b).sum(axis=1)
     with np.errstate(invalid="ignore", divide="ignore"):
         err = 1.0 - dot / (na * nb)
-    err = np.where((na == 0) | (nb == 0), 2.0, err)
+    err = np.where((na == 0) | (nb == 0) | ~np.isfinite(err), 2.0, err)
     return np.clip(err, 0.0, 2.0)
 
 

@@ -5,6 +5,7 @@ round losses, one averaging round on its own, and batch prediction."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelrail.functions.vectors import split_of
-from pixelrail.operators.terms import MAX_LABELS
 from pixelrail.plans.digits import digit_pairs, valid_pairs
 from pixelrail.plans.labelled import AUTOENCODER_SIDE, REJECT_REASONS, autoencoder_rows, classification_examples, image_sets
 from pixelrail.plans.terms import label_dictionary
+from pixelrail.session import materialize
 from pixelrail.training import averaging as A
 from pixelrail.training import presets as P
 
@@ -24,10 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def _label_count(spark: SparkSession, tables_dir: str) -> int:
-    n = label_dictionary(spark, tables_dir).limit(MAX_LABELS + 1).count()
-    if n > MAX_LABELS:
-        raise ValueError(f"label dictionary has more than {MAX_LABELS} labels")
-    return n
+    return label_dictionary(spark, tables_dir).count()
 
 
 def image_classifier_run(spark: SparkSession, tables_dir: str, by_folder: bool = False, n_workers: int | None = None) -> A.Run:
@@ -108,24 +106,32 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def average_params(spark: SparkSession, tables_dir: str, n_workers: int | None = None) -> DataFrame:
-    """One averaging round of the digit classifier from its initial weights:
-    every worker fits its share of round 0, then parameters and optimiser
-    state are averaged chunk by chunk. Rows: ``(chunk, part, offset, workers,
-    examples, loss, values)`` where ``part`` says whether the chunk holds
-    parameters or optimiser state."""
+    """One epoch of the digit classifier from its initial weights: in every round
+    each worker fits its share, then parameters and optimiser state are averaged
+    chunk by chunk and start the next round. Rows, for every round: ``(round,
+    chunk, part, offset, workers, examples, loss, values)`` where ``part`` says
+    whether the chunk holds parameters or optimiser state."""
     spec = A.Spec(P.DIGIT_CLASSIFIER)
     schedule = P.SCHEDULES[P.DIGIT_CLASSIFIER]
     n_workers = n_workers or spark.sparkContext.defaultParallelism
     path = A.work_path(spark, "average_params_examples")
-    table, _, _ = A.prepare(digit_examples(spark, tables_dir), "pair_id", schedule, n_workers, path)
+    table, _, n_rounds = A.prepare(digit_examples(spark, tables_dir), "pair_id", schedule, n_workers, path)
     net = spec.build()
     vec = np.concatenate([net.init(), np.zeros(net.size, dtype=np.float32)])
-    train = table.where((F.col("split") == "train") & (F.col("round") == 0))
-    bc = spark.sparkContext.broadcast(vec.tobytes())
-    plan = A.averaged_round(train, spec, schedule, bc, n_workers, 1, 0, 0)
+    train = table.where(F.col("split") == "train")
+    rounds = []
+    for number in range(n_rounds):
+        bc = spark.sparkContext.broadcast(vec.tobytes())
+        fitted = A.averaged_round(train.where(F.col("round") == number), spec, schedule, bc, n_workers, 1, number, number * schedule.averaging)
+        fitted = materialize(fitted)
+        averaged = sorted(fitted.select("chunk", "values").collect(), key=lambda r: r["chunk"])
+        vec = np.concatenate([np.frombuffer(r["values"], np.float32) for r in averaged]) if averaged else vec
+        rounds.append(fitted.withColumn("round", F.lit(number)))
+    plan = reduce(DataFrame.unionByName, rounds)
     chunk = A.chunk_size(n_workers, 2 * net.size)
     offset = F.col("chunk").cast("long") * chunk
     return plan.select(
+        "round",
         "chunk",
         F.when(offset < net.size, "params").otherwise("state").alias("part"),
         offset.alias("offset"),

@@ -52,7 +52,13 @@ def encode_png(px: np.ndarray, colour_type: int, palette: np.ndarray | None = No
 def test_png_round_trip(colour_type, samples):
     rng = np.random.default_rng(colour_type)
     px = rng.integers(0, 256, (7, 9, samples), dtype=np.uint8)
-    np.testing.assert_array_equal(I.decode_png(encode_png(px, colour_type)), px)
+    want = px[:, :, [0, 0, 0, 1]] if samples == 2 else px  # grey with alpha has four channels too
+    np.testing.assert_array_equal(I.decode_png(encode_png(px, colour_type)), want)
+
+
+def test_broken_palette_is_no_image():
+    px = np.zeros((2, 2, 1), np.uint8)
+    assert I.decode_png(encode_png(px, 3, palette=np.zeros(4, np.uint8))) is None
 
 
 def test_palette_png_expands_to_rgb():
