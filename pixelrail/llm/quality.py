@@ -23,7 +23,7 @@ from pixelrail.session import materialize
 STATISTICS = (
     "log_words", "word_length", "vocabulary", "repeated_words", "capitals", "digits", "sentence_marks",
     "other_marks", "lines_per_word", "repeated_lines", "top_word", "marked_words",
-)
+)
 #: Shares of the pooled covariance and of the identity in each class covariance.
 POOLED_SHARE, IDENTITY_SHARE = 0.1, 0.01
 #: ASCII marks that end or join parts of a sentence; the others count as symbols.

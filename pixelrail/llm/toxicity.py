@@ -25,7 +25,7 @@ from pixelrail.session import materialize
 INSULTS = (
     "clown", "coward", "creep", "disgusting", "dumb", "fool", "freak", "garbage", "hate", "idiot", "imbecile", "jerk",
     "liar", "loser", "moron", "pathetic", "pig", "rat", "scum", "shut up", "stupid", "trash", "ugly", "useless", "vermin", "worthless",
-)
+)
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos usted ustedes tú ti tus".split())
 #: Words on either side of an insult in which a second person counts.
 NEAR_WORDS = 6

@@ -124,7 +124,7 @@ def test_personal_data_is_found_and_masked(spark):
     assert found == [
         ("email", "a.b@mail.example.com"), ("ip", "192.0.2.7"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-0199"),
         ("iban", "GB82 WEST 1234 5698 7654 32"), ("secret", "0123456789abcdef0123456789abcdef"),
-    ]
+    ]
     docs = spark.createDataFrame([(1, PERSONAL, "k"), (2, None, "k"), (3, "", None)], "doc_id long, text string, spans string")
     masked = {r.doc_id: r.text for r in pii.mask_pii(docs).collect()}
     assert masked[2] is None and masked[3] == "" and "<CARD>" in masked[1]
