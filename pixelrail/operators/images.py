@@ -2,9 +2,9 @@
 
 Decoding runs inside Arrow-batched pandas UDFs with numpy and the standard
 library (``zlib``), one Python pass per row that decodes, resizes and
-flattens at once. PNG is decoded natively (all colour types at 8 and 16 bits,
-all five row filters, CRC and stream completeness checked); other formats are
-treated as undecodable.
+flattens at once. PNG (every colour type, depth and row filter, interlaced or
+not) and JPEG (baseline and progressive) are decoded; files that are cut short
+or damaged, and other formats, count as undecodable.
 
 Pixel order of vectors is column-major (x outer, y inner). Grey vectors hold
 ``(r+g+b)/255`` per pixel (``scale='mean'`` divides by 3 more); colour vectors
@@ -23,9 +23,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pixelrail.operators.jpeg import decode_jpeg
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel by PNG colour type: grey, RGB, palette, grey+alpha, RGBA.
 PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+PNG_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+# First column and row, and steps across and down, of each pass over the pixels.
+ONE_PASS = ((0, 0, 1, 1),)
+INTERLACED_PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 
 INFO_TYPE = T.StructType(
     [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()), T.StructField("channels", T.IntegerType())]
@@ -71,6 +77,16 @@ def _unfilter(raw: bytes, h: int, stride: int, bpp: int) -> np.ndarray | None:
     return out
 
 
+def _samples(rows: np.ndarray, width: int, depth: int) -> np.ndarray:
+    """The first ``width`` samples of each row of packed bytes, 16-bit ones cut to 8."""
+    if depth == 8:
+        return rows
+    if depth == 16:
+        return rows[:, ::2]
+    bits = np.unpackbits(rows, axis=1).reshape(len(rows), -1, depth)
+    return (bits @ (1 << np.arange(depth - 1, -1, -1))).astype(np.uint8)[:, :width]
+
+
 def decode_png(data: bytes | None) -> np.ndarray | None:
     """``(height, width, channels)`` uint8 pixels of a complete PNG, else None.
 
@@ -107,26 +123,33 @@ def decode_png(data: bytes | None) -> np.ndarray | None:
     if not ended or ihdr is None or not idat:
         return None
     w, h, depth, ctype_id, comp, filt, interlace = ihdr
-    if w == 0 or h == 0 or comp != 0 or filt != 0 or interlace != 0 or ctype_id not in PNG_SAMPLES:
-        return None
-    if depth not in (8, 16):
+    if w == 0 or h == 0 or comp != 0 or filt != 0 or interlace > 1 or depth not in PNG_DEPTHS.get(ctype_id, ()):
         return None
     samples = PNG_SAMPLES[ctype_id]
-    bpp = samples * depth // 8
-    stride = w * bpp
+    passes = []
+    for x0, y0, dx, dy in INTERLACED_PASSES if interlace else ONE_PASS:
+        across, down = -(-(w - x0) // dx), -(-(h - y0) // dy)
+        if across > 0 and down > 0:
+            passes.append((slice(y0, None, dy), slice(x0, None, dx), across, down, -(-across * samples * depth // 8)))
+    need = sum(down * (stride + 1) for _, _, _, down, stride in passes)
     dec = zlib.decompressobj()
     try:
-        raw = dec.decompress(b"".join(idat))
-    except zlib.error:
-        return None
-    if not dec.eof or len(raw) < h * (stride + 1):
+        raw = dec.decompress(b"".join(idat), need + 1)  # never more than the header promises
+    except (zlib.error, OverflowError):
         return None
-    rows = _unfilter(raw, h, stride, bpp)
-    if rows is None:
+    if len(raw) < need or (len(raw) == need and not dec.eof):
         return None
-    if depth == 16:
-        rows = rows.reshape(h, w * samples, 2)[:, :, 0]
-    px = rows.reshape(h, w, samples)
+    px = np.empty((h, w, samples), dtype=np.uint8)
+    start = 0
+    for ys, xs, across, down, stride in passes:
+        end = start + down * (stride + 1)
+        rows = _unfilter(raw[start:end], down, stride, max(1, samples * depth // 8))
+        if rows is None:
+            return None
+        px[ys, xs] = _samples(rows, across * samples, depth).reshape(down, across, samples)
+        start = end
+    if ctype_id == 0 and depth < 8:
+        px *= 255 // ((1 << depth) - 1)
     if ctype_id == 3:
         if palette is None or int(px.max()) >= len(palette):
             return None
@@ -142,6 +165,14 @@ def decode_png(data: bytes | None) -> np.ndarray | None:
     return np.ascontiguousarray(px)
 
 
+def decode_image(data: bytes | None) -> np.ndarray | None:
+    """``(height, width, channels)`` uint8 pixels of a complete PNG or JPEG, else None."""
+    if data is None:
+        return None
+    data = bytes(data)
+    return decode_png(data) if data[:8] == PNG_SIGNATURE else decode_jpeg(data)
+
+
 def fit_size(height: int, width: int, side: int) -> tuple[int, int]:
     """Target size that fits ``side x side`` keeping the aspect ratio.
 
@@ -210,7 +241,7 @@ def colour_vector(px: np.ndarray, width: int) -> np.ndarray:
 def _info_frame(images: pd.Series, side: int | None) -> pd.DataFrame:
     hs, ws, cs = [], [], []
     for data in images:
-        px = decode_png(data)
+        px = decode_image(data)
         if px is not None and side is not None:
             px = fit_image(px, side)
         if px is None:
@@ -260,7 +291,7 @@ def grey_features(image: Column, side: int, scale: str = "sum") -> Column:
     def _grey(images: pd.Series) -> pd.Series:
         out = []
         for data in images:
-            px = decode_png(data)
+            px = decode_image(data)
             out.append(None if px is None else grey_vector(fit_image(px, side), width, scale))
         return pd.Series(out, dtype=object)
 
@@ -275,7 +306,7 @@ def colour_features(image: Column, side: int) -> Column:
     def _colour(images: pd.Series) -> pd.Series:
         out = []
         for data in images:
-            px = decode_png(data)
+            px = decode_image(data)
             out.append(None if px is None else colour_vector(fit_image(px, side), width))
         return pd.Series(out, dtype=object)
 

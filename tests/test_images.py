@@ -77,6 +77,60 @@ def test_broken_bytes_do_not_decode():
         assert I.decode_png(data) is None
 
 
+def test_small_depths_and_interlaced_png():
+    header = lambda w, h, depth, interlace: _chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, depth, 0, 0, 0, interlace))
+    png = lambda head, raw: I.PNG_SIGNATURE + head + _chunk(b"IDAT", zlib.compress(bytes(raw))) + _chunk(b"IEND", b"")
+    one_bit = png(header(10, 2, 1, 0), [0, 0b10110011, 0b01000000, 0, 0, 0b11000000])
+    want = [[1, 0, 1, 1, 0, 0, 1, 1, 0, 1], [0] * 8 + [1, 1]]
+    np.testing.assert_array_equal(I.decode_png(one_bit)[:, :, 0], 255 * np.array(want))
+    # 3x3 pixels in passes: (0,0); none; none; (2,0); (0,2) (2,2); (1,0) (1,2); row 1
+    passes = [0, 10, 0, 20, 0, 30, 40, 0, 50, 0, 60, 0, 70, 80, 90]
+    np.testing.assert_array_equal(I.decode_png(png(header(3, 3, 8, 1), passes))[:, :, 0], [[10, 50, 20], [70, 80, 90], [30, 60, 40]])
+
+
+def _jvm_image(spark, data: bytes) -> np.ndarray:
+    """Pixels by the Java runtime's own decoder."""
+    jvm = spark._jvm
+    img = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(data))
+    w, h, n = img.getWidth(), img.getHeight(), img.getRaster().getNumBands()
+    raster = img.getRaster()
+    if n == 1:
+        return np.array(list(raster.getPixels(0, 0, w, h, None)), dtype=int).reshape(h, w, 1)
+    rgb = np.array(list(img.getRGB(0, 0, w, h, None, 0, w)), dtype=np.int64).reshape(h, w)
+    return np.stack([rgb >> 16 & 255, rgb >> 8 & 255, rgb & 255], axis=2)
+
+
+def _stored_jpegs(count: int = 150) -> list[bytes]:
+    rows = duck(sf_dir()).execute("SELECT image FROM photo_sets WHERE image IS NOT NULL ORDER BY photo_id").fetchall()
+    # files without an end marker were cut short
+    return [bytes(r[0]) for r in rows if r[0][:2] == b"\xff\xd8" and r[0][-2:] == b"\xff\xd9"][:count]
+
+
+def test_jpeg_matches_the_java_decoder(spark):
+    seen = set()
+    for data in _stored_jpegs():
+        px, want = I.decode_image(data), _jvm_image(spark, data)
+        assert px.shape == want.shape
+        seen.add((b"\xff\xc2" in data, px.shape[2]))
+        diff = np.abs(px.astype(int) - want)
+        assert diff.mean() < 4  # enlarging of halved colour planes differs
+        if px.shape[2] == 1:
+            assert diff.max() <= 1
+    assert seen == {(False, 1), (False, 3), (True, 1), (True, 3)}
+
+
+def test_damaged_jpeg_never_raises():
+    rng = np.random.default_rng(3)
+    for data in _stored_jpegs(20):
+        for cut in rng.integers(0, len(data) - 1, 20):  # copies cut short, made up for the test
+            assert I.decode_image(data[:cut]) is None
+        for _ in range(20):  # copies with random bytes, made up for the test
+            bad = bytearray(data)
+            bad[int(rng.integers(2, len(bad)))] = int(rng.integers(0, 256))
+            px = I.decode_image(bytes(bad))
+            assert px is None or px.ndim == 3
+
+
 def test_fit_size_keeps_aspect_and_square_images():
     assert I.fit_size(22, 22, 22) == (22, 22)
     assert I.fit_size(10, 10, 22) == (22, 22)
@@ -105,7 +159,7 @@ def _local_images(tables_dir):
 def test_decode_and_vectors_match_local_decode(spark, where):
     d = sf_dir() if where == "sf" else odd_dir()
     rows, _ = _local_images(d)
-    local = {r[0]: I.decode_png(r[3]) for r in rows}
+    local = {r[0]: I.decode_image(r[3]) for r in rows}
     ok = {k: px for k, px in local.items() if px is not None}
     assert ok, "no decodable image"
 
@@ -145,7 +199,7 @@ def test_reject_counts_and_label_distribution(spark, where):
             reasons["unknown_label"] += 1
         elif len(image) == 0:
             reasons["empty_image"] += 1
-        elif I.decode_png(image) is None:
+        elif I.decode_image(image) is None:
             reasons["undecodable"] += 1
         else:
             reasons["accepted"] += 1
@@ -189,7 +243,7 @@ def test_image_shape_profile_counts_every_blob(spark, where):
         elif len(image) == 0:
             want[("empty", None, None, None)] += 1
         else:
-            px = I.decode_png(image)
+            px = I.decode_image(image)
             want[("undecodable", None, None, None) if px is None else ("ok",) + px.shape] += 1
     got = {(r["status"], r["height"], r["width"], r["channels"]): r["rows"] for r in P.image_shape_profile(spark, d).collect()}
     assert got == dict(want)

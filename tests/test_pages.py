@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, odd_dir, rows_of_spark, sf_dir
 from pixelrail.functions.text import style_url, thumb_a
-from pixelrail.operators.images import decode_png
+from pixelrail.operators.images import decode_image
 from pixelrail.plans import pages as P
 from pixelrail.plans.terms import distinct_terms
 from pixelrail.plans.urls import THUMB_B_URLS_SQL
@@ -178,7 +178,7 @@ def test_image_table_and_counts(spark, tmp_path):
         if t not in terms:
             continue
         for i, u in enumerate(model_urls(cur[(t, p)]["html"])):
-            if blobs.get(u) and decode_png(blobs[u]) is not None:
+            if blobs.get(u) and decode_image(blobs[u]) is not None:
                 want.append((t, p, i + 1, u))
     assert got == sorted(want, key=repr)
     with pytest.raises(Exception):
@@ -236,7 +236,7 @@ def test_page_stats_and_content_match_model(spark, where):
     coverage = {}
     for name, urls in sources.items():
         stored = [u for u in urls if u in blobs]
-        usable = [u for u in stored if blobs[u]["image"] and decode_png(blobs[u]["image"]) is not None]
+        usable = [u for u in stored if blobs[u]["image"] and decode_image(blobs[u]["image"]) is not None]
         coverage[name] = (len(urls), len(stored), len(usable), len(usable) / len(urls) if urls else None)
     got = {r["source"]: (r["urls"], r["stored"], r["usable"], r["share"]) for r in P.content_coverage(spark, d).collect()}
     assert got.keys() == coverage.keys()

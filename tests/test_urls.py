@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, odd_dir, rows_of_spark, sf_dir
 from pixelrail.functions.text import java_hash, thumb_b
-from pixelrail.operators.images import decode_png, fit_image, grey_vector
+from pixelrail.operators.images import decode_image, fit_image, grey_vector
 from pixelrail.plans import urls as P
 
 
@@ -76,7 +76,7 @@ def test_url_list_examples_match_local_decode(spark, where, n):
     ).fetchall()
     want = []
     for url, image in lines:
-        px = decode_png(image)
+        px = decode_image(image)
         if px is not None:
             want.append((url, grey_vector(fit_image(px, 40), 1600)))
         if len(want) == n:
