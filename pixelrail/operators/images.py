@@ -313,6 +313,29 @@ def colour_features(image: Column, side: int) -> Column:
     return _once(_colour)(image)
 
 
+COLOUR_SUMS_SCHEMA = "pixels long, red long, green long, blue long, red_sq long, green_sq long, blue_sq long"
+
+
+@F.pandas_udf(COLOUR_SUMS_SCHEMA)
+def _colour_sums(images: pd.Series) -> pd.DataFrame:
+    rows = []
+    for data in images:
+        px = decode_image(data)
+        if px is None:
+            rows.append([None] * 7)
+            continue
+        rgb = (px[:, :, :3] if px.shape[2] >= 3 else np.repeat(px, 3, axis=2)).reshape(-1, 3).astype(np.int64)
+        rows.append([len(rgb), *rgb.sum(axis=0).tolist(), *(rgb * rgb).sum(axis=0).tolist()])
+    names = [field.split()[0] for field in COLOUR_SUMS_SCHEMA.split(", ")]
+    return pd.DataFrame(rows, columns=names, dtype="Int64")
+
+
+def colour_sums(image: Column) -> Column:
+    """Struct of the pixel count and, per colour channel, the sum and the sum of
+    squares of its values; fields are null when the image does not decode."""
+    return _once(_colour_sums)(image)
+
+
 def content_status(image: Column, info: Column) -> Column:
     """``'null'``, ``'empty'``, ``'undecodable'`` or ``'ok'`` for stored bytes."""
     return (

@@ -246,23 +246,29 @@ def evaluate_nearest_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preds.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
 
-def class_stats_from(confusion: DataFrame) -> DataFrame:
-    """Per-class tp, fp, fn, precision, recall and F1 from confusion counts."""
-    hit = F.col("actual") == F.col("predicted")
-    parts = confusion.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("actual").alias("digit"), F.when(hit, F.col("n")).otherwise(0).alias("tp"), F.lit(0).cast("long").alias("fp"), F.when(hit, 0).otherwise(F.col("n")).alias("fn")),
-                F.struct(F.col("predicted").alias("digit"), F.lit(0).cast("long").alias("tp"), F.when(hit, 0).otherwise(F.col("n")).alias("fp"), F.lit(0).cast("long").alias("fn")),
-            )
-        ).alias("p")
-    ).select("p.*")
-    sums = parts.groupBy("digit").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
+def class_counts(confusion: DataFrame, *by: str) -> DataFrame:
+    """``(*by, digit, tp, fp, fn)`` from confusion counts ``(*by, actual, predicted, n)``."""
+    hit, none = F.col("actual") == F.col("predicted"), F.lit(0).cast("long")
+    tp, miss = F.when(hit, F.col("n")).otherwise(0), F.when(hit, 0).otherwise(F.col("n"))
+    sides = F.array(
+        F.struct(F.col("actual").alias("digit"), tp.alias("tp"), none.alias("fp"), miss.alias("fn")),
+        F.struct(F.col("predicted").alias("digit"), none.alias("tp"), miss.alias("fp"), none.alias("fn")),
+    )
+    parts = confusion.select(*by, F.explode(sides).alias("p")).select(*by, "p.*")
+    return parts.groupBy(*by, "digit").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"))
+
+
+def with_rates(counts: DataFrame) -> DataFrame:
+    """Add precision, recall and F1; null where their denominator is zero."""
     precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn"))
-    out = sums.withColumn("precision", precision.cast("double")).withColumn("recall", recall.cast("double"))
-    f1 = F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
-    return out.withColumn("f1", F.when((F.col("precision") + F.col("recall")) > 0, f1))
+    out = counts.withColumn("precision", precision.cast("double")).withColumn("recall", recall.cast("double"))
+    return out.withColumn("f1", F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+
+
+def class_stats_from(confusion: DataFrame) -> DataFrame:
+    """Per-class tp, fp, fn, precision, recall and F1 from confusion counts."""
+    return with_rates(class_counts(confusion))
 
 
 def class_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -216,3 +216,26 @@ def image_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(ok, F.col("info.width")).alias("width"),
         F.when(ok, F.col("info.channels")).alias("channels"),
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and population standard deviation of each colour channel (0 to 1) over
+    all pixels of a photo folder. Folders without usable photos count 0 and have nulls.
+
+    Whole-number sums per photo are added up, so the result is the same in any order."""
+    photos = read_named(spark, tables_dir, "photo_sets").select("dataset", colour_sums(F.col("image")).alias("s"))
+    names = ("red", "green", "blue")
+    # Sums of squares over a large folder pass 64 bits, so they are added as decimals.
+    sums = [F.sum(F.col(f"s.{n}{end}").cast("decimal(20,0)")).cast("double").alias(f"{n}{end}") for n in names for end in ("", "_sq")]
+    totals = photos.groupBy("dataset").agg(
+        F.count("s.pixels").alias("images"), F.coalesce(F.sum("s.pixels"), F.lit(0)).alias("pixels"), *sums
+    )
+    mean = {n: F.col(n) / F.nullif(F.col("pixels"), F.lit(0)) for n in names}
+    spread = {n: F.sqrt(F.greatest(F.col(f"{n}_sq") / F.nullif(F.col("pixels"), F.lit(0)) - mean[n] * mean[n], F.lit(0.0))) for n in names}
+    return totals.select(
+        "dataset",
+        "images",
+        "pixels",
+        *[(mean[n] / 255).alias(f"{n}_mean") for n in names],
+        *[F.when(F.col("pixels") > 0, spread[n] / 255).alias(f"{n}_std") for n in names],
+    )

@@ -20,6 +20,10 @@ One run:
    same job as the next epoch's first round (both read the same broadcast);
    per-batch partial sums are aggregated by Spark. Epoch scores, round losses
    and the final parameters are written as small tables to the work folder.
+
+Presets with an autoencoder layer inside a classifier first pass once over the
+train rows to fit that layer alone (epoch 0 of the history); the supervised
+epochs then start with fresh optimiser state.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixelrail.session import work_path
-from pixelrail.training.network import Network
+from pixelrail.training.network import SUPERVISED, Network
 from pixelrail.training.presets import Schedule, network
 
 log = logging.getLogger(__name__)
@@ -47,7 +51,7 @@ MIN_CHUNK = 4096
 MAX_CHUNK = 1 << 22
 
 FIT_SCHEMA = "chunk INT, values BINARY, loss DOUBLE, examples LONG, batches INT"
-AVG_SCHEMA = "chunk INT, values BINARY, loss DOUBLE, examples LONG, workers INT"
+AVG_SCHEMA = "chunk INT, values BINARY, loss DOUBLE, examples LONG, workers INT, batches INT"
 SCORE_SCHEMA = "n LONG, total DOUBLE"
 
 
@@ -119,7 +123,7 @@ def prepare(
     return examples.sparkSession.read.parquet(path), n_train, n_rounds
 
 
-def _fit_fn(spec: Spec, schedule: Schedule, bc, width_in: int, width_out: int, epoch: int, round_no: int, iteration0: int, chunk: int):
+def _fit_fn(spec: Spec, schedule: Schedule, bc, width_in: int, width_out: int, epoch: int, round_no: int, iteration0: int, chunk: int, phase: str = SUPERVISED):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         net = spec.build()
         vec = np.frombuffer(bc.value, dtype=F32).copy()
@@ -133,7 +137,7 @@ def _fit_fn(spec: Spec, schedule: Schedule, bc, width_in: int, width_out: int, e
         losses = []
         for j, start in enumerate(range(0, len(order), schedule.batch)):
             idx = order[start : start + schedule.batch]
-            losses.append(net.step(flat, state, net.shape_input(x[idx]), y[idx], iteration0 + j, rng))
+            losses.append(net.step(flat, state, net.shape_input(x[idx]), y[idx], iteration0 + j, rng, phase))
         loss = float(np.mean(losses)) if losses else float("nan")
         n_chunks = max(1, math.ceil(len(vec) / chunk))
         return pd.DataFrame(
@@ -163,6 +167,7 @@ def _average(pdf: pd.DataFrame) -> pd.DataFrame:
             "loss": [avg_loss],
             "examples": [int(ex.sum())],
             "workers": [len(pdf)],
+            "batches": [int(pdf["batches"].max())],
         }
     )
 
@@ -176,12 +181,13 @@ def averaged_round(
     epoch: int,
     round_no: int,
     iteration0: int,
+    phase: str = SUPERVISED,
 ) -> DataFrame:
     """The lazy plan of one round from the broadcast vector ``bc``: local fits
     per worker, then the chunk-wise average."""
     net = spec.build()
     chunk = chunk_size(n_workers, 2 * net.size)
-    fit = _fit_fn(spec, schedule, bc, net.n_in, net.n_out, epoch, round_no, iteration0, chunk)
+    fit = _fit_fn(spec, schedule, bc, net.n_in, net.n_out, epoch, round_no, iteration0, chunk, phase)
     key = rows.columns[0]
     fitted = rows.select(key, "worker", "features", "labels").groupBy("worker").applyInPandas(fit, FIT_SCHEMA)
     return fitted.groupBy("chunk").applyInPandas(_average, AVG_SCHEMA)
@@ -199,6 +205,7 @@ def score_plan(test_rows: DataFrame, spec: Spec, bc, kind: str) -> DataFrame:
         F.col("total").alias("loss"),
         F.col("n").cast("long").alias("examples"),
         F.lit(0).alias("workers"),
+        F.lit(0).alias("batches"),
     )
 
 
@@ -219,7 +226,7 @@ def _split_result(parts: list, size: int) -> tuple[np.ndarray | None, dict, tupl
     if len(vec) != size:
         raise RuntimeError(f"averaged vector has {len(vec)} values, expected {size}")
     first = chunks[0]
-    return vec.copy(), {"loss": first["loss"], "examples": first["examples"], "workers": first["workers"]}, score
+    return vec.copy(), {"loss": first["loss"], "examples": first["examples"], "workers": first["workers"], "batches": first["batches"]}, score
 
 
 def score_fn(spec: Spec, bc, kind: str):
@@ -255,6 +262,7 @@ class Run:
     model_path: str
     vector: np.ndarray
     kind: str
+    epoch_vectors: list[np.ndarray]  # parameters after each epoch, when asked for
 
     def scores(self, spark: SparkSession) -> DataFrame:
         """``(epoch, <kind>, best)``: best is the running max of accuracy from 0,
@@ -279,10 +287,14 @@ def train(
     kind: str,
     n_workers: int | None = None,
     epochs: int | None = None,
+    keep_epochs: bool = False,
 ) -> Run:
     """Fit ``spec`` on the ``train`` rows of ``examples`` (``key, features,
     labels, split``) for the schedule's epochs, scoring the ``test`` rows
-    after every epoch. ``kind`` is 'accuracy' or 'cosine_error'."""
+    after every epoch. ``kind`` is 'accuracy' or 'cosine_error'.
+
+    ``keep_epochs`` keeps the parameters of every epoch (their size is set by
+    the preset, not by the data) for reports over the whole run."""
     n_workers = n_workers or spark.sparkContext.defaultParallelism
     epochs = epochs or schedule.epochs
     examples_path = work_path(spark, f"{spec.preset}_examples")
@@ -299,16 +311,23 @@ def train(
     iteration = 0
     history: list[tuple] = []
     scores: list[tuple] = []
+    epoch_vectors: list[np.ndarray] = []
 
     def record(epoch: int, score: tuple | None) -> None:
         n, total = score if score is not None else (0, 0.0)
         scores.append((epoch, float(total) / n if n else None))
 
+    *before, phase = net.phases
+    passes = [(0, first) for first in before] + [(epoch, phase) for epoch in range(1, epochs + 1)]
     try:
-        for epoch in range(1, epochs + 1):
+        for epoch, phase in passes:
+            if epoch == 1:
+                vec[net.size :] = 0
+                iteration = 0
             for r in range(n_rounds):
                 bc = spark.sparkContext.broadcast(vec.tobytes())
-                plan = averaged_round(train_rows.where(F.col("round") == r), spec, schedule, bc, n_workers, epoch, r, iteration)
+                rows = train_rows.where(F.col("round") == r)
+                plan = averaged_round(rows, spec, schedule, bc, n_workers, epoch, r, iteration, phase)
                 if r == 0 and epoch > 1:
                     # the previous epoch's parameters are the ones just broadcast: score them in this job
                     plan = plan.unionByName(score_plan(test_rows, spec, bc, kind))
@@ -316,10 +335,12 @@ def train(
                 bc.unpersist()
                 if score is not None:
                     record(epoch - 1, score)
-                iteration += schedule.averaging
                 if new_vec is not None:
                     vec = new_vec
+                    iteration += info["batches"]
                     history.append((epoch, r, info["workers"], info["examples"], info["loss"]))
+            if keep_epochs and epoch:
+                epoch_vectors.append(vec[: net.size].copy())
         bc = spark.sparkContext.broadcast(vec.tobytes())
         _, _, score = _split_result(score_plan(test_rows, spec, bc, kind).collect(), len(vec))
         bc.unpersist()
@@ -329,7 +350,7 @@ def train(
     spark.createDataFrame(history, "epoch INT, round INT, workers INT, examples LONG, loss DOUBLE").write.parquet(history_path)
     spark.createDataFrame(scores, "epoch INT, value DOUBLE").write.parquet(scores_path)
     save_vector(spark, vec[: net.size], model_path)
-    return Run(spec, examples_path, scores_path, history_path, model_path, vec[: net.size], kind)
+    return Run(spec, examples_path, scores_path, history_path, model_path, vec[: net.size], kind, epoch_vectors)
 
 
 def save_vector(spark: SparkSession, flat: np.ndarray, path: str, chunk: int = MAX_CHUNK) -> None:
@@ -395,3 +416,37 @@ def reconstruct_rows(rows: DataFrame, key: str, spec: Spec, flat: np.ndarray) ->
 
     schema = f"{key} LONG, reconstruction ARRAY<FLOAT>, error DOUBLE"
     return rows.select(key, "features").mapInPandas(rebuild, schema)
+
+
+def latent_rows(rows: DataFrame, key: str, spec: Spec, flat: np.ndarray) -> DataFrame:
+    """``(key, code)`` per row of ``(key, features)``: the mean of its latent distribution."""
+    bc = rows.sparkSession.sparkContext.broadcast(flat.astype(F32).tobytes())
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        net = spec.build()
+        p = np.frombuffer(bc.value, dtype=F32).copy()
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({key: pdf[key].to_numpy(), "code": list(net.encode(p, _stack(pdf["features"], net.n_in)).astype(F32))})
+
+    return rows.select(key, "features").mapInPandas(encode, f"{key} LONG, code ARRAY<FLOAT>")
+
+
+def epoch_confusion(rows: DataFrame, spec: Spec, vectors: list[np.ndarray]) -> DataFrame:
+    """``(epoch, actual, predicted, n)`` over ``rows`` for the parameters of every
+    epoch, in one pass: each task counts its own rows before the shuffle."""
+    bc = rows.sparkSession.sparkContext.broadcast(vectors)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        net = spec.build()
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = _stack(pdf["features"], net.n_in)
+            actual = _stack(pdf["labels"], net.n_out).argmax(axis=1)
+            for epoch, flat in enumerate(bc.value, 1):
+                pairs = pd.DataFrame({"epoch": epoch, "actual": actual, "predicted": net.predict(flat, x).argmax(axis=1)})
+                yield pairs.value_counts().rename("n").reset_index()
+
+    counted = rows.select("features", "labels").mapInPandas(count, "epoch INT, actual INT, predicted INT, n LONG")
+    return counted.groupBy("epoch", "actual", "predicted").agg(F.sum("n").alias("n"))

@@ -9,15 +9,25 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pixelrail.functions.text import normalize_term
 from pixelrail.functions.vectors import split_of
-from pixelrail.plans.digits import digit_pairs, valid_pairs
-from pixelrail.plans.labelled import AUTOENCODER_SIDE, REJECT_REASONS, autoencoder_rows, classification_examples, image_sets
+from pixelrail.plans.digits import DIGIT_CLASSES, class_counts, digit_pairs, valid_pairs, with_rates
+from pixelrail.plans.labelled import (
+    AUTOENCODER_SIDE,
+    REJECT_REASONS,
+    autoencoder_rows,
+    classification_examples,
+    image_sets,
+    labelled_rows,
+)
 from pixelrail.plans.terms import label_dictionary
+from pixelrail.operators.labels import with_one_hot
 from pixelrail.session import materialize
+from pixelrail.sources.tables import read_named
 from pixelrail.training import averaging as A
 from pixelrail.training import presets as P
 
@@ -83,8 +93,8 @@ def digit_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_pairs(digit_pairs(spark, tables_dir)).select("pair_id", "features", "labels", "split")
 
 
-def digit_run(spark: SparkSession, tables_dir: str, preset: str = P.DIGIT_CLASSIFIER, n_workers: int | None = None) -> A.Run:
-    return A.train(spark, digit_examples(spark, tables_dir), "pair_id", A.Spec(preset), P.SCHEDULES[preset], "accuracy", n_workers)
+def digit_run(spark: SparkSession, tables_dir: str, preset: str = P.DIGIT_CLASSIFIER, **options) -> A.Run:
+    return A.train(spark, digit_examples(spark, tables_dir), "pair_id", A.Spec(preset), P.SCHEDULES[preset], "accuracy", **options)
 
 
 def train_digit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,3 +172,52 @@ def predict_reconstruction(spark: SparkSession, tables_dir: str, dataset: str |
     run = autoencoder_run(spark, tables_dir, dataset)
     test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
     return A.reconstruct_rows(test, "image_id", run.spec, run.vector)
+
+
+def latent_codes(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
+    """``(image_id, code)``: the latent mean of each held-out image of an
+    autoencoder run on one folder, for searching encoded images."""
+    run = autoencoder_run(spark, tables_dir, dataset)
+    test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
+    return A.latent_rows(test, "image_id", run.spec, run.vector)
+
+
+def report_classes(spark: SparkSession, run: A.Run, n_classes: int) -> DataFrame:
+    """``(epoch, digit, support, tp, fp, fn, precision, recall, f1, accuracy)`` on
+    the test rows of a classifier run that kept its epochs, one row per epoch and
+    class number, also for classes without rows."""
+    test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
+    counts = class_counts(A.epoch_confusion(test, run.spec, run.epoch_vectors), "epoch")
+    epochs = spark.range(1, len(run.epoch_vectors) + 1).select(F.col("id").cast("int").alias("epoch"))
+    every = epochs.select("epoch", F.explode(F.sequence(F.lit(0), F.lit(n_classes - 1))).alias("digit"))
+    filled = every.join(counts, ["epoch", "digit"], "left").fillna(0, ["tp", "fp", "fn"])
+    rated = with_rates(filled.withColumn("support", F.col("tp") + F.col("fn")))
+    epoch = Window.partitionBy("epoch")
+    accuracy = F.try_divide(F.sum("tp").over(epoch), F.sum("support").over(epoch)).cast("double")
+    return rated.select("epoch", "digit", "support", "tp", "fp", "fn", "precision", "recall", "f1", accuracy.alias("accuracy"))
+
+
+def class_report(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
+    """Per-digit figures of the trained digit classifier after each epoch."""
+    return report_classes(spark, digit_run(spark, tables_dir, epochs=epochs, keep_epochs=True), DIGIT_CLASSES)
+
+
+def predict_images(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
+    """``(photo_id, dataset, category, actual, predicted, probs)`` for every usable
+    held-out photo, by an image classifier trained on the other photos.
+
+    ``probs`` follows the order of the label dictionary. Photos without category,
+    with an unknown label or without a complete image take no part."""
+    dictionary = label_dictionary(spark, tables_dir)
+    photos = read_named(spark, tables_dir, "photo_sets")
+    rows, n_labels = labelled_rows(photos, dictionary)
+    examples = with_one_hot(rows.where(F.col("reason") == "accepted"), n_labels)
+    examples = examples.withColumn("split", split_of(F.col("photo_id"), 0))
+    spec = A.Spec(P.IMAGE_CLASSIFIER, (n_labels,))
+    run = A.train(spark, examples, "photo_id", spec, P.SCHEDULES[P.IMAGE_CLASSIFIER], "accuracy", epochs=epochs)
+    test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
+    scored = A.predict_classes(test, "photo_id", spec, run.vector)
+    names = dictionary.select(F.col("label_idx").alias("predicted"), F.col("label").alias("predicted_label"))
+    stored = photos.select("photo_id", "dataset", "category", normalize_term(F.col("category")).alias("actual"))
+    named = scored.drop("actual").join(names, "predicted").join(stored, "photo_id")
+    return named.select("photo_id", "dataset", "category", "actual", F.col("predicted_label").alias("predicted"), "probs")

@@ -10,7 +10,8 @@ pooling, dense (ReLU), a variational autoencoder layer (leaky-ReLU encoder and
 decoder, identity latent mean, Bernoulli reconstruction) and a softmax output
 with negative log-likelihood. Weights start Xavier-normal, biases at zero.
 Updaters: Nesterov momentum and RMSProp, both with L2 on weights and an
-optional inverse learning-rate decay.
+optional inverse learning-rate decay. RMSProp's scaled step is shared out over
+the rows of the mini-batch, the convention its presets' rates were chosen for.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ LEAK = 0.01  # slope of leaky ReLU for negative inputs
 RMS_EPS = 1e-8
 LOGVAR_LIMIT = 20.0  # latent log-variance is clipped to +-this, so exp() stays finite
 F32 = np.float32
+PRETRAIN, SUPERVISED = "pretrain", "supervised"
 
 
 def _leaky(z):
@@ -360,6 +362,11 @@ class Network:
         a, _ = self._forward(params, self.shape_input(x), i)
         return self.layers[i].reconstruct(params[i], a)
 
+    def encode(self, flat: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """Latent means of the autoencoder layer."""
+        out, _ = self._forward(self.views(flat), self.shape_input(x), self._vae_index() + 1)
+        return out
+
     def _vae_index(self) -> int:
         for i, layer in enumerate(self.layers):
             if isinstance(layer, VAE):
@@ -390,14 +397,16 @@ class Network:
         for (lo, hi, _), a in zip(self._slices[i], arrays):
             grad[lo:hi] = np.asarray(a, dtype=F32).reshape(-1)
 
-    def update(self, flat, state, grad, iteration, span=None):
-        """One optimiser step in place over ``span`` (default: all parameters)."""
+    def update(self, flat, state, grad, iteration, rows, span=None):
+        """One optimiser step in place over ``span`` (default: all parameters),
+        from the mean gradient of ``rows`` examples."""
         lo, hi = span or (0, self.size)
         opt = self.optimiser
-        p, s = flat[lo:hi], state[lo:hi]
-        g = grad[lo:hi] + F32(opt.l2) * self.l2_mask[lo:hi] * p
+        p, s, g = flat[lo:hi], state[lo:hi], grad[lo:hi]
+        decay = F32(opt.l2) * self.l2_mask[lo:hi] * p
         lr = F32(opt.rate(iteration))
         if opt.kind == "nesterov":
+            g = g + decay
             mu = F32(opt.momentum)
             v_prev = s.copy()
             s[:] = mu * s - lr * g
@@ -405,20 +414,27 @@ class Network:
         elif opt.kind == "rmsprop":
             d = F32(opt.rms_decay)
             s[:] = d * s + (1 - d) * g * g
-            p -= lr * g / (np.sqrt(s) + F32(RMS_EPS))
+            # Weight decay stays outside the scaling, which would blow it up to full
+            # steps for parameters without a gradient.
+            p -= (lr * g / (np.sqrt(s) + F32(RMS_EPS)) + decay) / F32(max(rows, 1))
         else:
             raise ValueError(f"unknown optimiser {opt.kind}")
 
-    def step(self, flat, state, x, y, iteration, rng) -> float:
-        """Fit one mini-batch in place: autoencoder layers first (when the preset
-        pre-trains), then the supervised pass (when it back-propagates)."""
-        loss = 0.0
-        if self.pretrain:
-            for i, layer in enumerate(self.layers):
-                if isinstance(layer, VAE):
-                    loss, g = self.pretrain_gradients(flat, x, rng, i)
-                    self.update(flat, state, g, iteration, self.layer_span(i))
-        if self.backprop:
+    @property
+    def phases(self) -> tuple[str, ...]:
+        """The training phases of the preset, in order."""
+        return (PRETRAIN,) * self.pretrain + (SUPERVISED,) * self.backprop
+
+    def step(self, flat, state, x, y, iteration, rng, phase=SUPERVISED) -> float:
+        """Fit one mini-batch in place: the autoencoder layers on their own input,
+        or all layers on the targets."""
+        if phase == SUPERVISED:
             loss, g = self.gradients(flat, x, y)
-            self.update(flat, state, g, iteration)
+            self.update(flat, state, g, iteration, len(x))
+            return loss
+        loss = 0.0
+        for i, layer in enumerate(self.layers):
+            if isinstance(layer, VAE):
+                loss, g = self.pretrain_gradients(flat, x, rng, i)
+                self.update(flat, state, g, iteration, len(x), self.layer_span(i))
         return loss

@@ -73,7 +73,7 @@ def digit_classifier(n_classes: int = 10) -> Network:
 
 def digit_classifier_vae(n_classes: int = 10) -> Network:
     """28x28 digit: conv 5x5 stride 2 (100) -> max pool 3 stride 2 -> dense 500
-    -> VAE (300, 300 -> 60) pre-trained each batch -> softmax."""
+    -> VAE (300, 300 -> 60), pre-trained -> softmax."""
     conv = Conv((1, 28, 28), 100, 5, 2)
     pool = MaxPool(conv.out_shape, 3, 2)
     n_pool = pool.out_shape[0] * pool.out_shape[1] * pool.out_shape[2]

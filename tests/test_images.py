@@ -254,3 +254,25 @@ def test_each_image_is_decoded_once_per_plan(spark, job):
     df = getattr(P, job)(spark, sf_dir())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1, plan
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_channel_stats_match_all_pixels(spark, where):
+    d = sf_dir() if where == "sf" else odd_dir()
+    pixels = {}
+    for dataset, image in duck(d).execute("SELECT dataset, image FROM photo_sets").fetchall():
+        px = I.decode_image(image)
+        found = pixels.setdefault(dataset, [])
+        if px is not None:
+            found.append((px[:, :, :3] if px.shape[2] >= 3 else np.repeat(px, 3, axis=2)).reshape(-1, 3) / 255)
+    got = {r["dataset"]: r for r in P.channel_stats(spark, d).collect()}
+    assert set(got) == set(pixels)
+    for dataset, parts in pixels.items():
+        r = got[dataset]
+        assert (r["images"], r["pixels"]) == (len(parts), sum(map(len, parts)))
+        if parts:
+            every = np.concatenate(parts)
+            np.testing.assert_allclose([r["red_mean"], r["green_mean"], r["blue_mean"]], every.mean(axis=0), rtol=1e-9)
+            np.testing.assert_allclose([r["red_std"], r["green_std"], r["blue_std"]], every.std(axis=0), rtol=1e-6)
+        else:
+            assert r["red_mean"] is None and r["red_std"] is None

@@ -3,7 +3,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import duck, sf_dir
+from pixelrail.functions.vectors import split_of
+from pixelrail.operators.images import decode_image
+from pixelrail.plans.labelled import autoencoder_rows, image_sets
+from pixelrail.plans.terms import label_dictionary
 from pixelrail.training import averaging as A
 from pixelrail.training import jobs as J
 from pixelrail.training import presets as P
@@ -111,6 +115,87 @@ def test_reconstruction_errors_match_local_network(spark):
     assert got[pdf["key"][3]] == 2.0
 
 
+def test_pretraining_gradient_matches_finite_differences():
+    net = small_network()
+    rng = np.random.default_rng(1)
+    flat = net.init() + rng.normal(0, 0.05, net.size).astype(np.float32)
+    x = net.shape_input(rng.random((5, 49)).astype(np.float32))
+    loss_and_gradient = lambda p: net.pretrain_gradients(p, x, np.random.default_rng(7), 3)  # the same latent sample each time
+    _, grad = loss_and_gradient(flat)
+    lo, hi = net.layer_span(3)
+    assert not grad[:lo].any() and not grad[hi:].any()
+    eps = 1e-2
+    for i in range(lo, hi):
+        up, down = flat.copy(), flat.copy()
+        up[i] += eps
+        down[i] -= eps
+        numeric = (loss_and_gradient(up)[0] - loss_and_gradient(down)[0]) / (2 * eps)
+        assert abs(numeric - grad[i]) <= 3e-3 + 3e-2 * abs(numeric), (i, numeric, grad[i])
+
+
+def test_rmsprop_shares_its_step_over_the_rows():
+    net = P.network(P.AUTOENCODER)
+    rng = np.random.default_rng(5)
+    flat, state = net.init(), np.full(net.size, 0.5, np.float32)
+    grad = rng.normal(size=net.size).astype(np.float32)
+    new, opt = flat.copy(), net.optimiser
+    net.update(new, state, grad, 0, 5)
+    mean_square = 0.95 * 0.5 + 0.05 * grad.astype(float) ** 2
+    want = flat - (opt.lr * grad / np.sqrt(mean_square) + opt.l2 * net.l2_mask * flat) / 5
+    np.testing.assert_allclose(new, want, rtol=1e-4, atol=1e-6)
+
+
+def test_pretrained_classifier_learns_and_keeps_its_history(spark):
+    preset = P.DIGIT_CLASSIFIER_VAE
+    examples = J.digit_examples(spark, sf_dir("sf0.1"))
+    run = A.train(spark, examples, "pair_id", A.Spec(preset), P.SCHEDULES[preset], "accuracy", 4, epochs=12, keep_epochs=True)
+    scores = run.scores(spark).orderBy("epoch").collect()
+    assert [r["epoch"] for r in scores] == list(range(1, 13))
+    assert scores[-1]["accuracy"] > 0.5
+    assert {r["epoch"] for r in spark.read.parquet(run.history_path).collect()} == set(range(13))  # 0: pre-training
+
+    report = J.report_classes(spark, run, 10).collect()
+    assert {(r["epoch"], r["digit"]) for r in report} == {(e, d) for e in range(1, 13) for d in range(10)}
+    accuracy = {r["epoch"]: r["accuracy"] for r in scores}
+    for r in report:
+        assert r["accuracy"] == pytest.approx(accuracy[r["epoch"]])
+        assert r["support"] == r["tp"] + r["fn"]
+        assert r["precision"] == (pytest.approx(r["tp"] / (r["tp"] + r["fp"])) if r["tp"] + r["fp"] else None)
+
+
+def test_autoencoder_reduces_its_loss_and_gives_codes(spark):
+    rows = autoencoder_rows(image_sets(spark, sf_dir()), scale="mean").withColumn("split", split_of(F.col("image_id"), 69))
+    run = A.train(spark, rows, "image_id", A.Spec(P.AUTOENCODER), P.SCHEDULES[P.AUTOENCODER], "cosine_error", 2, epochs=4)
+    errors = [r["error"] for r in run.scores(spark).orderBy("epoch").collect()]
+    assert len(errors) == 4 and all(0 <= e < 2 for e in errors)
+    losses = [r["loss"] for r in spark.read.parquet(run.history_path).orderBy("epoch", "round").collect()]
+    assert losses[-1] < losses[0]  # the bound that training minimises
+    test = spark.read.parquet(run.examples_path).where("split = 'test'")
+    codes = {r["image_id"]: r["code"] for r in A.latent_rows(test, "image_id", run.spec, run.vector).collect()}
+    assert len(codes) == test.count()
+    net = run.spec.build()
+    for r in test.limit(5).collect():
+        want = net.encode(run.vector, np.array([r["features"]], np.float32))[0]
+        assert len(want) == 100 and np.isfinite(want).all()
+        np.testing.assert_allclose(codes[r["image_id"]], want, rtol=1e-3, atol=1e-4)
+
+
+def test_photo_predictions_cover_the_held_out_photos(spark):
+    d = sf_dir()
+    got = J.predict_images(spark, d, epochs=1).collect()
+    photos = duck(d).execute("SELECT photo_id, dataset, category, image FROM photo_sets WHERE category IS NOT NULL").fetchall()
+    labels = [r["label"] for r in label_dictionary(spark, d).orderBy("label_idx").collect()]
+    held_out = {r[0] for r in spark.createDataFrame([(p[0],) for p in photos], "id long").where(split_of(F.col("id"), 0) == "test").collect()}
+    usable = {p[0]: p[1:3] for p in photos if p[0] in held_out and decode_image(p[3]) is not None}
+    known = {r["photo_id"]: r for r in got}
+    assert len(known) == len(got) and set(known) <= set(usable)
+    assert all(r["actual"] in labels for r in got)
+    for r in got:
+        assert (r["dataset"], r["category"]) == usable[r["photo_id"]]
+        assert len(r["probs"]) == len(labels) and sum(r["probs"]) == pytest.approx(1, abs=1e-4)
+        assert r["predicted"] == labels[int(np.argmax(r["probs"]))]
+
+
 def test_digit_classifier_learns_above_chance(spark):
     d = sf_dir()
     examples = J.digit_examples(spark, d)
