@@ -313,21 +313,20 @@ def colour_features(image: Column, side: int) -> Column:
     return _once(_colour)(image)
 
 
-COLOUR_SUMS_SCHEMA = "pixels long, red long, green long, blue long, red_sq long, green_sq long, blue_sq long"
+COLOUR_SUMS = ("pixels", "red", "green", "blue", "red_sq", "green_sq", "blue_sq")
 
 
-@F.pandas_udf(COLOUR_SUMS_SCHEMA)
+@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in COLOUR_SUMS]))
 def _colour_sums(images: pd.Series) -> pd.DataFrame:
     rows = []
     for data in images:
         px = decode_image(data)
         if px is None:
-            rows.append([None] * 7)
+            rows.append([None] * len(COLOUR_SUMS))
             continue
         rgb = (px[:, :, :3] if px.shape[2] >= 3 else np.repeat(px, 3, axis=2)).reshape(-1, 3).astype(np.int64)
         rows.append([len(rgb), *rgb.sum(axis=0).tolist(), *(rgb * rgb).sum(axis=0).tolist()])
-    names = [field.split()[0] for field in COLOUR_SUMS_SCHEMA.split(", ")]
-    return pd.DataFrame(rows, columns=names, dtype="Int64")
+    return pd.DataFrame(rows, columns=list(COLOUR_SUMS), dtype="Int64")
 
 
 def colour_sums(image: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixelrail.functions.text import folder_of, normalize_term
 from pixelrail.functions.vectors import split_of
 from pixelrail.operators import labels as L
-from pixelrail.operators.images import colour_features, content_status, grey_features, image_info, resized_info
+from pixelrail.operators.images import colour_features, colour_sums, content_status, grey_features, image_info, resized_info
 from pixelrail.plans.terms import LABEL_DICTIONARY_SQL, TERM_OF_VALUE_SQL, label_dictionary
 from pixelrail.sources.tables import read_named
 

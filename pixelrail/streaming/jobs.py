@@ -14,7 +14,9 @@ The registered jobs run with ``availableNow`` and wait for completion; pass
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +97,8 @@ def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 def stream_page_urls(spark: SparkSession, tables_dir: str, checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Tile URLs of every distinct fetch, extracted as fetch rows stream in."""
     checkpoint, sink = _paths(spark, "page_urls", checkpoint, sink)
-    rows = read_stream(spark, tables_dir, "result_pages").dropDuplicates(["fetch_id"])
-    urls = G.explode_urls(G.with_urls(G.parse_pages(rows))).select("fetch_id", "term", "page", F.col("pos").cast("int"), "url")
+    # Parsed where it is read: only URLs, no html, go to the task that drops copies.
+    urls = G.explode_urls(G.page_urls(read_stream(spark, tables_dir, "result_pages"))).select("fetch_id", "term", "page", F.col("pos").cast("int"), "url")
     _append(urls, checkpoint, sink, "page_urls")
     return _read_sink(spark, sink, "fetch_id long, term string, page int, pos int, url string")
 
@@ -110,11 +112,18 @@ def stream_fetch_dedupe(spark: SparkSession, tables_dir: str, checkpoint: str |
     return _read_sink(spark, sink, "fetch_id long, term string, page int, html string, fetched_at timestamp")
 
 
+def _drop_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each batch without repeated rows, so that few copies of a frequent value are shuffled."""
+    for batch in batches:
+        yield batch.drop_duplicates()
+
+
 def stream_new_urls(spark: SparkSession, tables_dir: str, checkpoint: str | None = None, sink: str | None = None) -> DataFrame:
     """Thumbnail URLs of new list lines not yet saved, each emitted once."""
     checkpoint, sink = _paths(spark, "new_urls", checkpoint, sink)
     lines = read_stream(spark, tables_dir, "url_lines")
     urls = lines.where(is_thumb_line(F.col("value"))).select(thumb_b(F.col("value")).alias("url"))
+    urls = urls.mapInPandas(_drop_repeats, "url string")
     saved = spark.read.parquet(table_path(tables_dir, "saved_files"))
     done = saved.where(F.col("source_url").isNotNull()).select(F.col("source_url").alias("url"), F.lit(True).alias("_saved")).distinct()
     pending = urls.join(done, "url", "left").where(F.col("_saved").isNull()).select("url")

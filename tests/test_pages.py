@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, duck, odd_dir, rows_of_spark, sf_dir
 from pixelrail.functions.text import style_url, thumb_a
 from pixelrail.operators.images import decode_image
+from pixelrail.operators.pages import current_pages, walk_html
 from pixelrail.plans import pages as P
 from pixelrail.plans.terms import distinct_terms
 from pixelrail.plans.urls import THUMB_B_URLS_SQL
@@ -49,7 +50,7 @@ def model_walk(doc):
             tiles.append((attrs.get("style"), in_main))
         if tag == "a" and "href" in attrs:
             hrefs.append(attrs["href"])
-        if tag not in VOID and not rest.rstrip().endswith("/"):
+        if tag not in VOID:
             stack.append((tag, "main" in classes))
     return tiles, hrefs
 
@@ -243,3 +244,19 @@ def test_page_stats_and_content_match_model(spark, where):
     for name, (n, s, u, share) in coverage.items():
         assert got[name][:3] == (n, s, u)
         assert got[name][3] == pytest.approx(share) if share is not None else got[name][3] is None
+
+
+def test_slash_of_an_open_element_is_ignored():
+    tile = '<div class="photo-list-photo-view" style="x"/>'
+    tiles, _ = walk_html(f'{tile}<div class="main"/>{tile}')
+    assert [t["in_main"] for t in tiles] == [False, True]
+
+
+@pytest.mark.parametrize("job", [lambda *a: current_pages(P.result_pages(*a)), P.attach_content, P.page_image_urls])
+def test_no_html_or_image_is_shuffled(spark, job):
+    df = job(spark, sf_dir())
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    exchanges = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) (Broadcast)?Exchange", step.strip())]
+    assert exchanges
+    for step in exchanges:
+        assert not re.search(r"\b(html|image)#", step), step
