@@ -66,6 +66,26 @@ def test_save_new_images_is_restartable(spark, tmp_path):
     assert m["lines"] >= m["distinct_urls"] >= m["already_saved"] + m["saved"]
 
 
+def test_save_starts_over_in_a_folder_without_files(spark, tmp_path):
+    (tmp_path / "store").mkdir()  # what a run leaves that stops before its first commit
+    d = sf_dir()
+    got = {r["url"]: (r["name"], bytes(r["image"])) for r in P.save_new_images(spark, d, str(tmp_path / "store")).collect()}
+    con = duck(d)
+    names = dict(con.execute(f"SELECT url, name FROM ({P.URL_HASH_SQL})").fetchall())
+    rows = con.execute(
+        "SELECT url, image FROM image_blobs WHERE url IN (SELECT value FROM url_lines) "
+        "AND url NOT IN (SELECT source_url FROM saved_files WHERE source_url IS NOT NULL)"
+    ).fetchall()
+    assert got == {url: (names[url], bytes(image)) for url, image in rows if decode_image(image) is not None}
+
+
+def test_merged_lines_keep_carriage_returns(spark, tmp_path):
+    values = ["a\rb", "a", "b", "a\rb", " c "]  # lines made up for the test
+    spark.createDataFrame([(v,) for v in values], "value string").write.parquet(str(tmp_path / "url_lines.parquet"))
+    merged = P.merge_url_files(spark, str(tmp_path), str(tmp_path / "merged"))
+    assert sorted(r["value"] for r in merged.collect()) == sorted(set(values))
+
+
 @pytest.mark.parametrize("where,n", [("sf", 1000), ("odd", 1000), ("sf", 7)])
 def test_url_list_examples_match_local_decode(spark, where, n):
     d = sf_dir() if where == "sf" else odd_dir()
