@@ -8,6 +8,7 @@ each suffix is compared with its neighbours and the match extended to the left a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,8 +20,6 @@ from pixelrail.session import materialize
 
 #: Words that a reported passage has at least, and words that select a minimiser.
 MIN_WORDS, GRAM = 50, 10
-#: Rows at both ends of a sorted partition that are also compared with the next one's.
-BORDER = 16
 #: Other documents on either side with which a suffix is compared.
 NEIGHBOURS = 8
 
@@ -113,7 +112,9 @@ def _fixed(matrix) -> pa.Array:
 def _matches(words: int):
     """Compare sorted suffixes with those of the nearest other documents on each side.
 
-    Rows at the ends of the partition come out a second time, with their words."""
+    Neighbouring rows of one document are a stretch. The stretches at the ends of the
+    partition come out a second time, with their words; places with the same words
+    around them are one such row."""
 
     def matrix(column: pa.Array):
         import numpy as np
@@ -128,6 +129,12 @@ def _matches(words: int):
         same = (a == b) & (a != 0)
         return np.where(same.all(axis=1), words, (~same).argmax(axis=1))
 
+    def starts(table: pa.Table):
+        import numpy as np
+
+        rows = table.column(2).to_numpy()
+        return np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+
     def compare(table: pa.Table) -> pa.RecordBatch:
         import numpy as np
 
@@ -136,53 +143,83 @@ def _matches(words: int):
         rows, at = batch.column(2).to_numpy(), batch.column(3).to_numpy()
         back = batch.column(4).to_numpy(zero_copy_only=False)
         n = len(rows)
-        new = np.concatenate(([True], rows[1:] != rows[:-1]))
-        first = np.maximum.accumulate(np.where(new, np.arange(n), 0))  # of the stretch of rows of one document
+        place, begins = np.arange(n), starts(table)
+        lengths = np.diff(begins, append=n)
+        earlier = np.repeat(begins - 1, lengths)  # the last row of the stretch before, or -1
+        later = np.repeat(np.append(begins[1:], -1), lengths)  # the first row of the stretch after, or -1
         # All matches of a suffix hold its place, so together they are one stretch.
         start, end, other = at.copy(), at.copy(), rows.copy()
-        here = np.arange(n)
-        for _ in range(NEIGHBOURS):
-            here = np.where(here >= 0, first[here] - 1, -1)
-            i = np.flatnonzero((here >= 0) & (rows[here] != rows) & (back[here] == back))
-            j = here[i]
-            one, two = common(first_words[i], first_words[j]), common(second_words[i], second_words[j])
-            after, before = np.where(back[i], two, one), np.where(back[i], one, two)
-            long = after + before >= words
-            i, j, after, before = i[long], j[long], after[long], before[long]
-            for a, b in ((i, j), (j, i)):
-                np.minimum.at(start, a, at[a] - before)
-                np.maximum.at(end, a, at[a] + after)
-                other[a] = rows[b]
+        # The last row of a stretch meets the first ones of later stretches from their side.
+        inner = np.flatnonzero(np.append(rows[1:] == rows[:-1], False))
+        for step, asked in ((earlier, place), (later, inner)):
+            here = asked
+            for _ in range(NEIGHBOURS):
+                here = step[here]
+                asked, here = asked[here >= 0], here[here >= 0]
+                other_text = (rows[here] != rows[asked]) & (back[here] == back[asked])
+                i, j = asked[other_text], here[other_text]
+                one, two = common(first_words[i], first_words[j]), common(second_words[i], second_words[j])
+                after, before = np.where(back[i], two, one), np.where(back[i], one, two)
+                long = after + before >= words
+                i, j, after, before = i[long], j[long], after[long], before[long]
+                for a, b in ((i, j), (j, i)):
+                    np.minimum.at(start, a, at[a] - before)
+                    np.maximum.at(end, a, at[a] + after)
+                    other[a] = rows[b]
         found = end > start
         columns = [x[found] for x in (rows, start, end, other)]
+        if table.num_columns > 5 and found.any():  # a row stands for several places, whose matches are joined where they meet
+            places = batch.column(5).filter(pa.array(found))
+            of = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+            shift = places.flatten().to_numpy() - at[found][of]
+            start, end = columns[1][of] + shift, columns[2][of] + shift
+            apart = (of[1:] != of[:-1]) | (start[1:] > end[:-1])
+            opens, closes = np.append(True, apart), np.append(apart, True)
+            columns = [columns[0][of[opens]], start[opens], end[closes], columns[3][of[opens]]]
         none = pa.nulls(len(columns[0]), pa.binary())
-        return pa.RecordBatch.from_arrays([none, none, pa.nulls(len(none), pa.bool_()), pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])], names=_NAMES)
+        return pa.RecordBatch.from_arrays([none, none, pa.nulls(len(none), pa.bool_()), pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3]), pa.nulls(len(none), pa.list_(pa.int32()))], names=_NAMES)
+
+    def edge(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        import numpy as np
 
-    def edge(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks().to_batches()[0]
-        one, two, row, at, back = rows.columns
-        return pa.RecordBatch.from_arrays([one, two, back, row, at, pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), pa.int64())], names=_NAMES)
+        batch = table.select(range(5)).combine_chunks().to_batches()[0]
+        new = np.ones(len(batch), bool)
+        new[1:] = False
+        for values in (matrix(batch.column(0)), matrix(batch.column(1)), batch.column(2).to_numpy()[:, None], batch.column(4).to_numpy(zero_copy_only=False)[:, None]):
+            new[1:] |= (values[1:] != values[:-1]).any(axis=1)
+        begins = np.flatnonzero(new)
+        places = pa.ListArray.from_arrays(pa.array(np.append(begins, len(batch)).astype(np.int32)), pa.array(batch.column(3).to_numpy()))
+        one, two, row, at, back = batch.take(pa.array(begins)).columns
+        whole = pa.RecordBatch.from_arrays([one, two, back, row, at, pa.nulls(len(row), pa.int32()), pa.nulls(len(row), pa.int64()), places], names=_NAMES)
+        for start in range(0, len(row), 10_000):
+            yield whole.slice(start, 10_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
+        kept = NEIGHBOURS + 1  # stretches, of which the outermost may go on beyond the end
+        held, waiting, opening = None, [], True
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(pa.Table.from_batches([batch]))
+            # Waiting for as many new rows as are held compares a row of a long stretch a few times only.
+            new = sum(map(len, waiting))
+            if not new or (batch is not None and held is not None and new < len(held)):
                 continue
-            table = pa.Table.from_batches([batch])
-            if held is None:
-                yield edge(table.slice(0, BORDER))
-            else:
-                table = pa.concat_tables([held, table])
+            table = pa.concat_tables([*([] if held is None else [held]), *waiting]).combine_chunks()
+            waiting = []
             yield compare(table)
-            held = table.slice(max(0, len(table) - 4 * BORDER))
+            begins = starts(table)
+            if opening and len(begins) > kept:
+                yield from edge(table.slice(0, begins[kept]))
+                opening = False
+            held = table.slice(begins[-kept:][0])
         if held is not None:
-            yield edge(held.slice(max(0, len(held) - BORDER)))
+            yield from edge(held)
 
     return run
 
 
-_NAMES = ["one", "two", "back", ROW, "start", "end", "other"]
-_SCHEMA = f"one binary, two binary, back boolean, {ROW} long, start int, end int, other long"
+_NAMES = ["one", "two", "back", ROW, "start", "end", "other", "places"]
+_SCHEMA = f"one binary, two binary, back boolean, {ROW} long, start int, end int, other long, places array<int>"
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -208,8 +245,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str
     order = ["back", "one", "two", ROW, "at"]
     both = suffixes.select(F.explode(F.array(*ways)).alias("suffix")).select("suffix.*")
     found = materialize(both.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches(min_words), _SCHEMA))
-    # A few rows per partition, which is what one task can take at any size of the input.
-    borders = found.where("one is not null").select("one", "two", ROW, F.col("start").alias("at"), "back").repartition(1).sortWithinPartitions(*order)
+    # A few stretches per partition, which is what one task can take at any size of the input.
+    borders = found.where("one is not null").select("one", "two", ROW, F.col("start").alias("at"), "back", "places").repartition(1).sortWithinPartitions(*order)
     spans = found.where("one is null").unionByName(borders.mapInArrow(_matches(min_words), _SCHEMA).where("one is null"))
     spans = spans.groupBy(ROW, "start").agg(F.max("end").alias("end"), F.max_by("other", "end").alias("other"))
     own = Window.partitionBy(ROW).orderBy("start")

@@ -98,8 +98,8 @@ def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, limits):
     assert len(set(c for _, c in got.values())) < len(got)
 
 
-def test_repeated_passages_match_all_windows(docs, rows):
-    size, seen = 50, defaultdict(set)
+def passages_of(rows, size=50):
+    seen = defaultdict(set)
     texts = {i: words_of(t) for i, t, *_ in rows}
     for i, w in texts.items():
         for j in range(len(w) - size + 1):
@@ -113,11 +113,38 @@ def test_repeated_passages_match_all_windows(docs, rows):
                 want.pop((i, start, end), None)
                 end = j + size
                 want[i, start, end] = 1
+    return set(want)
+
+
+def test_repeated_passages_match_all_windows(docs, rows):
+    want = passages_of(rows)
     found = suffix_dedup.repeated_passages(docs).collect()
-    assert {(r.doc_id, r.start_word, r.end_word) for r in found} == set(want)
+    assert {(r.doc_id, r.start_word, r.end_word) for r in found} == want
     assert want and all(r.other_id != r.doc_id and r.words == r.end_word - r.start_word for r in found)
 
 
+@pytest.mark.parametrize("holder", [0, 1])
+@pytest.mark.parametrize("settings", [{}, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}])
+def test_every_place_of_a_passage_that_one_document_repeats(spark, holder, settings):
+    """Also where its places fill whole batches and partitions of the sorted suffixes."""
+    rng = random.Random(4)
+    fresh = lambda k: [rng.choice(WORDS) for _ in range(k)]
+    passage = fresh(300)
+    texts = [[*fresh(70), *passage, *fresh(70)] for _ in range(2)]
+    texts[holder] = [w for _ in range(40) for w in (*fresh(60), *passage)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = suffix_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    want = passages_of(rows)
+    assert len(want) == 41 and {(r.doc_id, r.start_word, r.end_word) for r in found} == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
