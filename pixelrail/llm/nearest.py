@@ -20,6 +20,8 @@ from pixelrail.session import materialize
 LEAF = 256
 #: Rows of a shard and of a block of queries, about.
 SHARD_ROWS, BLOCK_ROWS = 20_000, 20_000
+#: Cosines that agree to so many decimals are ties: rounding tells multiples of a vector apart.
+DECIMALS = 12
 
 
 def build_tree(points, members, rng):
@@ -40,7 +42,8 @@ def build_tree(points, members, rng):
 
 
 def search_tree(tree, points, queries, k: int, factor: float):
-    """The ``k`` nearest rows of ``points`` for each query, as arrays of rows and distances.
+    """The ``k`` nearest rows of ``points`` for each query, as arrays of rows and distances,
+    ties to the smaller row.
 
     A branch is left out for a query if all in it lie further than ``factor`` times
     the ``k``-th distance found so far: 1 is exact, less is faster."""
@@ -53,10 +56,15 @@ def search_tree(tree, points, queries, k: int, factor: float):
         if not len(active):
             return
         if isinstance(node, np.ndarray):
-            distance = np.sqrt(np.maximum(0, 2 - 2 * queries[active] @ points[node].T))
+            distance = np.sqrt(np.maximum(0, 2 - 2 * (queries[active] @ points[node].T).round(DECIMALS)))
             both = np.hstack([near[active], distance])
             best = np.argpartition(both, k - 1, axis=1)[:, :k] if both.shape[1] > k else np.broadcast_to(np.arange(k), (len(active), k))
             candidates = np.hstack([rows[active], np.broadcast_to(node, distance.shape)])
+            last = np.take_along_axis(both, best, 1).max(axis=1, keepdims=True)
+            tied = np.flatnonzero(((both <= last).sum(axis=1) > k) & np.isfinite(last[:, 0]))
+            if len(tied):
+                best = best.copy()
+                best[tied] = np.lexsort((candidates[tied], both[tied]), axis=1)[:, :k]
             near[active] = np.take_along_axis(both, best, 1)
             rows[active] = np.take_along_axis(candidates, best, 1)
             return
@@ -65,7 +73,7 @@ def search_tree(tree, points, queries, k: int, factor: float):
         inside = gap <= 0
         visit(inner, active[inside])
         visit(outer, active[~inside])
-        reach = np.abs(gap) <= factor * near[active].max(axis=1) + 1e-7
+        reach = np.abs(gap) <= factor * near[active].max(axis=1) + 2 * 10 ** (-DECIMALS / 2)
         visit(outer, active[inside & reach])
         visit(inner, active[~inside & reach])
 
@@ -96,9 +104,11 @@ def _trees(keep: int, seed: int):
         for width in np.unique(lengths).tolist():
             of = np.flatnonzero(lengths == width)
             x = np.array(shard["vector"].take(pa.array(of)).to_pylist(), float)
-            distinct, which = np.unique(x, axis=0, return_inverse=True)
-            order = np.argsort(which.ravel(), kind="stable")
-            starts = np.searchsorted(which.ravel()[order], np.arange(len(distinct) + 1))
+            distinct, first, which = np.unique(x, axis=0, return_index=True, return_inverse=True)
+            by_id = np.argsort(first)  # so that of tied points the first have the smallest ids
+            distinct, which = distinct[by_id], np.argsort(by_id)[which.ravel()]
+            order = np.argsort(which, kind="stable")
+            starts = np.searchsorted(which[order], np.arange(len(distinct) + 1))
             owners = [np.unique(ids[of[order[a:b]]])[:keep] for a, b in zip(starts, starts[1:], strict=False)]
             scale = np.abs(distinct).max(axis=1, keepdims=True)
             unit = distinct / scale
@@ -127,10 +137,10 @@ def _search(k: int, factor: float):
                     points = distinct[own]
                     a, b = points / np.abs(points).max(axis=1, keepdims=True), row / np.abs(row).max()
                     score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum()))
-                    near = sorted((-s, v) for s, p in zip(score.tolist(), own.tolist(), strict=True) for v in owners[p].tolist() if v != q)[:k]
+                    near = sorted((-r, v, s) for r, s, p in zip(score.round(DECIMALS).tolist(), score.tolist(), own.tolist(), strict=True) for v in owners[p].tolist() if v != q)[:k]
                     found[0].extend([q] * len(near))
-                    found[1].extend(v for _, v in near)
-                    found[2].extend(-s for s, _ in near)
+                    found[1].extend(v for _, v, _ in near)
+                    found[2].extend(s for _, _, s in near)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "vec_id", "score"])
 
     return search
@@ -158,5 +168,5 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     )
     visits = trees.select("width", "tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")).join(dealt, ["block", "width"])
     found = visits.select("tree", "ids", "asked").mapInArrow(_search(k, factor), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.round("score", DECIMALS).desc(), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

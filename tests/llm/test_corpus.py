@@ -83,6 +83,16 @@ def test_search_finds_the_true_neighbours(spark):
         assert ids == [i for _, i in sorted((-c, i) for i, c in enumerate(cosine) if i != q)[:5]]
 
 
+@pytest.mark.parametrize("shard_rows", [1000, 20])
+def test_multiples_of_a_vector_tie_to_the_smaller_id(spark, shard_rows):
+    v = np.array([0.3, -1.7, 0.9, 2.1])
+    rows = [(i, ((600 - i) * v).tolist()) for i in range(600)] + [(-1, [1.0, 0.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, vectors.where("vec_id in (-1, 1, 300)"), k=4, shard_rows=shard_rows).collect()
+    got = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (-1, 1, 300)}
+    assert got == {-1: [0, 1, 2, 3], 1: [0, 2, 3, 4], 300: [0, 1, 2, 3]}
+
+
 def labelled(n=400):
     """Invented clean prose, shouted junk, and prose with insults in a made-up language."""
     rng = random.Random(5)
