@@ -24,9 +24,11 @@ from pixelrail.session import materialize
 #: Splits a text into the parts that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-#: Pieces that evolve together. Each such group ends in one part-filled sequence at
-#: most, so larger groups waste less and take longer.
-GROUP_PIECES = 2_000
+#: Pieces that evolve together, and sequences that they fill, at least. Each such group may
+#: end in a part-filled sequence, so larger groups waste less and take longer.
+GROUP_PIECES, GROUP_SEQUENCES = 2_000, 400
+#: Pieces of a group at most, about, which bounds the memory that very short ones take.
+MOST_PIECES = 40_000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 3, 2, 10, 4
 
 Packing = list[int]  # the bin of every piece
@@ -176,18 +178,19 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(items, schema=_PLACED)
 
 
-def pack_pieces(pieces: DataFrame, size: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_pieces(pieces: DataFrame, size: int, group_pieces: int = GROUP_PIECES, group_sequences: int = GROUP_SEQUENCES) -> DataFrame:
     """``pieces`` (``doc_id, piece, start, length, ids_crc32``) plus ``sequence_id`` and
     ``offset``, their place in sequences of at most ``size`` tokens.
 
     Full pieces are a sequence each. The others are dealt into groups of about
-    ``group_pieces``, however many rows share an id, and every group evolves on
-    several islands. No pieces, no rows."""
+    ``group_pieces``, or more if those fill fewer than ``group_sequences``, however many
+    rows share an id, and every group evolves on several islands. No pieces, no rows."""
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     pieces = materialize(pieces.select(*columns)).withColumn("row", F.monotonically_increasing_id())
     full = pieces.where(F.col("length") >= size).select(*columns, (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     short = pieces.where(F.col("length") < size)
-    packs = max(1, round(short.count() / group_pieces))
+    count, tokens = short.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    packs = max(1, round(max(min(count / group_pieces, tokens / size / group_sequences), count / max(group_pieces, MOST_PIECES))))
     groups = materialize(
         short.groupBy(F.pmod(F.xxhash64("row"), F.lit(packs)).alias("pack"))
         .agg(F.sort_array(F.collect_list(F.struct("length", "row", "doc_id", "piece", "start", "ids_crc32"))).alias("items"))

@@ -56,6 +56,12 @@ def test_packing_places_every_token_once(docs):
         assert sum(n for _, n in parts) <= 2048
 
 
+def test_short_pieces_leave_no_part_filled_sequences(spark):
+    pieces = spark.range(8000).selectExpr("id as doc_id", "0 as piece", "0L as start", "20L as length", "0L as ids_crc32")
+    placed = packing.pack_pieces(pieces, size=400)
+    assert placed.count() == 8000 and placed.select("sequence_id").distinct().count() == 400
+
+
 def test_evolution_keeps_packings_valid_and_no_worse():
     rng = random.Random(1)
     lengths = [rng.randint(200, 900) for _ in range(300)]
