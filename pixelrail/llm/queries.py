@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelrail.llm import exact_dedup, jaccard_join, nearest, packing, pii, quality, sentencepiece_fst, sharding, suffix_dedup, toxicity
+from pixelrail.llm import exact_dedup, jaccard_join, nearest, packing, pii, quality, ranked_search, sentencepiece_fst, sharding, suffix_dedup, toxicity, vector_dedup, whitening
 from pixelrail.session import table_path
 
 #: Every this many-th vector is a query of the similarity search.
@@ -96,3 +96,25 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
     dealt = sharding.assign_shards(rows, "doc_id", [1.0] * SHARDS, grown=[1.0] * (SHARDS + 1))
     return dealt.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components, in units of their spread.
+
+    Embeddings are read in steps of 1/64, so that sums over all of them are exact."""
+    c = F.col("embedding").cast("array<double>")
+    finite = F.forall(c, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    grid = F.transform(c, lambda v: F.floor(64 * v) + 1_000_000)
+    vectors = _table(spark, tables_dir, "embeddings").where(finite).select("vec_id", grid.alias("vector"))
+    # Beyond 64 bits the exact sum has no place in a long column.
+    return whitening.whiten(vectors, k=16).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and the group that they form."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
