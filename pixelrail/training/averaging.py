@@ -8,18 +8,16 @@ One run:
    shared work folder, partitioned by split and round: a lost executor
    re-reads files instead of re-decoding images, and each round reads only
    its own files (partition pruning).
-2. Each round the driver broadcasts one float32 vector holding parameters and
-   optimiser state. The round's rows are grouped by worker (about
-   ``batch * averaging`` rows per group, so no group grows with the data);
-   each group runs its mini-batches through the numpy step and emits its
-   vector cut into chunks. A second grouping averages chunk by chunk, so the
-   average is spread over many tasks and no task holds more than one chunk of
-   every worker. Only the averaged vector, whose size is fixed by the
-   network, reaches the driver.
-3. Each epoch's parameters are scored on the test rows in the workers, in the
-   same job as the next epoch's first round (both read the same broadcast);
-   per-batch partial sums are aggregated by Spark. Epoch scores, round losses
-   and the final parameters are written as small tables to the work folder.
+2. A barrier stage runs many epochs: each worker keeps its rows, runs the
+   mini-batches of a round through the numpy step and averages parameters and
+   optimiser state with the others (``pixelrail.training.workers``). If a
+   worker's rows are too many to keep, a stage runs one epoch and streams them.
+3. Each epoch's parameters are scored on the test rows where they lie. Every
+   round leaves a state file, from which a stopped run goes on. Epoch scores,
+   round losses and the final parameters are written as small tables.
+
+``averaged_round`` does one round as plain grouping, with the average cut into
+chunks; it shows what every worker contributed.
 
 Presets with an autoencoder layer inside a classifier first pass once over the
 train rows to fit that layer alone (epoch 0 of the history); the supervised
@@ -32,6 +30,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -42,6 +41,7 @@ from pyspark.sql import types as T
 from pixelrail.session import work_path
 from pixelrail.training.network import SUPERVISED, Network
 from pixelrail.training.presets import Schedule, network
+from pixelrail.training.workers import Folder, State, Task, last_state, run_share, store_state
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,8 @@ MAX_CHUNK = 1 << 22
 
 FIT_SCHEMA = "chunk INT, values BINARY, loss DOUBLE, examples LONG, batches INT"
 AVG_SCHEMA = "chunk INT, values BINARY, loss DOUBLE, examples LONG, workers INT, batches INT"
-SCORE_SCHEMA = "n LONG, total DOUBLE"
+#: Epochs of one stage, if a worker's rows take no more than HELD_BYTES.
+EPOCHS_AT_ONCE, HELD_BYTES = 25, 256 << 20
 
 
 @dataclass(frozen=True)
@@ -123,21 +124,37 @@ def prepare(
     return examples.sparkSession.read.parquet(path), n_train, n_rounds
 
 
+def fit_batches(
+    schedule: Schedule,
+    net: Network,
+    vector: np.ndarray,
+    x: np.ndarray,
+    y: np.ndarray,
+    epoch: int,
+    round_no: int,
+    worker: int,
+    iteration0: int,
+    phase: str,
+) -> tuple[np.ndarray, list[float]]:
+    """A worker's mini-batches of one round: the fitted copy of ``vector`` and their losses."""
+    vec = vector.copy()
+    flat, state = vec[: net.size], vec[net.size :]
+    rng = np.random.default_rng([schedule.seed, epoch, round_no, worker])
+    order = rng.permutation(len(x))
+    losses = []
+    for j, start in enumerate(range(0, len(order), schedule.batch)):
+        idx = order[start : start + schedule.batch]
+        losses.append(net.step(flat, state, net.shape_input(x[idx]), y[idx], iteration0 + j, rng, phase))
+    return vec, losses
+
+
 def _fit_fn(spec: Spec, schedule: Schedule, bc, width_in: int, width_out: int, epoch: int, round_no: int, iteration0: int, chunk: int, phase: str = SUPERVISED):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        net = spec.build()
-        vec = np.frombuffer(bc.value, dtype=F32).copy()
-        flat, state = vec[: net.size], vec[net.size :]
         worker = int(pdf["worker"].iloc[0])
         pdf = pdf.sort_values(pdf.columns[0])  # the key: same batches on every retry
         x = _stack(pdf["features"], width_in)
         y = _stack(pdf["labels"], width_out)
-        rng = np.random.default_rng([schedule.seed, epoch, round_no, worker])
-        order = rng.permutation(len(x))
-        losses = []
-        for j, start in enumerate(range(0, len(order), schedule.batch)):
-            idx = order[start : start + schedule.batch]
-            losses.append(net.step(flat, state, net.shape_input(x[idx]), y[idx], iteration0 + j, rng, phase))
+        vec, losses = fit_batches(schedule, spec.build(), np.frombuffer(bc.value, dtype=F32), x, y, epoch, round_no, worker, iteration0, phase)
         loss = float(np.mean(losses)) if losses else float("nan")
         n_chunks = max(1, math.ceil(len(vec) / chunk))
         return pd.DataFrame(
@@ -193,62 +210,20 @@ def averaged_round(
     return fitted.groupBy("chunk").applyInPandas(_average, AVG_SCHEMA)
 
 
-def score_plan(test_rows: DataFrame, spec: Spec, bc, kind: str) -> DataFrame:
-    """One row ``(chunk=-1, loss=summed score, examples=rows scored)`` shaped
-    like an averaged chunk, so a round and a score share one job."""
-    sums = test_rows.mapInPandas(score_fn(spec, bc, kind), SCORE_SCHEMA).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("total")
-    )
-    return sums.select(
-        F.lit(-1).alias("chunk"),
-        F.lit(None).cast("binary").alias("values"),
-        F.col("total").alias("loss"),
-        F.col("n").cast("long").alias("examples"),
-        F.lit(0).alias("workers"),
-        F.lit(0).alias("batches"),
-    )
-
-
-def _split_result(parts: list, size: int) -> tuple[np.ndarray | None, dict, tuple | None]:
-    """Averaged vector, round info and ``(n, total)`` of a score row, from the
-    collected rows of one job."""
-    score = None
-    chunks = []
-    for r in parts:
-        if r["chunk"] < 0:
-            score = (r["examples"], r["loss"])
-        else:
-            chunks.append(r)
-    if not chunks:
-        return None, {}, score
-    chunks.sort(key=lambda r: r["chunk"])
+def joined_vector(parts: list, size: int) -> tuple[np.ndarray, dict]:
+    """Averaged vector and round info from the collected chunks of one round."""
+    chunks = sorted(parts, key=lambda r: r["chunk"])
     vec = np.concatenate([np.frombuffer(r["values"], dtype=F32) for r in chunks])
     if len(vec) != size:
         raise RuntimeError(f"averaged vector has {len(vec)} values, expected {size}")
-    first = chunks[0]
-    return vec.copy(), {"loss": first["loss"], "examples": first["examples"], "workers": first["workers"], "batches": first["batches"]}, score
+    return vec, {name: chunks[0][name] for name in ("loss", "examples", "workers", "batches")}
 
 
-def score_fn(spec: Spec, bc, kind: str):
-    """Per Arrow batch of test rows: count and summed score (correct
-    predictions, or cosine error of the reconstruction)."""
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net = spec.build()
-        flat = np.frombuffer(bc.value, dtype=F32)[: net.size].copy()
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _stack(pdf["features"], net.n_in)
-            if kind == "accuracy":
-                y = _stack(pdf["labels"], net.n_out)
-                probs = net.predict(flat, x)
-                total = float((probs.argmax(axis=1) == y.argmax(axis=1)).sum())
-            else:
-                total = float(cosine_errors(x, net.reconstruct(flat, x)).sum())
-            yield pd.DataFrame({"n": [len(pdf)], "total": [total]})
-
-    return score
+def total_score(kind: str, net: Network, flat: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
+    """Summed score of some rows: right predictions, or cosine errors of the reconstruction."""
+    if kind == "accuracy":
+        return float((net.predict(flat, x).argmax(axis=1) == y.argmax(axis=1)).sum())
+    return float(cosine_errors(x, net.reconstruct(flat, x)).sum())
 
 
 @dataclass
@@ -288,69 +263,55 @@ def train(
     n_workers: int | None = None,
     epochs: int | None = None,
     keep_epochs: bool = False,
+    log_path: str | None = None,
+    stop_in: int | None = None,
 ) -> Run:
     """Fit ``spec`` on the ``train`` rows of ``examples`` (``key, features,
     labels, split``) for the schedule's epochs, scoring the ``test`` rows
     after every epoch. ``kind`` is 'accuracy' or 'cosine_error'.
 
-    ``keep_epochs`` keeps the parameters of every epoch (their size is set by
-    the preset, not by the data) for reports over the whole run."""
+    The workers run at the same time, so ``n_workers`` (by default all cores) is
+    at most the number of free cores. ``keep_epochs`` keeps the parameters of every
+    epoch (their size is set by the preset, not by the data) for reports over the
+    whole run.
+
+    A run whose ``log_path`` holds the states of an earlier one with the same data
+    and settings goes on after its last finished round, and ends with the same
+    parameters. ``stop_in`` ends the run in that epoch before it is scored."""
     n_workers = n_workers or spark.sparkContext.defaultParallelism
     epochs = epochs or schedule.epochs
-    examples_path = work_path(spark, f"{spec.preset}_examples")
-    scores_path = work_path(spark, f"{spec.preset}_scores")
-    history_path = work_path(spark, f"{spec.preset}_history")
-    model_path = work_path(spark, f"{spec.preset}_model")
+    examples_path, scores_path, history_path, model_path = (
+        work_path(spark, f"{spec.preset}_{name}") for name in ("examples", "scores", "history", "model")
+    )
     table, n_train, n_rounds = prepare(examples, key, schedule, n_workers, examples_path)
-    train_rows = table.where(F.col("split") == "train")
-    test_rows = table.where(F.col("split") == "test").select("features", "labels").persist()
     log.info("%s: %d train rows in %d rounds per epoch over %d workers", spec.preset, n_train, n_rounds, n_workers)
+    # Test rows follow the train rows of all rounds.
+    order = F.col("round") + F.when(F.col("split") == "test", n_rounds).otherwise(0)
+    rows = table.select("worker", order.alias("round"), key, "features", "labels").repartitionById(n_workers, F.col("worker"))
+    rows = rows.sortWithinPartitions("round", key).select("round", "features", "labels")
 
     net = spec.build()
-    vec = np.concatenate([net.init(), np.zeros(net.size, dtype=F32)])
-    iteration = 0
-    history: list[tuple] = []
-    scores: list[tuple] = []
-    epoch_vectors: list[np.ndarray] = []
-
-    def record(epoch: int, score: tuple | None) -> None:
-        n, total = score if score is not None else (0, 0.0)
-        scores.append((epoch, float(total) / n if n else None))
-
-    *before, phase = net.phases
-    passes = [(0, first) for first in before] + [(epoch, phase) for epoch in range(1, epochs + 1)]
-    try:
-        for epoch, phase in passes:
-            if epoch == 1:
-                vec[net.size :] = 0
-                iteration = 0
-            for r in range(n_rounds):
-                bc = spark.sparkContext.broadcast(vec.tobytes())
-                rows = train_rows.where(F.col("round") == r)
-                plan = averaged_round(rows, spec, schedule, bc, n_workers, epoch, r, iteration, phase)
-                if r == 0 and epoch > 1:
-                    # the previous epoch's parameters are the ones just broadcast: score them in this job
-                    plan = plan.unionByName(score_plan(test_rows, spec, bc, kind))
-                new_vec, info, score = _split_result(plan.collect(), len(vec))
-                bc.unpersist()
-                if score is not None:
-                    record(epoch - 1, score)
-                if new_vec is not None:
-                    vec = new_vec
-                    iteration += info["batches"]
-                    history.append((epoch, r, info["workers"], info["examples"], info["loss"]))
-            if keep_epochs and epoch:
-                epoch_vectors.append(vec[: net.size].copy())
-        bc = spark.sparkContext.broadcast(vec.tobytes())
-        _, _, score = _split_result(score_plan(test_rows, spec, bc, kind).collect(), len(vec))
-        bc.unpersist()
-        record(epochs, score)
-    finally:
-        test_rows.unpersist()
-    spark.createDataFrame(history, "epoch INT, round INT, workers INT, examples LONG, loss DOUBLE").write.parquet(history_path)
-    spark.createDataFrame(scores, "epoch INT, value DOUBLE").write.parquet(scores_path)
-    save_vector(spark, vec[: net.size], model_path)
-    return Run(spec, examples_path, scores_path, history_path, model_path, vec[: net.size], kind, epoch_vectors)
+    *before, last_phase = net.phases
+    passes = [(0, phase) for phase in before] + [(epoch, last_phase) for epoch in range(1, epochs + 1)]
+    address = log_path or work_path(spark, f"{spec.preset}_log")
+    folder = Folder(address)
+    if last_state(folder) is None:
+        store_state(folder, State(np.concatenate([net.init(), np.zeros(net.size, dtype=F32)]), passes[0][0]))
+    passes = [p for p in passes if p[0] <= (stop_in or epochs)]
+    held = 1.4 * n_train / n_workers * 4 * (net.n_in + net.n_out) <= HELD_BYTES
+    step = EPOCHS_AT_ONCE if held else 1
+    for first in range(0, len(passes), step):
+        task = Task(address, tuple(passes[first : first + step]), n_rounds, keep_epochs, stop_in)
+        work = run_share(task, spec.build, partial(fit_batches, schedule), partial(total_score, kind))
+        # Spark runs a barrier stage anew after a lost executor only if a shuffle follows it.
+        rows.mapInArrow(work, "epochs long", barrier=True).agg(F.sum("epochs")).collect()
+    state = last_state(folder)
+    epoch_vectors = [np.frombuffer(folder.get(f"epochs/{name}"), dtype=F32) for name in folder.names("epochs")]
+    flat = state.vector[: net.size]
+    spark.createDataFrame(state.history, "epoch INT, round INT, workers INT, examples LONG, loss DOUBLE").write.parquet(history_path)
+    spark.createDataFrame(state.scores, "epoch INT, value DOUBLE").write.parquet(scores_path)
+    save_vector(spark, flat, model_path)
+    return Run(spec, examples_path, scores_path, history_path, model_path, flat, kind, epoch_vectors)
 
 
 def save_vector(spark: SparkSession, flat: np.ndarray, path: str, chunk: int = MAX_CHUNK) -> None:

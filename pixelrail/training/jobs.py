@@ -134,8 +134,8 @@ def average_params(spark: SparkSession, tables_dir: str, n_workers: int | None =
         bc = spark.sparkContext.broadcast(vec.tobytes())
         fitted = A.averaged_round(train.where(F.col("round") == number), spec, schedule, bc, n_workers, 1, number, number * schedule.averaging)
         fitted = materialize(fitted)
-        averaged = sorted(fitted.select("chunk", "values").collect(), key=lambda r: r["chunk"])
-        vec = np.concatenate([np.frombuffer(r["values"], np.float32) for r in averaged]) if averaged else vec
+        averaged = fitted.collect()
+        vec = A.joined_vector(averaged, len(vec))[0] if averaged else vec
         rounds.append(fitted.withColumn("round", F.lit(number)))
     plan = reduce(DataFrame.unionByName, rounds)
     chunk = A.chunk_size(n_workers, 2 * net.size)

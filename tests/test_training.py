@@ -62,7 +62,7 @@ def test_averaged_round_is_the_mean_of_local_fits(spark):
     rows = spark.createDataFrame(pdf, "key LONG, worker INT, features ARRAY<FLOAT>, labels ARRAY<FLOAT>").repartition(5)
     vec = np.concatenate([net.init(), np.zeros(net.size, dtype=np.float32)])
     bc = spark.sparkContext.broadcast(vec.tobytes())
-    got, info, _ = A._split_result(A.averaged_round(rows, spec, schedule, bc, 3, 1, 0, 0).collect(), len(vec))
+    got, info = A.joined_vector(A.averaged_round(rows, spec, schedule, bc, 3, 1, 0, 0).collect(), len(vec))
 
     chunk = A.chunk_size(3, len(vec))
     fit = A._fit_fn(spec, schedule, bc, net.n_in, net.n_out, 1, 0, 0, chunk)
