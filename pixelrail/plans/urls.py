@@ -112,14 +112,15 @@ def merge_url_files(spark: SparkSession, tables_dir: str, out_path: str | None =
     """Distinct lines of all URL lists, written as one text output.
 
     The distinct count is observed during the write (no second pass) and
-    logged; the written lines are returned.
+    logged. The values themselves are returned: one that holds a line break would
+    come back from the text as two.
     """
     out_path = out_path or work_path(spark, "merged_urls")
     seen = Observation("merged")
-    merged = U.merge_distinct(url_lines(spark, tables_dir)).observe(seen, F.count(F.lit(1)).alias("distinct_lines"))
+    merged = materialize(U.merge_distinct(url_lines(spark, tables_dir)).observe(seen, F.count(F.lit(1)).alias("distinct_lines")))
     write_lines(merged, out_path)
     log.info("merged %s distinct URL lines into %s", seen.get["distinct_lines"], out_path)
-    return spark.read.option("lineSep", "\n").text(out_path)
+    return merged
 
 
 def distinct_url_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,8 +157,9 @@ def url_name_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_saved_files(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Every object path of the saved folder listing, written as text lines."""
     out_path = out_path or work_path(spark, "saved_paths")
-    write_lines(read_named(spark, tables_dir, "saved_files").select("path"), out_path, "path")
-    return spark.read.option("lineSep", "\n").text(out_path).withColumnRenamed("value", "path")
+    paths = read_named(spark, tables_dir, "saved_files").select("path")
+    write_lines(paths, out_path, "path")
+    return paths
 
 
 def saved_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,3 +270,13 @@ def url_list_examples(spark: SparkSession, tables_dir: str, n: int = 1000, side:
         "features",
         F.col("features").alias("labels"),
     )
+
+
+def weighted_url_images(spark: SparkSession, tables_dir: str, side: int = URL_EXAMPLE_SIDE) -> DataFrame:
+    """``(image_id, url, lines, features)``: every address that URL lines lead to and whose
+    stored image decodes, once, with the number of its lines. Features are those of
+    ``url_list_examples``; ``image_id`` is a hash of the address."""
+    lines = U.url_line_filter(url_lines(spark, tables_dir)).groupBy(thumb_b(F.col("value")).alias("url")).agg(F.count(F.lit(1)).alias("lines"))
+    blobs = read_named(spark, tables_dir, "image_blobs").where(F.length("image") > 0).select("url", "image")
+    features = blobs.join(lines, "url").select(F.xxhash64("url").alias("image_id"), "url", "lines", grey_features(F.col("image"), side).alias("features"))
+    return features.where(F.col("features").isNotNull())

@@ -105,7 +105,7 @@ def prepare(
     n_workers: int,
     path: str,
 ) -> tuple[DataFrame, int, int]:
-    """Write ``(key, features, labels, split, round, worker)`` partitioned by
+    """Write ``(key, features, labels, weight, split, round, worker)`` partitioned by
     split and round; return the table read back, the train row count and the
     number of rounds per epoch.
 
@@ -113,7 +113,8 @@ def prepare(
     decides the rounds: about
     ``n_workers * batch * averaging`` train rows each.
     """
-    rows = examples.select(key, "features", "labels", "split")
+    weight = F.col("weight").cast("double") if "weight" in examples.columns else F.lit(1.0)
+    rows = examples.select(key, "features", "labels", "split", weight.alias("weight"))
     n_train = rows.where(F.col("split") == "train").count()
     per_round = n_workers * schedule.batch * schedule.averaging
     n_rounds = max(1, math.ceil(n_train / per_round))
@@ -130,17 +131,21 @@ def fit_batches(
     vector: np.ndarray,
     x: np.ndarray,
     y: np.ndarray,
+    weights: np.ndarray,
     epoch: int,
     round_no: int,
     worker: int,
     iteration0: int,
     phase: str,
 ) -> tuple[np.ndarray, list[float]]:
-    """A worker's mini-batches of one round: the fitted copy of ``vector`` and their losses."""
+    """A worker's mini-batches of one round: the fitted copy of ``vector`` and their losses.
+
+    Rows of unequal weight are drawn by it, as if each were stored so many times."""
     vec = vector.copy()
     flat, state = vec[: net.size], vec[net.size :]
     rng = np.random.default_rng([schedule.seed, epoch, round_no, worker])
-    order = rng.permutation(len(x))
+    even = (weights == weights[0]).all()
+    order = rng.permutation(len(x)) if even else rng.choice(len(x), len(x), p=weights / weights.sum())
     losses = []
     for j, start in enumerate(range(0, len(order), schedule.batch)):
         idx = order[start : start + schedule.batch]
@@ -154,7 +159,7 @@ def _fit_fn(spec: Spec, schedule: Schedule, bc, width_in: int, width_out: int, e
         pdf = pdf.sort_values(pdf.columns[0])  # the key: same batches on every retry
         x = _stack(pdf["features"], width_in)
         y = _stack(pdf["labels"], width_out)
-        vec, losses = fit_batches(schedule, spec.build(), np.frombuffer(bc.value, dtype=F32), x, y, epoch, round_no, worker, iteration0, phase)
+        vec, losses = fit_batches(schedule, spec.build(), np.frombuffer(bc.value, dtype=F32), x, y, np.ones(len(x)), epoch, round_no, worker, iteration0, phase)
         loss = float(np.mean(losses)) if losses else float("nan")
         n_chunks = max(1, math.ceil(len(vec) / chunk))
         return pd.DataFrame(
@@ -219,11 +224,14 @@ def joined_vector(parts: list, size: int) -> tuple[np.ndarray, dict]:
     return vec, {name: chunks[0][name] for name in ("loss", "examples", "workers", "batches")}
 
 
-def total_score(kind: str, net: Network, flat: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
-    """Summed score of some rows: right predictions, or cosine errors of the reconstruction."""
+def total_score(kind: str, net: Network, flat: np.ndarray, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Summed weight and score of some rows: right predictions, or cosine errors of the
+    reconstruction."""
     if kind == "accuracy":
-        return float((net.predict(flat, x).argmax(axis=1) == y.argmax(axis=1)).sum())
-    return float(cosine_errors(x, net.reconstruct(flat, x)).sum())
+        scores = net.predict(flat, x).argmax(axis=1) == y.argmax(axis=1)
+    else:
+        scores = cosine_errors(x, net.reconstruct(flat, x))
+    return float(weights.sum()), float((weights * scores).sum())
 
 
 @dataclass
@@ -270,6 +278,8 @@ def train(
     labels, split``) for the schedule's epochs, scoring the ``test`` rows
     after every epoch. ``kind`` is 'accuracy' or 'cosine_error'.
 
+    A column ``weight`` of ``examples`` says how many equal examples a row stands for.
+
     The workers run at the same time, so ``n_workers`` (by default all cores) is
     at most the number of free cores. ``keep_epochs`` keeps the parameters of every
     epoch (their size is set by the preset, not by the data) for reports over the
@@ -287,8 +297,8 @@ def train(
     log.info("%s: %d train rows in %d rounds per epoch over %d workers", spec.preset, n_train, n_rounds, n_workers)
     # Test rows follow the train rows of all rounds.
     order = F.col("round") + F.when(F.col("split") == "test", n_rounds).otherwise(0)
-    rows = table.select("worker", order.alias("round"), key, "features", "labels").repartitionById(n_workers, F.col("worker"))
-    rows = rows.sortWithinPartitions("round", key).select("round", "features", "labels")
+    rows = table.select("worker", order.alias("round"), key, "features", "labels", "weight").repartitionById(n_workers, F.col("worker"))
+    rows = rows.sortWithinPartitions("round", key).select("round", "features", "labels", "weight")
 
     net = spec.build()
     *before, last_phase = net.phases

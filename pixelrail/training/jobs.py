@@ -25,7 +25,9 @@ from pixelrail.plans.labelled import (
     labelled_rows,
 )
 from pixelrail.plans.terms import label_dictionary
+from pixelrail.plans.urls import URL_EXAMPLE_SIDE, weighted_url_images
 from pixelrail.operators.labels import with_one_hot
+from pixelrail.operators.neighbours import nearest_points
 from pixelrail.session import materialize
 from pixelrail.sources.tables import read_named
 from pixelrail.training import averaging as A
@@ -38,7 +40,7 @@ def _label_count(spark: SparkSession, tables_dir: str) -> int:
     return label_dictionary(spark, tables_dir).count()
 
 
-def image_classifier_run(spark: SparkSession, tables_dir: str, by_folder: bool = False, n_workers: int | None = None) -> A.Run:
+def image_classifier_run(spark: SparkSession, tables_dir: str, by_folder: bool = False, **options) -> A.Run:
     """Classifier examples (label from the category, or from the folder name),
     split 25/75 by a seeded hash of ``image_id`` before any batching, then
     trained with the image-classifier preset. Rejected rows, unknown labels
@@ -48,19 +50,19 @@ def image_classifier_run(spark: SparkSession, tables_dir: str, by_folder: bool =
     rejected = Observation("rejected_images")
     examples = classification_examples(spark, tables_dir, by_folder=by_folder, observation=rejected)
     examples = examples.withColumn("split", split_of(F.col("image_id"), schedule.seed))
-    run = A.train(spark, examples, "image_id", A.Spec(P.IMAGE_CLASSIFIER, (n_labels,)), schedule, "accuracy", n_workers)
+    run = A.train(spark, examples, "image_id", A.Spec(P.IMAGE_CLASSIFIER, (n_labels,)), schedule, "accuracy", **options)
     log.info("rejected image rows by reason: %s", {r: rejected.get.get(r) for r in REJECT_REASONS})
     return run
 
 
-def train_image_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_image_classifier(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """``(epoch, accuracy, best)`` of the image classifier, label = category."""
-    return image_classifier_run(spark, tables_dir).scores(spark)
+    return image_classifier_run(spark, tables_dir, epochs=epochs).scores(spark)
 
 
-def train_image_classifier_by_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_image_classifier_by_folder(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """``(epoch, accuracy, best)`` of the image classifier, label = folder name."""
-    return image_classifier_run(spark, tables_dir, by_folder=True).scores(spark)
+    return image_classifier_run(spark, tables_dir, by_folder=True, epochs=epochs).scores(spark)
 
 
 def largest_dataset(spark: SparkSession, tables_dir: str) -> str:
@@ -72,7 +74,7 @@ def largest_dataset(spark: SparkSession, tables_dir: str) -> str:
     return top["dataset"]
 
 
-def autoencoder_run(spark: SparkSession, tables_dir: str, dataset: str | None = None, n_workers: int | None = None) -> A.Run:
+def autoencoder_run(spark: SparkSession, tables_dir: str, dataset: str | None = None, **options) -> A.Run:
     """Grey 28x28 vectors (mean of r, g, b over 255) of one folder, each its
     own target, split 25/75 by a seeded hash of ``image_id``, trained with the
     autoencoder preset."""
@@ -80,12 +82,12 @@ def autoencoder_run(spark: SparkSession, tables_dir: str, dataset: str | None =
     dataset = dataset or largest_dataset(spark, tables_dir)
     rows = autoencoder_rows(image_sets(spark, tables_dir), [dataset], side=AUTOENCODER_SIDE, scale="mean")
     rows = rows.withColumn("split", split_of(F.col("image_id"), schedule.seed))
-    return A.train(spark, rows, "image_id", A.Spec(P.AUTOENCODER), schedule, "cosine_error", n_workers)
+    return A.train(spark, rows, "image_id", A.Spec(P.AUTOENCODER), schedule, "cosine_error", **options)
 
 
-def train_autoencoder(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
+def train_autoencoder(spark: SparkSession, tables_dir: str, dataset: str | None = None, epochs: int | None = None) -> DataFrame:
     """``(epoch, error, best)``: mean held-out cosine error of the reconstruction."""
-    return autoencoder_run(spark, tables_dir, dataset).scores(spark)
+    return autoencoder_run(spark, tables_dir, dataset, epochs=epochs).scores(spark)
 
 
 def digit_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,21 +99,21 @@ def digit_run(spark: SparkSession, tables_dir: str, preset: str = P.DIGIT_CLASSI
     return A.train(spark, digit_examples(spark, tables_dir), "pair_id", A.Spec(preset), P.SCHEDULES[preset], "accuracy", **options)
 
 
-def train_digit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_digit_classifier(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """``(epoch, accuracy, best)`` of the convolutional digit classifier."""
-    return digit_run(spark, tables_dir).scores(spark)
+    return digit_run(spark, tables_dir, epochs=epochs).scores(spark)
 
 
-def train_digit_classifier_vae(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_digit_classifier_vae(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """``(epoch, accuracy, best)`` of the digit classifier with a pre-trained
     autoencoder layer."""
-    return digit_run(spark, tables_dir, P.DIGIT_CLASSIFIER_VAE).scores(spark)
+    return digit_run(spark, tables_dir, P.DIGIT_CLASSIFIER_VAE, epochs=epochs).scores(spark)
 
 
-def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_history(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """``(epoch, round, workers, examples, loss)``: the mean training loss of
     every averaging round of a digit-classifier run."""
-    run = digit_run(spark, tables_dir)
+    run = digit_run(spark, tables_dir, epochs=epochs)
     return spark.read.parquet(run.history_path)
 
 
@@ -166,18 +168,18 @@ def predict_digits(spark: SparkSession, tables_dir: str, model_path: str | None
     return A.predict_classes(test, "pair_id", spec, flat)
 
 
-def predict_reconstruction(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
+def predict_reconstruction(spark: SparkSession, tables_dir: str, dataset: str | None = None, epochs: int | None = None) -> DataFrame:
     """``(image_id, reconstruction, error)`` for the held-out images of an
     autoencoder run on one folder, reconstructed at the mean latent value."""
-    run = autoencoder_run(spark, tables_dir, dataset)
+    run = autoencoder_run(spark, tables_dir, dataset, epochs=epochs)
     test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
     return A.reconstruct_rows(test, "image_id", run.spec, run.vector)
 
 
-def latent_codes(spark: SparkSession, tables_dir: str, dataset: str | None = None) -> DataFrame:
+def latent_codes(spark: SparkSession, tables_dir: str, dataset: str | None = None, epochs: int | None = None) -> DataFrame:
     """``(image_id, code)``: the latent mean of each held-out image of an
     autoencoder run on one folder, for searching encoded images."""
-    run = autoencoder_run(spark, tables_dir, dataset)
+    run = autoencoder_run(spark, tables_dir, dataset, epochs=epochs)
     test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
     return A.latent_rows(test, "image_id", run.spec, run.vector)
 
@@ -202,6 +204,26 @@ def class_report(spark: SparkSession, tables_dir: str, epochs: int | None = None
     return report_classes(spark, digit_run(spark, tables_dir, epochs=epochs, keep_epochs=True), DIGIT_CLASSES)
 
 
+def image_class_report(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
+    """The figures of ``class_report`` for the image classifier: ``label`` stands beside its
+    number in the dictionary."""
+    dictionary = label_dictionary(spark, tables_dir)
+    report = report_classes(spark, image_classifier_run(spark, tables_dir, epochs=epochs, keep_epochs=True), dictionary.count())
+    return report.withColumnRenamed("digit", "label_idx").join(dictionary, "label_idx")
+
+
+def resumed_training(spark: SparkSession, tables_dir: str, epochs: int | None = None, stop_in: int | None = None, log_path: str | None = None) -> DataFrame:
+    """``(epoch, run, accuracy, best)`` of a digit classifier whose training is stopped in
+    the middle and goes on in a second run, which knows only the states that the first one
+    stored under ``log_path``. ``run`` tells which of them finished the epoch."""
+    epochs = epochs or P.SCHEDULES[P.DIGIT_CLASSIFIER].epochs
+    stop_in = stop_in or epochs // 2 + 1
+    log_path = log_path or A.work_path(spark, "resumed_training")
+    digit_run(spark, tables_dir, epochs=epochs, stop_in=stop_in, log_path=log_path)
+    scores = digit_run(spark, tables_dir, epochs=epochs, log_path=log_path).scores(spark)
+    return scores.select("epoch", F.when(F.col("epoch") < stop_in, 1).otherwise(2).alias("run"), "accuracy", "best")
+
+
 def predict_images(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """``(photo_id, dataset, category, actual, predicted, probs)`` for every usable
     held-out photo, by an image classifier trained on the other photos.
@@ -221,3 +243,60 @@ def predict_images(spark: SparkSession, tables_dir: str, epochs: int | None = No
     stored = photos.select("photo_id", "dataset", "category", normalize_term(F.col("category")).alias("actual"))
     named = scored.drop("actual").join(names, "predicted").join(stored, "photo_id")
     return named.select("photo_id", "dataset", "category", "actual", F.col("predicted_label").alias("predicted"), "probs")
+
+
+def url_autoencoder_run(spark: SparkSession, tables_dir: str, epochs: int) -> A.Run:
+    """An autoencoder trained on the images behind the URL lists. Every line is an example,
+    but each address is decoded and stored once, with the number of its lines as weight."""
+    # Scaling a vector leaves its cosine alone; the network expects values from 0 to 1.
+    scaled = F.transform("features", lambda v: (v / 3).cast("float"))
+    target = F.array().cast("array<float>")  # the features themselves, which needn't be stored twice
+    rows = weighted_url_images(spark, tables_dir).select(
+        "image_id", scaled.alias("features"), target.alias("labels"), F.col("lines").alias("weight"), F.lit("train").alias("split")
+    )
+    spec = A.Spec(P.AUTOENCODER, (URL_EXAMPLE_SIDE**2,))
+    return A.train(spark, rows, "image_id", spec, P.SCHEDULES[P.AUTOENCODER], "cosine_error", epochs=epochs)
+
+
+def weighted_error(spark: SparkSession, run: A.Run) -> DataFrame:
+    """``(examples, total, mean)`` of the cosine errors over all examples of a run, where a
+    row counts by its weight and is reconstructed once."""
+    stored = spark.read.parquet(run.examples_path)
+    errors = A.reconstruct_rows(stored, "image_id", run.spec, run.vector).join(stored.select("image_id", "weight"), "image_id")
+    examples = F.coalesce(F.sum("weight"), F.lit(0.0)).cast("long")
+    total = F.coalesce(F.sum(F.col("error") * F.col("weight")), F.lit(0.0))
+    return errors.agg(examples.alias("examples"), total.alias("total")).withColumn("mean", F.try_divide("total", "examples"))
+
+
+def url_reconstruction_error(spark: SparkSession, tables_dir: str, epochs: int = 20) -> DataFrame:
+    """``(examples, total, mean)``: how well an autoencoder reconstructs the images behind all
+    URL lines, a very frequent address counting once for each of its lines."""
+    return weighted_error(spark, url_autoencoder_run(spark, tables_dir, epochs))
+
+
+def similar_photos(spark: SparkSession, tables_dir: str, k: int = 5, epochs: int | None = None) -> DataFrame:
+    """``(photo_id, rank, neighbour_id, distance)``: the ``k`` photos whose latent means
+    under an autoencoder, trained on all folders together, are nearest to each photo's.
+
+    Photos with equal features share one code, which is searched for once; of many such
+    photos each names others at distance 0."""
+    photos = read_named(spark, tables_dir, "photo_sets").select(F.col("photo_id").alias("image_id"), "dataset", "image")
+    schedule = P.SCHEDULES[P.AUTOENCODER]
+    rows = autoencoder_rows(photos, side=AUTOENCODER_SIDE, scale="mean").withColumn("split", split_of(F.col("image_id"), schedule.seed))
+    run = A.train(spark, rows, "image_id", A.Spec(P.AUTOENCODER), schedule, "cosine_error", epochs=epochs)
+    stored = spark.read.parquet(run.examples_path)
+    look = F.concat_ws("-", F.xxhash64("features"), F.xxhash64(F.lit(1), "features"))
+    owners = materialize(stored.select("image_id", look.alias("look")))
+    # Of photos that look the same, k+1 are enough to name k others.
+    same = Window.partitionBy("look").orderBy("image_id")
+    named = owners.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
+    named = materialize(named.groupBy("look").agg(F.min("image_id").alias("node"), F.sort_array(F.collect_list("image_id")).alias("photos")))
+    codes = A.latent_rows(stored.join(named.select(F.col("node").alias("image_id")), "image_id", "left_semi"), "image_id", run.spec, run.vector)
+    near = nearest_points(codes.withColumnRenamed("image_id", "node"), k)
+    near = near.unionByName(named.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("distance")))
+    others = named.select(F.col("node").alias("neighbour"), F.explode("photos").alias("neighbour_id"))
+    listed = near.join(others, "neighbour").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("near"))
+    listed = listed.join(named.select("node", "look"), "node").select("look", F.slice("near", 1, k + 1).alias("near"))
+    own = owners.join(listed, "look").select("image_id", F.slice(F.filter("near", lambda n: n["neighbour_id"] != F.col("image_id")), 1, k).alias("near"))
+    ranked = own.select(F.col("image_id").alias("photo_id"), F.posexplode("near").alias("place", "other"))
+    return ranked.select("photo_id", (F.col("place") + 1).alias("rank"), "other.neighbour_id", "other.distance")

@@ -140,9 +140,9 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def shares(batches: Iterator[pa.RecordBatch], n_in: int, n_out: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``round, features, labels`` of the rows ``(round, features, labels)``, sorted by round."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def shares(batches: Iterator[pa.RecordBatch], n_in: int, n_out: int) -> Iterator[tuple]:
+    """``round, features, labels, weights`` of rows with these columns, sorted by round."""
+    held: list[tuple[np.ndarray, ...]] = []
     current = None
     for batch in batches:
         rounds = batch.column(0).to_numpy()
@@ -155,7 +155,7 @@ def shares(batches: Iterator[pa.RecordBatch], n_in: int, n_out: int) -> Iterator
                 held = []
             current = int(rounds[start])
             part = batch.slice(start, end - start)
-            held.append((_matrix(part.column(1), n_in), _matrix(part.column(2), n_out)))
+            held.append((_matrix(part.column(1), n_in), _matrix(part.column(2), n_out), part.column(3).to_numpy()))
     if held:
         yield current, *map(np.concatenate, zip(*held, strict=True))
 
@@ -175,7 +175,7 @@ def run_share(task: Task, build, fit, score):
     """The function of one worker, which goes on from the last state in the folder.
 
     ``build`` makes the network, ``fit`` runs the mini-batches of a round and ``score``
-    sums up a block of test rows."""
+    gives the summed weight and score of a block of test rows."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = BarrierTaskContext.get()
@@ -226,9 +226,10 @@ def run_share(task: Task, build, fit, score):
                 n = total = 0
                 while block:  # test rows follow the last round
                     if block[0] >= task.n_rounds:
-                        n, total = n + len(block[1]), total + score(net, now.vector[: net.size], *block[1:])
+                        more, value = score(net, now.vector[: net.size], *block[1:])
+                        n, total = n + more, total + value
                     block = next(source, None)
-                n, total = (sum(values) for values in zip(*peers.share([n, float(total)]), strict=True))
+                n, total = (sum(values) for values in zip(*peers.share([float(n), float(total)]), strict=True))
                 now.scores.append((epoch, total / n if n else None))
                 store()
         yield pa.RecordBatch.from_pydict({"epochs": [len(passes)]})

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from conftest import duck, sf_dir
 from pixelrail.functions.vectors import split_of
+from pixelrail.operators import neighbours
 from pixelrail.operators.images import decode_image
 from pixelrail.plans.labelled import autoencoder_rows, image_sets
 from pixelrail.plans.terms import label_dictionary
+from pixelrail.plans.urls import url_list_examples
 from pixelrail.training import averaging as A
 from pixelrail.training import jobs as J
 from pixelrail.training import presets as P
@@ -208,3 +210,114 @@ def test_digit_classifier_learns_above_chance(spark):
     assert {h["epoch"] for h in history} == set(range(1, 7))
     assert sum(h["examples"] for h in history) == 6 * examples.where(F.col("split") == "train").count()
     assert n_test > 0 and scores[-1]["best"] > 0.2
+
+
+def test_workers_end_with_the_parameters_of_plain_rounds(spark, tmp_path):
+    spec, schedule = A.Spec(P.DIGIT_CLASSIFIER), P.Schedule(batch=4, averaging=3, epochs=2)
+    net = spec.build()
+    examples = spark.createDataFrame(_made_up_rows(90, net.n_in, net.n_out, 8).drop(columns="worker"), "key LONG, features ARRAY<FLOAT>, labels ARRAY<FLOAT>")
+    examples = examples.withColumn("split", F.when(F.col("key") % 5 == 0, "test").otherwise("train"))
+    run = A.train(spark, examples, "key", spec, schedule, "accuracy", 3)
+    table, _, n_rounds = A.prepare(examples, "key", schedule, 3, str(tmp_path / "examples"))
+    vec, iteration = np.concatenate([net.init(), np.zeros(net.size, np.float32)]), 0
+    for epoch in (1, 2):
+        for number in range(n_rounds):
+            rows = table.where((F.col("split") == "train") & (F.col("round") == number))
+            bc = spark.sparkContext.broadcast(vec.tobytes())
+            vec, info = A.joined_vector(A.averaged_round(rows, spec, schedule, bc, 3, epoch, number, iteration).collect(), len(vec))
+            iteration += info["batches"]
+    assert n_rounds > 1
+    np.testing.assert_allclose(run.vector, vec[: net.size], rtol=1e-4, atol=1e-6)
+    test = [r for r in table.where("split = 'test'").collect()]
+    right = [int(np.argmax(net.predict(run.vector, np.array([r["features"]], np.float32)))) == int(np.argmax(r["labels"])) for r in test]
+    assert run.scores(spark).orderBy(F.desc("epoch")).first()["accuracy"] == pytest.approx(np.mean(right))
+
+
+@pytest.mark.parametrize("at_once", [25, 1])
+def test_stopped_run_ends_as_an_unbroken_one(spark, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr(A, "EPOCHS_AT_ONCE", at_once)
+    d, log = sf_dir(), str(tmp_path / "log")
+    whole = J.digit_run(spark, d, epochs=4, n_workers=2)
+    J.digit_run(spark, d, epochs=4, n_workers=2, stop_in=3, log_path=log)
+    (tmp_path / "log" / "states" / "000004-000000001-000009.part").write_bytes(b"cut short")
+    rest = J.digit_run(spark, d, epochs=4, n_workers=2, log_path=log)
+    np.testing.assert_allclose(rest.vector, whole.vector, rtol=1e-5, atol=1e-7)
+    assert rest.scores(spark).collect() == whole.scores(spark).collect()
+    assert spark.read.parquet(rest.history_path).count() == spark.read.parquet(whole.history_path).count()
+    resumed = J.resumed_training(spark, d, epochs=4).orderBy("epoch").collect()
+    assert [(r["epoch"], r["run"]) for r in resumed] == [(1, 1), (2, 1), (3, 2), (4, 2)]
+
+
+def test_url_error_is_that_of_every_line(spark):
+    d = sf_dir()
+    run = J.url_autoencoder_run(spark, d, epochs=3)
+    found = J.weighted_error(spark, run).first()
+    lines = np.array([r["features"] for r in url_list_examples(spark, d, n=1_000_000).select("features").collect()], np.float32)
+    errors = A.cosine_errors(lines, run.spec.build().reconstruct(run.vector, lines / 3))
+    assert found["examples"] == len(lines)
+    assert found["total"] == pytest.approx(errors.sum(), rel=1e-4)
+    assert found["mean"] <= 1.1 * A.cosine_errors(lines, np.ones_like(lines)).mean()
+
+
+def test_index_misses_few_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 60)
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 150)
+    rng = np.random.default_rng(3)
+    x = (rng.normal(size=(1500, 8)) + 3 * rng.normal(size=(12, 8))[rng.integers(0, 12, 1500)]).astype(np.float32)
+    points = spark.createDataFrame(pd.DataFrame({"node": np.arange(1500) * 3, "code": list(x)}), "node long, code array<float>")
+    found = neighbours.nearest_points(points, 5).toPandas()
+    apart = np.sqrt(((x[:, None].astype(float) - x[None]) ** 2).sum(axis=2))
+    assert (found.groupby("node").size() == 5).all() and len(found) == 7500 and not found.duplicated(["node", "neighbour"]).any()
+    np.testing.assert_allclose(found["distance"], apart[found["node"] // 3, found["neighbour"] // 3], atol=1e-9)
+    np.fill_diagonal(apart, np.inf)
+    nearest = np.sort(apart, axis=1)[:, :5]
+    got = found.sort_values(["node", "distance"])["distance"].to_numpy().reshape(-1, 5)
+    assert (got > nearest + 1e-9).mean() <= 0.05
+    assert neighbours.nearest_points(points.limit(1), 5).count() == 0
+    assert neighbours.nearest_points(points.limit(3), 5).count() == 6
+
+
+def test_similar_photos_name_copies_first(spark):
+    d = sf_dir()
+    rows = J.similar_photos(spark, d, epochs=2).collect()
+    images = {i: data for i, data in duck(d).execute("SELECT photo_id, image FROM photo_sets").fetchall() if decode_image(data) is not None}
+    by_photo = {}
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        by_photo.setdefault(r["photo_id"], []).append(r)
+    assert set(by_photo) == set(images)
+    known = {(r["photo_id"], r["neighbour_id"]): r["distance"] for r in rows}
+    assert len(known) == len(rows) and all(known.get((b, a), v) == pytest.approx(v, abs=1e-9) for (a, b), v in known.items())
+    for photo, near in by_photo.items():
+        assert [r["rank"] for r in near] == [1, 2, 3, 4, 5] and photo not in {r["neighbour_id"] for r in near}
+        assert [r["distance"] for r in near] == sorted(r["distance"] for r in near)
+        equal = sum(data == images[photo] for data in images.values()) - 1
+        assert all(r["distance"] < 1e-4 for r in near[: min(equal, 5)])
+
+
+def test_training_jobs_report_every_epoch(spark):
+    d = sf_dir()
+    for job, score in ((J.train_image_classifier, "accuracy"), (J.train_image_classifier_by_folder, "accuracy"), (J.train_autoencoder, "error"), (J.train_digit_classifier_vae, "accuracy")):
+        rows = job(spark, d, epochs=2).orderBy("epoch").collect()
+        pick, start = (max, 0.0) if score == "accuracy" else (min, 2.0)
+        assert [r["epoch"] for r in rows] == [1, 2]
+        assert [r["best"] for r in rows] == [pick([start, *(s[score] for s in rows[: i + 1])]) for i in range(2)]
+    assert {r["epoch"] for r in J.training_history(spark, d, epochs=2).collect()} == {1, 2}
+    report = J.image_class_report(spark, d, epochs=1).collect()
+    assert len(report) == label_dictionary(spark, d).count() and all(r["support"] == r["tp"] + r["fn"] for r in report)
+
+
+def test_averaged_parameters_of_every_round(spark):
+    rows = J.average_params(spark, sf_dir(), n_workers=2).collect()
+    net = P.network(P.DIGIT_CLASSIFIER)
+    for number in {r["round"] for r in rows}:
+        assert sum(len(r["values"]) for r in rows if r["round"] == number) == 2 * net.size
+    assert {r["part"] for r in rows} == {"params", "state"}
+
+
+def test_scored_images_are_the_held_out_ones(spark):
+    d = sf_dir()
+    codes = {r["image_id"]: r["code"] for r in J.latent_codes(spark, d, epochs=1).collect()}
+    rebuilt = {r["image_id"]: r for r in J.predict_reconstruction(spark, d, epochs=1).collect()}
+    held_out = autoencoder_rows(image_sets(spark, d), [J.largest_dataset(spark, d)]).where(split_of(F.col("image_id"), 69) == "test")
+    assert set(codes) == set(rebuilt) == {r["image_id"] for r in held_out.select("image_id").collect()}
+    assert all(len(c) == 100 for c in codes.values()) and all(len(r["reconstruction"]) == 784 and 0 <= r["error"] <= 2 for r in rebuilt.values())
