@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from pixelrail.llm import exact_dedup, jaccard_join, packing, pii, quality
 from pixelrail.llm.queries import DECISION
-from pixelrail.llm.rows import ROW, with_row_key, without_rows
+from pixelrail.llm.rows import ROW, as_table, with_row_key, without_rows
 from pixelrail.session import table_path, work_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, learned from all labels."""
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
+    docs = as_table(docs)
     keyed = with_row_key(docs).select(ROW, "doc_id", "text")
     scores = quality.score_rows(keyed, labels)
     return without_rows(docs, scores.where(F.col("score") < DECISION))

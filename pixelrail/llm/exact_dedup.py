@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelrail.llm.rows import ROW, with_row_key, without_rows
+from pixelrail.llm.rows import ROW, as_table, with_row_key, without_rows
 from pixelrail.session import materialize
 
 #: Characters of a text that a splitter carries; the text's hash follows them,
@@ -82,7 +82,7 @@ def mark_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
     with the document id. A run that touches the border of its partition may go
     on next door; those runs, two per partition at most, are joined by the digest
     of their text."""
-    rows = with_row_key(docs).select(ROW, F.col(id_col).cast("long").alias("doc_id"), normalised(F.col(text_col)).alias("text"))
+    rows = with_row_key(as_table(docs)).select(ROW, F.col(id_col).cast("long").alias("doc_id"), normalised(F.col(text_col)).alias("text"))
     order = [F.substring("text", 1, SPLITTER_CHARS), F.xxhash64("text"), F.col("text"), F.col("doc_id").asc_nulls_last(), F.col(ROW)]
     runs = materialize(
         rows.repartitionByRange(*order[:2], *order[3:])
@@ -105,4 +105,5 @@ def mark_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
 
 def drop_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
+    docs = as_table(docs)
     return without_rows(docs, mark_copies(docs, text_col, id_col).where("not kept"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pixelrail.llm.components import components
 from pixelrail.llm.prefix_tree import PrefixTree
-from pixelrail.llm.rows import ROW, slices, text_bytes, with_row_key, without_rows
+from pixelrail.llm.rows import ROW, as_table, slices, text_bytes, with_row_key, without_rows
 from pixelrail.llm.shingles import SLICE_BYTES, shingle_sets
 from pixelrail.session import materialize
 
@@ -254,6 +254,7 @@ def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT, tex
     sets' Jaccard similarity is at least ``percent`` in a hundred, and ``component_id``
     is the smallest id that links lead to, directly or over others. Null, empty and
     blank texts have no shingles and no links. Null ids only name a group of their own."""
+    docs = as_table(docs)
     texts = with_row_key(docs).select(ROW, F.col(text_col).alias("text"))
     profile = materialize(texts.mapInArrow(_profile(k), f"{ROW} long, n long, class long, shingle long, count long"))
     groups = components(_class_links(texts, profile, k, percent))
@@ -267,4 +268,5 @@ def near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT, tex
 
 def drop_near_duplicates(docs: DataFrame, k: int = WORDS, percent: int = PERCENT, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the one with the smallest id."""
+    docs = as_table(docs)
     return without_rows(docs, near_duplicates(docs, k, percent, text_col, id_col).where("not kept"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelrail.session import work_path
+
 ROW = "_row"
 BATCH_BYTES = 4 << 20
 
@@ -21,18 +23,43 @@ def small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def as_table(docs: DataFrame) -> DataFrame:
+    """``docs`` where it reads Parquet files, perhaps only some of their rows and columns.
+
+    Anything else, such as a join or rows from memory, is written to the shared folder
+    once and read back, so that its rows have a place in a file as well."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    if plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet":
+        return docs
+    path = work_path(docs.sparkSession, "tables")
+    docs.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def row_key(docs: DataFrame) -> Column:
+    """A long that names each row of ``docs``, which comes from ``as_table``.
+
+    It is made of the row's file and its place there, and so is the same in every
+    evaluation, however the files are split over tasks. A hash stands for the file's path:
+    in a table of a million files with ten thousand rows each, the chance that any two
+    rows get the same key is under one in a thousand."""
+    place = docs.metadataColumn("_metadata")
+    return F.xxhash64(place["file_path"]).bitwiseXOR(place["row_index"])
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` plus a unique long ``_row``.
+    """``docs``, which comes from ``as_table``, plus a unique long ``_row``.
 
     Document ids may be null or repeated, so decisions about single rows are
-    joined back by this key. ``docs`` must be a plain table scan: its splits, and
-    so the keys, are then the same in every evaluation and after a lost task."""
-    return small_batches(docs).withColumn(ROW, F.monotonically_increasing_id())
+    joined back by this key."""
+    return small_batches(docs).withColumn(ROW, row_key(docs))
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose row key is not in ``dropped``, in the columns of ``docs``."""
-    keyed = small_batches(docs).select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("doc"))
+    keyed = small_batches(docs).select(row_key(docs).alias(ROW), F.struct("*").alias("doc"))
     return keyed.join(dropped.select(ROW), ROW, "left_anti").select("doc.*")
 
 

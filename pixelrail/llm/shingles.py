@@ -74,6 +74,17 @@ def hash_grams(words, k: int):
     return mix(h)
 
 
+def hash_windows(words, k: int):
+    """A hash of each ``k`` neighbouring words in every row of a matrix of word hashes."""
+    import numpy as np
+
+    n = words.shape[1]
+    up, down = _powers(1 << 16)
+    sums = np.zeros((len(words), n + 1), np.uint64)
+    np.cumsum(words * up[:n], axis=1, out=sums[:, 1:])
+    return mix((sums[:, k:] - sums[:, : n - k + 1]) * down[: n - k + 1])
+
+
 def shingle_sets(data, offsets, k: int) -> Iterator:
     """The sorted distinct ``k``-word shingles of each text, as 64-bit hashes.
 

@@ -3,25 +3,26 @@
 Only suffixes that begin at minimisers are kept: positions that the words around them
 select, and so the same ones in every copy of a passage. Sorted, copies lie side by side;
 each suffix is compared with its neighbours and the match extended to the left and right.
+Where more suffixes begin alike than are compared, the stretches of words around them are
+matched by their hashes, over all partitions, so that no passage depends on the neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelrail.llm.rows import ROW, slices, text_bytes, with_row_key
-from pixelrail.llm.shingles import SLICE_BYTES, hash_grams, hash_words
+from pixelrail.llm.rows import ROW, as_table, slices, text_bytes, with_row_key
+from pixelrail.llm.shingles import SLICE_BYTES, hash_grams, hash_windows, hash_words
 from pixelrail.session import materialize
 
 #: Words that a reported passage has at least, and words that select a minimiser.
 MIN_WORDS, GRAM = 50, 10
-#: Other documents on either side with which a suffix is compared.
-NEIGHBOURS = 8
+#: Suffixes on either side with which one is compared; the rest is matched by hashes.
+NEIGHBOURS = 4
 
 
 def _slide(values, width: int, pick):
@@ -37,7 +38,8 @@ def _slide(values, width: int, pick):
 def minimisers(grams, width: int):
     """Positions that are the least of some ``width`` neighbouring grams.
 
-    Of a stretch of equal grams, some at a fixed distance from its start are enough."""
+    Of a stretch of equal grams, the last and some at a fixed distance from the first are
+    enough."""
     import numpy as np
 
     if not len(grams):
@@ -48,7 +50,7 @@ def minimisers(grams, width: int):
     chosen = grams == _slide(np.concatenate((low, least, low)), width, np.maximum)
     place = np.arange(len(grams))
     new = np.concatenate(([True], grams[1:] != grams[:-1]))
-    chosen &= (place - np.maximum.accumulate(np.where(new, place, 0))) % max(1, width // 2) == 0
+    chosen &= ((place - np.maximum.accumulate(np.where(new, place, 0))) % max(1, width // 2) == 0) | np.append(new[1:], True)
     return np.flatnonzero(chosen)
 
 
@@ -79,28 +81,41 @@ def _suffixes(words: int):
     """For each shared position the words from there on and those before it, backwards.
 
     ``words`` of them on each side are enough: a longer match is covered by its other
-    minimisers. Past the end of a text, and in no text, stands 0."""
+    minimisers. Past the end of a text, and in no text, stands 0. ``low`` and ``high`` say
+    with how many words before it a stretch of ``words`` words has no smaller gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
+        span, near = np.arange(words), np.arange(1, words - GRAM + 1)
         for batch in slices(batches, "text", SLICE_BYTES // 4):
             hashes, _, _, first = hash_words(*text_bytes(batch.column(1)))
+            all_grams = hash_grams(hashes, GRAM)
             hashes = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-            for row, a, b, at in zip(batch.column(0).to_pylist(), first.tolist(), first[1:].tolist(), batch.column(2), strict=False):
+            for row, a, b, places in zip(batch.column(0).to_pylist(), first.tolist(), first[1:].tolist(), batch.column(2), strict=False):
                 own = np.concatenate((np.zeros(words, np.uint32), hashes[a:b], np.zeros(words, np.uint32)))
-                at = at.values.to_numpy()
-                span = np.arange(words)
-                right = own[at[:, None] + words + span].astype(">u4")
-                left = own[at[:, None] + words - 1 - span].astype(">u4")
-                for part in range(0, len(at), 10_000):
-                    some = slice(part, part + 10_000)
-                    n = len(at[some])
-                    yield pa.RecordBatch.from_arrays([_fixed(right[some]), _fixed(left[some]), pa.array(np.full(n, row)), pa.array(at[some])], names=["right", "left", ROW, "at"])
+                none = np.full(words, np.iinfo(np.uint64).max)
+                grams = np.concatenate((none, all_grams[a : b - GRAM + 1], none))
+                places = places.values.to_numpy()
+                for part in range(0, len(places), 10_000):
+                    at = places[part : part + 10_000]
+                    centre = at[:, None] + words
+                    right, left = own[centre + span].astype(">u4"), own[centre - 1 - span].astype(">u4")
+                    before, after = (_first_true(grams[centre + way * near] < grams[centre]) for way in (-1, 1))
+                    low = np.maximum(words - GRAM - after, at + words - (b - a))
+                    high = np.minimum(before, at)
+                    yield pa.RecordBatch.from_arrays([_fixed(right), _fixed(left), pa.array(np.full(len(at), row)), pa.array(at), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], names=["right", "left", ROW, "at", "low", "high"])
 
     return run
 
 
+def _first_true(flags):
+    """The column of the first true value in each row, or the number of columns."""
+    import numpy as np
+
+    return np.where(flags.any(axis=1), flags.argmax(axis=1), flags.shape[1])
+
+
 def _fixed(matrix) -> pa.Array:
     import numpy as np
 
@@ -109,117 +124,98 @@ def _fixed(matrix) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix))])
 
 
-def _matches(words: int):
-    """Compare sorted suffixes with those of the nearest other documents on each side.
+def _words(column: pa.Array, words: int):
+    """The rows of a column that ``_fixed`` made, as a matrix."""
+    import numpy as np
 
-    Neighbouring rows of one document are a stretch. The stretches at the ends of the
-    partition come out a second time, with their words; places with the same words
-    around them are one such row."""
+    start = column.offset * words * 4
+    return np.frombuffer(column.buffers()[2], np.uint8)[start : start + len(column) * words * 4].view(">u4").reshape(-1, words)
 
-    def matrix(column: pa.Array):
-        import numpy as np
 
-        width = words * 4
-        start = column.offset * width
-        return np.frombuffer(column.buffers()[2], np.uint8)[start : start + len(column) * width].view(np.uint32).reshape(-1, words)
+def _in_common(a, b):
+    """With how many equal words each two rows begin."""
+    return _first_true((a != b) | (a == 0))
 
-    def common(a, b):
-        import numpy as np
 
-        same = (a == b) & (a != 0)
-        return np.where(same.all(axis=1), words, (~same).argmax(axis=1))
+def _matches(words: int):
+    """Compare sorted suffixes with their neighbours, then match what these leave open.
+
+    Gives places that are found (``_row, start, end, other``), and stretches of words
+    that rows of other batches may share: their hash as ``window``, the least and largest
+    row key that hold them here, and a place that is still in question."""
 
-    def starts(table: pa.Table):
+    def neighbours(right, left, rows):
+        """Matching pairs ``i, j`` with their words before and after, and for each suffix how
+        many words it may share with suffixes that it isn't compared with."""
         import numpy as np
 
-        rows = table.column(2).to_numpy()
-        return np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        n = len(rows)
+        beside = _in_common(right[:-1], right[1:])
+        up = np.append(words, np.minimum.accumulate(beside))
+        down = np.append(np.minimum.accumulate(beside[::-1])[::-1], words)
+        pairs, same = [], beside
+        for step in range(1, min(NEIGHBOURS, n - 1) + 1):
+            if step > 1:
+                same = np.minimum(same[:-1], beside[step - 1 :])
+            i = np.flatnonzero((rows[step:] != rows[:-step]) & (same >= GRAM))
+            before = _in_common(left[i], left[i + step])
+            long = before + same[i] >= words
+            pairs.append((i[long], i[long] + step, before[long], same[i][long]))
+        if n > NEIGHBOURS:
+            up[NEIGHBOURS:], down[:-NEIGHBOURS] = same, same
+        return pairs, np.maximum(up, down)
 
-    def compare(table: pa.Table) -> pa.RecordBatch:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        batch = table.combine_chunks().to_batches()[0]
-        first_words, second_words = matrix(batch.column(0)), matrix(batch.column(1))
-        rows, at = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-        back = batch.column(4).to_numpy(zero_copy_only=False)
-        n = len(rows)
-        place, begins = np.arange(n), starts(table)
-        lengths = np.diff(begins, append=n)
-        earlier = np.repeat(begins - 1, lengths)  # the last row of the stretch before, or -1
-        later = np.repeat(np.append(begins[1:], -1), lengths)  # the first row of the stretch after, or -1
-        # All matches of a suffix hold its place, so together they are one stretch.
-        start, end, other = at.copy(), at.copy(), rows.copy()
-        # The last row of a stretch meets the first ones of later stretches from their side.
-        inner = np.flatnonzero(np.append(rows[1:] == rows[:-1], False))
-        for step, asked in ((earlier, place), (later, inner)):
-            here = asked
-            for _ in range(NEIGHBOURS):
-                here = step[here]
-                asked, here = asked[here >= 0], here[here >= 0]
-                other_text = (rows[here] != rows[asked]) & (back[here] == back[asked])
-                i, j = asked[other_text], here[other_text]
-                one, two = common(first_words[i], first_words[j]), common(second_words[i], second_words[j])
-                after, before = np.where(back[i], two, one), np.where(back[i], one, two)
-                long = after + before >= words
-                i, j, after, before = i[long], j[long], after[long], before[long]
+        for batch in batches:
+            if not len(batch):
+                continue
+            right, left = _words(batch.column(0), words), _words(batch.column(1), words)
+            rows, at, low, high = (batch.column(c).to_numpy() for c in range(2, 6))
+            # All matches of a suffix hold its place, so together they are one stretch.
+            start, end, other = at.copy(), at.copy(), rows.copy()
+            pairs, reach = neighbours(right, left, rows)
+            for i, j, before, after in pairs:
                 for a, b in ((i, j), (j, i)):
                     np.minimum.at(start, a, at[a] - before)
                     np.maximum.at(end, a, at[a] + after)
                     other[a] = rows[b]
-        found = end > start
-        columns = [x[found] for x in (rows, start, end, other)]
-        if table.num_columns > 5 and found.any():  # a row stands for several places, whose matches are joined where they meet
-            places = batch.column(5).filter(pa.array(found))
-            of = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
-            shift = places.flatten().to_numpy() - at[found][of]
-            start, end = columns[1][of] + shift, columns[2][of] + shift
-            apart = (of[1:] != of[:-1]) | (start[1:] > end[:-1])
-            opens, closes = np.append(True, apart), np.append(apart, True)
-            columns = [columns[0][of[opens]], start[opens], end[closes], columns[3][of[opens]]]
-        none = pa.nulls(len(columns[0]), pa.binary())
-        return pa.RecordBatch.from_arrays([none, none, pa.nulls(len(none), pa.bool_()), pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3]), pa.nulls(len(none), pa.list_(pa.int32()))], names=_NAMES)
-
-    def edge(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        import numpy as np
+            low = np.maximum(low, words - reach)
+            some = np.flatnonzero((reach >= GRAM) & (low <= high))
+            before = np.arange(words - GRAM + 1)
+            asked = (before >= low[some, None]) & (before <= high[some, None])
+            which, before = np.nonzero(asked)
+            window = hash_windows(np.hstack((left[some, ::-1], right[some])), words)[:, ::-1][:, : asked.shape[1]][asked]
+            order = np.lexsort((rows[some][which], window))
+            window, i = window[order], some[which[order]]
+            place = at[i] - before[order]
+            new = np.append(True, window[1:] != window[:-1])[: len(window)]
+            group = np.cumsum(new) - 1
+            least, most = rows[i[new]], rows[i[np.append(new[1:], True)[: len(new)]]]
+            met = (least != most)[group]
+            np.minimum.at(start, i[met], place[met])
+            np.maximum.at(end, i[met], place[met] + words)
+            other[i[met]] = np.where(least[group] == rows[i], most[group], least[group])[met]
+            known = met | ((start[i] <= place) & (end[i] >= place + words))
+            found = end > start
+            yield _result(rows[found], start[found], end=end[found], other=other[found])
+            told = np.setdiff1d(np.arange(len(least)), group[~known])
+            yield _result(None, None, window=window[new][told].view(np.int64), least=least[told], most=most[told])
+            yield _result(rows[i[~known]], place[~known], window=window[~known].view(np.int64), least=least[group[~known]], most=most[group[~known]])
 
-        batch = table.select(range(5)).combine_chunks().to_batches()[0]
-        new = np.ones(len(batch), bool)
-        new[1:] = False
-        for values in (matrix(batch.column(0)), matrix(batch.column(1)), batch.column(2).to_numpy()[:, None], batch.column(4).to_numpy(zero_copy_only=False)[:, None]):
-            new[1:] |= (values[1:] != values[:-1]).any(axis=1)
-        begins = np.flatnonzero(new)
-        places = pa.ListArray.from_arrays(pa.array(np.append(begins, len(batch)).astype(np.int32)), pa.array(batch.column(3).to_numpy()))
-        one, two, row, at, back = batch.take(pa.array(begins)).columns
-        whole = pa.RecordBatch.from_arrays([one, two, back, row, at, pa.nulls(len(row), pa.int32()), pa.nulls(len(row), pa.int64()), places], names=_NAMES)
-        for start in range(0, len(row), 10_000):
-            yield whole.slice(start, 10_000)
+    return run
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = NEIGHBOURS + 1  # stretches, of which the outermost may go on beyond the end
-        held, waiting, opening = None, [], True
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                waiting.append(pa.Table.from_batches([batch]))
-            # Waiting for as many new rows as are held compares a row of a long stretch a few times only.
-            new = sum(map(len, waiting))
-            if not new or (batch is not None and held is not None and new < len(held)):
-                continue
-            table = pa.concat_tables([*([] if held is None else [held]), *waiting]).combine_chunks()
-            waiting = []
-            yield compare(table)
-            begins = starts(table)
-            if opening and len(begins) > kept:
-                yield from edge(table.slice(0, begins[kept]))
-                opening = False
-            held = table.slice(begins[-kept:][0])
-        if held is not None:
-            yield from edge(held)
 
-    return run
+def _result(row, start, **columns) -> pa.RecordBatch:
+    """A batch of ``_SCHEMA``; columns that aren't given are null."""
+    columns = {ROW: row, "start": start, **columns}
+    n = max(len(c) for c in columns.values() if c is not None)
+    kinds = {ROW: pa.int64(), "start": pa.int32(), "end": pa.int32(), "other": pa.int64(), "window": pa.int64(), "least": pa.int64(), "most": pa.int64()}
+    return pa.RecordBatch.from_pydict({name: pa.nulls(n, kind) if columns.get(name) is None else pa.array(columns[name]).cast(kind) for name, kind in kinds.items()})
 
 
-_NAMES = ["one", "two", "back", ROW, "start", "end", "other", "places"]
-_SCHEMA = f"one binary, two binary, back boolean, {ROW} long, start int, end int, other long, places array<int>"
+_SCHEMA = f"{ROW} long, start int, end int, other long, window long, least long, most long"
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -228,26 +224,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str
     One row each: ``doc_id, start_word, end_word`` (exclusive), ``words`` and ``other_id``,
     a document that shares it or its longest part. Words are runs of other characters than
     white space and compare without regard to the case of A-Z. Overlapping passages of a
-    document are one. Where many edited copies of a text meet, a passage shared with one that
-    is no near neighbour in either order may come out some words shorter. Null, empty and shorter texts have none; rows that repeat a document
+    document are one. Null, empty and shorter texts have none; rows that repeat a document
     are documents of their own."""
     if min_words <= GRAM:
         raise ValueError(f"passages of more than {GRAM} words can be found")
+    docs = as_table(docs)
     texts = with_row_key(docs).select(ROW, F.col(text_col).alias("text"))
     marks = materialize(texts.mapInArrow(_positions(min_words), f"gram long, {ROW} long, at int"))
     # Most grams occur once, which tells without any comparison that nothing matches there.
-    shared = marks.groupBy("gram").agg(F.min(ROW).alias("a"), F.max(ROW).alias("b")).where("a < b").select("gram")
+    # Stored, so that the join has two plain inputs and Spark can split a frequent gram.
+    shared = materialize(marks.groupBy("gram").agg(F.min(ROW).alias("a"), F.max(ROW).alias("b")).where("a < b").select("gram"))
     places = marks.join(shared, "gram").groupBy(ROW).agg(F.sort_array(F.collect_list("at")).alias("at"))
-    suffixes = texts.join(places, ROW).select(ROW, "text", "at").mapInArrow(_suffixes(min_words), f"right binary, left binary, {ROW} long, at int")
-    # Sorted by the words after them and, a second time, by those before them: the
-    # neighbours of the one order share most to the right, of the other most to the left.
-    ways = [F.struct(F.col(a).alias("one"), F.col(b).alias("two"), ROW, "at", F.lit(back).alias("back")) for a, b, back in (("right", "left", False), ("left", "right", True))]
-    order = ["back", "one", "two", ROW, "at"]
-    both = suffixes.select(F.explode(F.array(*ways)).alias("suffix")).select("suffix.*")
-    found = materialize(both.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches(min_words), _SCHEMA))
-    # A few stretches per partition, which is what one task can take at any size of the input.
-    borders = found.where("one is not null").select("one", "two", ROW, F.col("start").alias("at"), "back", "places").repartition(1).sortWithinPartitions(*order)
-    spans = found.where("one is null").unionByName(borders.mapInArrow(_matches(min_words), _SCHEMA).where("one is null"))
+    suffixes = texts.join(places, ROW).select(ROW, "text", "at").mapInArrow(_suffixes(min_words), f"right binary, left binary, {ROW} long, at int, low int, high int")
+    order = ["right", "left", ROW, "at"]
+    found = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_matches(min_words), _SCHEMA))
+    # A batch asks at most once for a stretch of words, however many documents hold it.
+    windows = found.where("window is not null")
+    everywhere = windows.groupBy("window").agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most")
+    asked = windows.where("start is not null").select("window", ROW, "start").join(everywhere, "window")
+    more = asked.select(ROW, "start", (F.col("start") + min_words).alias("end"), F.when(F.col("least") == F.col(ROW), F.col("most")).otherwise(F.col("least")).alias("other"))
+    spans = found.where("window is null").select(ROW, "start", "end", "other").unionByName(more)
     spans = spans.groupBy(ROW, "start").agg(F.max("end").alias("end"), F.max_by("other", "end").alias("other"))
     own = Window.partitionBy(ROW).orderBy("start")
     reach = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))

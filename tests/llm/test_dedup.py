@@ -9,6 +9,7 @@ import pytest
 
 from pixelrail.llm import exact_dedup, jaccard_join, suffix_dedup
 from pixelrail.llm.components import components
+from pixelrail.llm.rows import with_row_key, without_rows
 
 SCHEMA = "doc_id long, text string, _row string, score string, n int"
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "et")]
@@ -145,6 +146,41 @@ def test_every_place_of_a_passage_that_one_document_repeats(spark, holder, setti
     assert len(want) == 41 and {(r.doc_id, r.start_word, r.end_word) for r in found} == want
 
 
+def test_passages_of_pairs_among_many_that_hold_a_part(spark):
+    """Each pair shares 60 words; 45 of them also stand in 300 other texts, edited or not."""
+    rng = random.Random(8)
+    fresh = lambda k: [rng.choice(WORDS) for _ in range(k)]
+    core, texts = fresh(45), []
+    for _ in range(20):
+        before = rng.randint(0, 15)
+        passage = [*fresh(before), *core, *fresh(15 - before)]
+        texts += [[*fresh(30), *passage, *fresh(30)] for _ in range(2)]
+    texts += [[*fresh(rng.randint(5, 40)), *core, *fresh(rng.randint(5, 40))] for _ in range(300)]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = suffix_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = passages_of(rows)
+    assert len(want) >= 40 and {(r.doc_id, r.start_word, r.end_word) for r in found} == want
+
+
+def test_rows_keep_their_keys_when_the_number_of_cores_changes(spark, docs):
+    """Spark derives the splits of small tables from the number of cores."""
+    name = "spark.sql.leafNodeDefaultParallelism"
+    seen = []
+    try:
+        for cores in (1, 16):
+            spark.conf.set(name, cores)
+            again = spark.read.parquet(*docs.inputFiles())
+            seen.append({(r.doc_id, r._row) for r in with_row_key(again).select("doc_id", "_row").collect()})
+        marked = exact_dedup.mark_copies(docs)
+        spark.conf.set(name, 1)
+        kept = without_rows(docs, marked.where("not kept")).count()
+    finally:
+        spark.conf.unset(name)
+    assert seen[0] == seen[1] and len({key for _, key in seen[0]}) == docs.count()
+    assert kept == marked.where("kept").count()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
