@@ -25,20 +25,20 @@ DECIMALS = 12
 
 
 def build_tree(points, members, rng):
-    """A tree over the rows ``members`` of ``points``: (vantage, radius, inner, outer), or the rows of a leaf."""
+    """A tree over the rows ``members`` of ``points``: (vantage, radius, inner, outer), or the rows of a leaf.
+
+    Both parts of a node are equally large, also where many points lie on the sphere that
+    separates them."""
     import numpy as np
 
     if len(members) <= LEAF:
         return members
     vantage = int(rng.choice(members))
     distance = np.linalg.norm(points[members] - points[vantage], axis=1)
-    radius = float(np.median(distance))
-    inner = distance <= radius
-    if inner.all():  # more than half lie on the sphere
-        inner = distance < radius
-        if not inner.any():
-            return members
-    return vantage, radius, build_tree(points, members[inner], rng), build_tree(points, members[~inner], rng)
+    half = len(members) // 2
+    order = np.argpartition(distance, half)
+    inner, outer = (np.sort(members[part]) for part in (order[:half], order[half:]))
+    return vantage, float(distance[order[half]]), build_tree(points, inner, rng), build_tree(points, outer, rng)
 
 
 def search_tree(tree, points, queries, k: int, factor: float):

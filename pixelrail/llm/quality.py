@@ -159,8 +159,9 @@ def score_rows(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_co
 
     ``labels`` (``doc_id, label``) are the examples to learn from; those without a
     document or a label of 0 or 1 don't count. If a class has no example, every score
-    is 0.5. Statistics are measured once, and both fit and scores use them."""
-    stats = materialize(document_statistics(docs, text_col))
+    is 0.5. Statistics are measured once, and both fit and scores use them. Columns of
+    ``docs`` that are named ``stats`` or ``score`` are left out."""
+    stats = materialize(document_statistics(docs.drop("stats", "score"), text_col))
     examples = stats.select(F.col(id_col).alias("doc_id"), "stats").join(labels.select("doc_id", "label"), "doc_id")
     return _scored(stats, fit(examples))
 

@@ -24,8 +24,9 @@ SPACE = "▁"
 #: No piece goes on over the end of a word, so paths are searched and kept by word:
 #: the spaces before it and its characters.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words whose paths a worker keeps, and as many from before.
-KEPT_WORDS = 400_000
+#: Words whose paths a worker keeps, and as many from before. Longer ones, such as whole
+#: texts without spaces, hardly repeat and would fill the memory.
+KEPT_WORDS, KEPT_CHARS = 400_000, 40
 
 
 class Transducer:
@@ -36,6 +37,8 @@ class Transducer:
 
         model = SentencePieceProcessor(model_file=model_path)
         size = model.get_piece_size()
+        if not model.is_byte(model.piece_to_id("<0x00>")) or any(model.get_score(i) % 1 for i in range(size)):
+            raise ValueError(f"{model_path} is no merge-based model with byte fallback")
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         names = {model.id_to_piece(i): i for i in plain}
@@ -134,12 +137,14 @@ class Transducer:
         for word in _WORDS.findall(SPACE + text.replace(" ", SPACE)):
             path = known.get(word)
             if path is None:
-                path = known[word] = older.get(word) or self.path(word)
+                path = older.get(word) or self.path(word)
+                if len(word) <= KEPT_CHARS:
+                    known[word] = path
             ids += path
         if len(known) > KEPT_WORDS:  # words still in use come back from the older half
             self._known, self._older = {}, known
-            if len(self._weights) > KEPT_WORDS:
-                self._weights = {}
+        if len(self._weights) > KEPT_WORDS:
+            self._weights = {}
         return ids
 
     def decode(self, ids: list[int]) -> str:

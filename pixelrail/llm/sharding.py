@@ -39,7 +39,7 @@ def _local_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(shard == s)
             local[at] = seen.get(s, 0) + np.arange(len(at))
             seen[s] = seen.get(s, 0) + len(at)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(shard), part, np.int32)), pa.array(local)], names=[*batch.schema.names, "part", "local"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(shard), part, np.int32)), pa.array(local)], names=[*batch.schema.names, "_part", "_local"])
 
 
 def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], grown: Sequence[float] | None = None) -> DataFrame:
@@ -51,8 +51,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], grown: Se
     starts. So no shard, however large, meets in one task. Pass small columns; the
     rows are stored once, so that their partitions are the same in both steps."""
     dealt = rows.withColumn("shard", rendezvous_shard(F.col(key), weights)).withColumn("grown_shard", rendezvous_shard(F.col(key), grown) if grown else F.lit(None).cast("int"))
-    dealt = materialize(dealt.mapInArrow(_local_slots, StructType([*dealt.schema, StructField("part", IntegerType()), StructField("local", LongType())])))
-    counts = dealt.groupBy("part", "shard").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    return dealt.join(starts, ["part", "shard"]).withColumn("slot", F.col("start") + F.col("local")).drop("part", "local", "start")
+    dealt = materialize(dealt.mapInArrow(_local_slots, StructType([*dealt.schema, StructField("_part", IntegerType()), StructField("_local", LongType())])))
+    counts = dealt.groupBy("_part", "shard").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return dealt.join(starts, ["_part", "shard"]).withColumn("slot", F.col("start") + F.col("_local")).drop("_part", "_local", "start")

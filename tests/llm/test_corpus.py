@@ -99,6 +99,23 @@ def test_multiples_of_a_vector_tie_to_the_smaller_id(spark, shard_rows):
     assert got == {-1: [0, 1, 2, 3], 1: [0, 2, 3, 4], 300: [0, 1, 2, 3]}
 
 
+def test_vectors_at_right_angles_and_on_one_sphere(spark):
+    """All are equally far apart, so no sphere separates them."""
+    points = np.vstack([np.eye(3000), np.ones((1, 3000))])
+    tree = nearest.build_tree(points, np.arange(3000), np.random.default_rng(1))
+    rows, near = nearest.search_tree(tree, points, points[[5, 2999]], 3, 1.0)
+    assert [set(r) for r in rows.tolist()] == [{5, 0, 1}, {2999, 0, 1}]
+    assert np.allclose(np.sort(near), [0, 2**0.5, 2**0.5])
+
+
+def test_long_words_are_not_kept():
+    model = sentencepiece_fst.Transducer(tokenizer("piece_bpe_32k.model"))
+    text = "漢字仮名" * 50
+    for n in range(20):
+        assert model.decode(model.encode(text + str(n))) == text + str(n)
+    assert not model._known
+
+
 def labelled(n=400):
     """Invented clean prose, shouted junk, and prose with insults in a made-up language."""
     rng = random.Random(5)
@@ -160,6 +177,12 @@ def test_scans_match_the_plain_patterns():
         assert got == want, text
 
 
+def test_shards_leave_other_columns_as_they_are(spark):
+    rows = spark.createDataFrame([(i, "p", "l") for i in range(50)], "doc_id long, part string, local string")
+    dealt = sharding.assign_shards(rows, "doc_id", [1.0, 2.0]).collect()
+    assert {(r.part, r.local) for r in dealt} == {("p", "l")} and len(dealt) == 50
+
+
 def test_a_new_shard_only_takes_rows(spark):
     rows = spark.range(6000).selectExpr("if(id < 2000, null, id) as key", "id as part").repartition(7)
     dealt = sharding.assign_shards(rows.drop("part"), "key", [1.0, 1.0, 2.0], grown=[1.0, 1.0, 2.0, 1.0]).collect()
