@@ -2,44 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelrail.session import materialize
 
-def _bucket_expr(key: Column, bounds: list[float], lo: int = 0, hi: int | None = None) -> Column:
-    """Bucket number of ``key`` for sorted upper bounds, as a balanced CASE tree."""
-    if hi is None:
-        hi = len(bounds)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= F.lit(bounds[mid]), _bucket_expr(key, bounds, lo, mid)).otherwise(
-        _bucket_expr(key, bounds, mid + 1, hi)
-    )
+#: ``monotonically_increasing_id`` holds the partition above these bits, the row below.
+ROW_BITS = 33
 
 
-def dense_index(df: DataFrame, key: str, n_buckets: int | None = None, out: str = "idx") -> DataFrame:
-    """Add ``out`` = number of rows with a smaller ``key`` (keys unique, numeric).
+def dense_index(df: DataFrame, key: str, n_partitions: int | None = None, out: str = "idx") -> DataFrame:
+    """Add ``out`` = number of rows with a smaller ``key`` (keys unique, of any type that sorts).
 
-    Plan: approximate quantiles cut the key range into balanced buckets; one
-    aggregate counts rows per bucket (at most ``n_buckets`` rows reach the
-    driver); each bucket is numbered by a window partitioned by bucket, and the
-    bucket's offset is added. Every step is deterministic, so a lost executor
-    recomputes the same numbers.
-    """
-    spark = df.sparkSession
-    if n_buckets is None:
-        n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    qs = df.approxQuantile(key, probs, 0.001) if probs else []
-    bounds = sorted(set(float(q) for q in qs))
-    bucket = _bucket_expr(F.col(key), bounds)
-    with_bucket = df.withColumn("_bucket", bucket)
-    counts = dict(with_bucket.groupBy("_bucket").count().collect())
-    offsets, run = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(run)
-        run += counts.get(b, 0)
-    offset_col = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-    w = Window.partitionBy("_bucket").orderBy(key)
-    return with_bucket.withColumn(out, offset_col + F.row_number().over(w) - 1).drop("_bucket")
+    Rows are range-partitioned by key and stored once, each with its place in its
+    partition; the partitions' row counts, added up in order, say where each one starts.
+    Being stored, rows keep their partition when an executor is lost."""
+    ranges = df.repartitionByRange(n_partitions, key) if n_partitions else df.repartitionByRange(key)
+    placed = materialize(ranges.sortWithinPartitions(key).withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", ROW_BITS)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    # One row per partition, at any size of the input.
+    numbered = placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    return numbered.withColumn(out, F.col("_start") + F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)).drop("_part", "_place", "_start")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelrail.functions.text import normalize_term
+from pixelrail.operators.common import dense_index
 
 
 def normalize_lines(lines: DataFrame, value: str = "value", key: str = "line_id") -> DataFrame:
@@ -20,13 +21,6 @@ def distinct_terms(lines: DataFrame, value: str = "value", drop_empty: bool = Fa
 
 
 def label_index(lines: DataFrame, value: str = "value") -> DataFrame:
-    """``(label, label_idx)``: distinct normalised labels ranked by code point from 0.
-
-    Labels that begin alike are numbered together, after all labels that sort
-    before them, so the one ordered pass sees a row per beginning, not per label.
-    """
-    labels = distinct_terms(lines, value).select(F.col("term").alias("label"), F.substring("term", 1, 3).alias("head"))
-    before = Window.orderBy("head").rowsBetween(Window.unboundedPreceding, -1)
-    heads = labels.groupBy("head").agg(F.count("*").alias("n")).select("head", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy("head").orderBy("label")) - 1
-    return labels.join(heads, "head").select("label", (F.col("start") + place).cast("int").alias("label_idx"))
+    """``(label, label_idx)``: distinct normalised labels ranked by code point from 0."""
+    labels = distinct_terms(lines, value).select(F.col("term").alias("label"))
+    return dense_index(labels, "label", out="label_idx").select("label", F.col("label_idx").cast("int"))

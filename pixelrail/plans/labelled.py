@@ -138,29 +138,36 @@ def colour_vectors(spark: SparkSession, tables_dir: str, side: int = CLASSIFIER_
 
 def labelled_rows(images: DataFrame, dictionary: DataFrame, side: int = CLASSIFIER_SIDE, by_folder: bool = False) -> tuple[DataFrame, int]:
     """Every image row with ``reason`` (first failure or 'accepted'), label index
-    and grey features. Images
-    are decoded once, and only for rows that passed the label lookup."""
-    n = dictionary.count()
+    and grey features, but without its image.
+
+    A small dictionary is sent to the images, and only those with a known label are
+    decoded. With a larger one, images become vectors first, so that the join moves
+    these and never the stored images."""
+    n, size = dictionary.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("label") + 16), F.lit(0))).first()
     if by_folder:
         base = images.withColumn("label", normalize_term(folder_of(F.col("origin"))))
         missing = F.col("image").isNull()
     else:
         base = images.withColumn("label", normalize_term(F.col("category")))
         missing = F.col("category").isNull() | F.col("image").isNull()
-    rows = base.join(dictionary, "label", "left")
+    own = F.when(missing, "null_input").when(F.length("image") == 0, "empty_image")
+    base = base.withColumn("own_reason", own)
+    # Rejected rows hand a null to the decoder.
+    if size <= SENT_LABEL_BYTES:
+        base = base.join(F.broadcast(dictionary), "label", "left")
+        rows = base.withColumn("features", grey_features(F.when(F.col("own_reason").isNull() & F.col("label_idx").isNotNull(), F.col("image")), side)).drop("image")
+    else:
+        rows = base.withColumn("features", grey_features(F.when(F.col("own_reason").isNull(), F.col("image")), side)).drop("image").join(dictionary, "label", "left")
     reason = (
-        F.when(missing, "null_input")
+        F.when(F.col("own_reason") == "null_input", "null_input")
         .when(F.col("label_idx").isNull(), "unknown_label")
-        .when(F.length("image") == 0, "empty_image")
+        .otherwise(F.coalesce("own_reason", F.when(F.col("features").isNull(), "undecodable"), F.lit("accepted")))
     )
-    rows = rows.withColumn("reason", reason)
-    # Rejected rows hand a null to the decoder, so only candidates are decoded.
-    feats = grey_features(F.when(F.col("reason").isNull(), F.col("image")), side)
-    rows = rows.withColumn("features", feats)
-    rows = rows.withColumn("reason", F.coalesce("reason", F.when(F.col("features").isNull(), "undecodable"), F.lit("accepted")))
-    return rows, n
+    return rows.withColumn("reason", reason).drop("own_reason"), n
 
 
+#: Bytes of a label dictionary that is sent to every task.
+SENT_LABEL_BYTES = 32 << 20
 REJECT_REASONS = ("null_input", "unknown_label", "empty_image", "undecodable")
 
 

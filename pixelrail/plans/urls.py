@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelrail.functions.text import hash_name, java_hash, thumb_b
+from pixelrail.operators import overlap as O
 from pixelrail.operators import urls as U
 from pixelrail.operators.images import content_status, grey_features, image_info
 from pixelrail.session import materialize, work_path
@@ -148,6 +149,15 @@ def cross_list_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.cross_list_values(url_lines(spark, tables_dir))
 
 
+def list_overlap(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """What each two URL lists have in common, from summaries that later lines can be added to.
+
+    ``store`` names the table of summaries; without it, they are made in the work folder."""
+    store = store or work_path(spark, "list_summaries")
+    O.add_to_summaries(url_lines(spark, tables_dir), store)
+    return O.list_overlap(O.list_summaries(spark, store))
+
+
 def url_name_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved-file name hash of every stored thumbnail URL."""
     blobs = read_named(spark, tables_dir, "image_blobs")

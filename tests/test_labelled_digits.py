@@ -57,6 +57,22 @@ def test_make_batches_lose_no_row(spark, size):
     assert sum(b["n_pad"] > 0 for b in batches) <= 1
 
 
+def test_images_become_vectors_before_a_large_dictionary_is_joined(spark, monkeypatch):
+    d = sf_dir()
+    small = rows_of_spark(P.reject_counts(spark, d))
+    monkeypatch.setattr(P, "SENT_LABEL_BYTES", 0)
+    assert rows_of_spark(P.reject_counts(spark, d)) == small
+    plan = P.classification_examples(spark, d)._jdf.queryExecution().executedPlan().toString()
+    assert "image#" not in plan[: plan.index("ArrowEvalPython")]
+
+
+def test_index_of_words_over_partitions(spark):
+    """Also of words that begin alike."""
+    words = sorted(f"label{i:04}" for i in range(500))
+    got = dense_index(spark.createDataFrame([(w,) for w in reversed(words)], "k string"), "k", 7).collect()
+    assert {r.k: r.idx for r in got} == {w: i for i, w in enumerate(words)}
+
+
 def test_row_index_small_cases(spark):
     for n in (0, 1, 5, 37):
         df = spark.createDataFrame([(i * 3 + 1,) for i in range(n)], "k long")

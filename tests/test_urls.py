@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, duck, odd_dir, rows_of_spark, sf_dir
 from pixelrail.functions.text import java_hash, thumb_b
+from pixelrail.operators import overlap
 from pixelrail.operators.images import decode_image, fit_image, grey_vector
 from pixelrail.plans import urls as P
 
@@ -107,3 +108,34 @@ def test_url_list_examples_match_local_decode(spark, where, n):
     for r, (_, v) in zip(got, want):
         np.testing.assert_allclose(r["features"], v, rtol=1e-6)
         assert list(r["labels"]) == list(r["features"])
+
+
+def test_overlap_of_lists_from_their_summaries(spark, tmp_path):
+    """Against exact counts, with the lines added in two parts."""
+    rows = [("a", f"u{i}") for i in range(60_000)] + [("b", f"u{i % 50_000 + 40_000}") for i in range(70_000)]
+    rows += [("c", "only here"), ("c", "only here"), ("c", None), ("empty", None), ("b", " u1")]
+    lines = spark.createDataFrame(rows, "list_name string, value string")
+    store = str(tmp_path / "summaries")
+    part = F.pmod(F.xxhash64("value"), F.lit(2)) == 0
+    for some in (lines.where(part), lines.where(~part | F.col("value").isNull())):
+        overlap.add_to_summaries(some, store)
+    got = {(r.list_a, r.list_b): r for r in overlap.list_overlap(overlap.list_summaries(spark, store)).collect()}
+    assert set(got) == {("a", "b"), ("a", "c"), ("a", "empty"), ("b", "c"), ("b", "empty"), ("c", "empty")}
+    ab = got["a", "b"]
+    assert abs(ab.distinct_a - 60_000) < 3_000 and abs(ab.distinct_b - 50_001) < 2_500 and abs(ab.common - 20_000) < 3_000
+    assert (got["c", "empty"].distinct_a, got["c", "empty"].distinct_b, got["b", "c"].common) == (1, 0, 0)
+
+
+@pytest.mark.parametrize("where", ["sf", "odd"])
+def test_overlap_of_the_url_lists(spark, where):
+    d = sf_dir() if where == "sf" else odd_dir()
+    values = {}
+    for r in spark.read.parquet(f"{d}/url_lines.parquet").where("list_name is not null").collect():
+        values.setdefault(r.list_name, set()).update({r.value} - {None})
+    rows = P.list_overlap(spark, d).collect()
+    assert len(rows) == len(values) * (len(values) - 1) // 2
+    for r in rows:
+        a, b = values[r.list_a], values[r.list_b]
+        room = 0.05 * max(len(a), len(b))
+        assert r.list_a < r.list_b and abs(r.common - len(a & b)) <= room
+        assert abs(r.distinct_a - len(a)) <= 0.05 * len(a) and abs(r.distinct_b - len(b)) <= 0.05 * len(b)
