@@ -21,6 +21,7 @@ from pyspark import BarrierTaskContext
 
 F32 = np.float32
 
+
 class Folder:
     """A folder that the driver and all workers reach, by any address that Arrow reads
     (local or mounted paths, hdfs, s3, gs). Files appear whole or not at all."""
