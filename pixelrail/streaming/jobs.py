@@ -138,9 +138,9 @@ def stream_image_examples(spark: SparkSession, tables_dir: str, checkpoint: str
     checkpoint, sink = _paths(spark, "image_examples", checkpoint, sink)
     dictionary = label_dictionary(spark, tables_dir)
     n = dictionary.count()
-    # A row delivered twice is turned into one example only.
-    images = read_stream(spark, tables_dir, "image_sets").dropDuplicates(["image_id"])
-    rows, _ = labelled_rows(images, dictionary)
+    rows, _ = labelled_rows(read_stream(spark, tables_dir, "image_sets"), dictionary)
+    # A row delivered twice is turned into one example only; vectors are moved for that, not images.
+    rows = rows.select("image_id", "label_idx", "features", "reason").dropDuplicates(["image_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

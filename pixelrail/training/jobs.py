@@ -224,22 +224,28 @@ def resumed_training(spark: SparkSession, tables_dir: str, epochs: int | None =
     return scores.select("epoch", F.when(F.col("epoch") < stop_in, 1).otherwise(2).alias("run"), "accuracy", "best")
 
 
+def photo_examples(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, A.Spec]:
+    """``(photo_id, label, label_idx, features, labels, split)`` of every usable photo, and
+    the network that learns them.
+
+    Photos without category, with an unknown label or without a complete image take no part."""
+    rows, n_labels = labelled_rows(read_named(spark, tables_dir, "photo_sets"), label_dictionary(spark, tables_dir))
+    examples = with_one_hot(rows.where(F.col("reason") == "accepted"), n_labels)
+    columns = ["photo_id", "label", "label_idx", "features", "labels"]
+    return examples.select(*columns, split_of(F.col("photo_id"), 0).alias("split")), A.Spec(P.IMAGE_CLASSIFIER, (n_labels,))
+
+
 def predict_images(spark: SparkSession, tables_dir: str, epochs: int | None = None) -> DataFrame:
     """``(photo_id, dataset, category, actual, predicted, probs)`` for every usable
     held-out photo, by an image classifier trained on the other photos.
 
-    ``probs`` follows the order of the label dictionary. Photos without category,
-    with an unknown label or without a complete image take no part."""
-    dictionary = label_dictionary(spark, tables_dir)
-    photos = read_named(spark, tables_dir, "photo_sets")
-    rows, n_labels = labelled_rows(photos, dictionary)
-    examples = with_one_hot(rows.where(F.col("reason") == "accepted"), n_labels)
-    examples = examples.withColumn("split", split_of(F.col("photo_id"), 0))
-    spec = A.Spec(P.IMAGE_CLASSIFIER, (n_labels,))
+    ``probs`` follows the order of the label dictionary."""
+    examples, spec = photo_examples(spark, tables_dir)
     run = A.train(spark, examples, "photo_id", spec, P.SCHEDULES[P.IMAGE_CLASSIFIER], "accuracy", epochs=epochs)
     test = spark.read.parquet(run.examples_path).where(F.col("split") == "test")
     scored = A.predict_classes(test, "photo_id", spec, run.vector)
-    names = dictionary.select(F.col("label_idx").alias("predicted"), F.col("label").alias("predicted_label"))
+    names = label_dictionary(spark, tables_dir).select(F.col("label_idx").alias("predicted"), F.col("label").alias("predicted_label"))
+    photos = read_named(spark, tables_dir, "photo_sets")
     stored = photos.select("photo_id", "dataset", "category", normalize_term(F.col("category")).alias("actual"))
     named = scored.drop("actual").join(names, "predicted").join(stored, "photo_id")
     return named.select("photo_id", "dataset", "category", "actual", F.col("predicted_label").alias("predicted"), "probs")
