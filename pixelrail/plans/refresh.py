@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelrail.operators import pages as G
+from pixelrail.operators.wanted import maybe_wanted
 from pixelrail.plans.pages import image_table, listed_urls
 from pixelrail.session import materialize, work_path
 from pixelrail.sources.tables import read_named, write_table
@@ -66,7 +67,8 @@ def refresh_images(spark: SparkSession, tables_dir: str, path: str) -> DataFrame
     pages = found.select(*PAGE).distinct()
     if not pages.isEmpty():
         change = uuid.uuid4().hex
-        rows = current.join(pages, PAGE, "left_semi").join(blobs.select("url", "image"), "url")
+        rows = current.join(pages, PAGE, "left_semi")
+        rows = rows.join(maybe_wanted(blobs.select("url", "image"), rows, "url"), "url")
         write_table(rows.select(*PLACE, "url", "image", F.lit(change).alias("change")), f"{path}/rows", mode="append")
         last = spark.read.parquet(f"{path}/pages").agg(F.max("number")).first()[0]
         named = pages.select(*PAGE, F.lit((last or 0) + 1).cast("long").alias("number"), F.lit(change).alias("change"))

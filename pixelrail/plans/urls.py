@@ -12,6 +12,7 @@ from pixelrail.functions.text import hash_name, java_hash, thumb_b
 from pixelrail.operators import overlap as O
 from pixelrail.operators import urls as U
 from pixelrail.operators.images import content_status, grey_features, image_info
+from pixelrail.operators.wanted import maybe_wanted
 from pixelrail.session import materialize, work_path
 from pixelrail.sources.tables import path_exists, read_named, write_lines, write_table
 
@@ -190,16 +191,15 @@ def saved_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _save_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct URL line values flagged as already saved and with content status."""
-    lines = url_lines(spark, tables_dir)
-    saved = read_named(spark, tables_dir, "saved_files")
-    blobs = read_named(spark, tables_dir, "image_blobs")
-    done = saved.where(F.col("source_url").isNotNull()).select(F.col("source_url").alias("url"), F.lit(True).alias("_saved")).distinct()
-    distinct = lines.select(F.col("value").alias("url")).distinct()
-    flagged = distinct.join(done, "url", "left")
-    fresh = flagged.where(F.col("_saved").isNull()).join(blobs.select("url", "image"), "url", "left")
-    fresh = fresh.withColumn("_info", image_info(F.col("image")))
-    return flagged, fresh.withColumn("status", content_status(F.col("image"), F.col("_info")))
+    """Distinct URL line values with their number of ``lines``, whether they are ``saved``
+    already, and for the others the stored ``image`` and its ``status``."""
+    lines = url_lines(spark, tables_dir).groupBy(F.col("value").alias("url")).agg(F.count(F.lit(1)).alias("lines"))
+    done = read_named(spark, tables_dir, "saved_files").where(F.col("source_url").isNotNull())
+    done = done.select(F.col("source_url").alias("url"), F.lit(True).alias("saved")).distinct()
+    flagged = materialize(lines.join(done, "url", "left").withColumn("saved", F.coalesce("saved", F.lit(False))))
+    blobs = maybe_wanted(read_named(spark, tables_dir, "image_blobs").select("url", "image"), flagged.where(~F.col("saved")), "url")
+    found = flagged.join(blobs, "url", "left").withColumn("image", F.when(~F.col("saved"), F.col("image")))
+    return found.withColumn("_info", image_info(F.col("image"))).withColumn("status", content_status(F.col("image"), F.col("_info")))
 
 
 STORE_SCHEMA = "url string, name string, image binary"
@@ -213,8 +213,7 @@ def save_new_images(spark: SparkSession, tables_dir: str, store_path: str | None
     twice. Keys are URLs, never the hash names. Returns the store's content.
     """
     store_path = store_path or work_path(spark, "saved_images")
-    _, fresh = _save_candidates(spark, tables_dir)
-    new = fresh.where(F.col("status") == "ok").select("url", hash_name(F.col("url")).alias("name"), "image")
+    new = _save_candidates(spark, tables_dir).where(F.col("status") == "ok").select("url", hash_name(F.col("url")).alias("name"), "image")
     if path_exists(spark, store_path):
         # A run stopped before its first commit leaves a folder without files.
         new = new.join(spark.read.schema(STORE_SCHEMA).parquet(store_path).select("url"), "url", "left_anti")
@@ -229,18 +228,13 @@ def save_new_images(spark: SparkSession, tables_dir: str, store_path: str | None
 def progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counters of a save run from an empty store, as exact aggregates (a
     retried task cannot count twice, unlike an accumulator)."""
-    lines = url_lines(spark, tables_dir).agg(F.count(F.lit(1)).alias("lines"))
-    flagged, fresh = _save_candidates(spark, tables_dir)
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("distinct_urls"), F.count(F.col("_saved")).alias("already_saved")
-    )
-    saved = fresh.agg(F.count(F.when(F.col("status") == "ok", 1)).alias("saved"))
-    row = lines.first()[0], counts.first(), saved.first()[0]
-    n_lines, (n_distinct, n_already), n_saved = row
-    return spark.createDataFrame(
-        [(n_lines, n_distinct, n_already, n_saved, n_distinct - n_already - n_saved)],
-        "lines long, distinct_urls long, already_saved long, saved long, no_content long",
+    counts = _save_candidates(spark, tables_dir).agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.count(F.lit(1)).alias("distinct_urls"),
+        F.count_if("saved").alias("already_saved"),
+        F.count_if(F.col("status") == "ok").alias("saved"),
     )
+    return counts.withColumn("no_content", F.col("distinct_urls") - F.col("already_saved") - F.col("saved"))
 
 
 URL_EXAMPLE_SIDE = 40
@@ -287,6 +281,7 @@ def weighted_url_images(spark: SparkSession, tables_dir: str, side: int = URL_EX
     stored image decodes, once, with the number of its lines. Features are those of
     ``url_list_examples``; ``image_id`` is a hash of the address."""
     lines = U.url_line_filter(url_lines(spark, tables_dir)).groupBy(thumb_b(F.col("value")).alias("url")).agg(F.count(F.lit(1)).alias("lines"))
+    lines = materialize(lines)
     blobs = read_named(spark, tables_dir, "image_blobs").where(F.length("image") > 0).select("url", "image")
-    features = blobs.join(lines, "url").select(F.xxhash64("url").alias("image_id"), "url", "lines", grey_features(F.col("image"), side).alias("features"))
+    features = maybe_wanted(blobs, lines, "url").join(lines, "url").select(F.xxhash64("url").alias("image_id"), "url", "lines", grey_features(F.col("image"), side).alias("features"))
     return features.where(F.col("features").isNotNull())
