@@ -25,11 +25,13 @@ LEAK = 0.01  # slope of leaky ReLU for negative inputs
 RMS_EPS = 1e-8
 LOGVAR_LIMIT = 20.0  # latent log-variance is clipped to +-this, so exp() stays finite
 F32 = np.float32
+UPDATE_RUN = 1 << 14  # parameters updated at once
+SCORED_ROWS = 200  # rows scored at once
 PRETRAIN, SUPERVISED = "pretrain", "supervised"
 
 
 def _leaky(z):
-    return np.where(z > 0, z, LEAK * z)
+    return np.maximum(z, F32(LEAK) * z)
 
 
 def _leaky_grad(z):
@@ -40,6 +42,18 @@ def _sigmoid(z):
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
+@dataclass
+class Product:
+    """The gradient ``left.T @ right`` of a weight matrix, computed a few rows at a time where
+    it is used: with few examples it is far larger than its factors."""
+
+    left: np.ndarray
+    right: np.ndarray
+
+    def rows(self, start=None, end=None):
+        return self.left[:, start:end].T @ self.right
+
+
 class Layer:
     """Parameter shapes, forward and backward pass of one layer."""
 
@@ -56,8 +70,10 @@ class Layer:
         raise NotImplementedError
 
 
-def _windows(x, k, s, oh, ow):
-    return sliding_window_view(x, (k, k), axis=(2, 3))[:, :, : s * (oh - 1) + 1 : s, : s * (ow - 1) + 1 : s]
+def _channels_second(x):
+    """``(n, c, h, w)`` of an array that lies in memory with the channels last, where
+    convolution and pooling touch long runs of values."""
+    return x.transpose(0, 3, 1, 2)
 
 
 class Conv(Layer):
@@ -72,28 +88,50 @@ class Conv(Layer):
         kk = self.k * self.k
         return [((self.n_out, self.c * kk), True, self.c * kk, self.n_out * kk), ((self.n_out,), False, 0, 0)]
 
+    def _view(self, x, i, j):
+        """The pixels of ``(n, h, w, ...)`` that the kernel's place ``(i, j)`` meets."""
+        return x[:, i : i + self.s * (self.oh - 1) + 1 : self.s, j : j + self.s * (self.ow - 1) + 1 : self.s]
+
     def forward(self, p, x):
         w, b = p
-        n = x.shape[0]
-        cols = _windows(x, self.k, self.s, self.oh, self.ow).transpose(0, 2, 3, 1, 4, 5).reshape(n * self.oh * self.ow, -1)
-        z = cols @ w.T + b
-        y = np.maximum(z, 0).reshape(n, self.oh, self.ow, self.n_out).transpose(0, 3, 1, 2)
-        return y, (cols, z > 0, n)
+        n, k, c = x.shape[0], self.k, self.c
+        x = np.ascontiguousarray(x.transpose(0, 2, 3, 1))
+        # The values that each kernel meets, copied in the longest runs that there are.
+        if c == 1:
+            cols = np.empty((k * k, n, self.oh, self.ow), dtype=F32)
+            for place in range(k * k):
+                cols[place] = self._view(x, *divmod(place, k))[..., 0]
+            cols = cols.reshape(k * k, -1).T
+        else:
+            cols = np.empty((n, self.oh, self.ow, k, k * c), dtype=F32)
+            runs = sliding_window_view(x.reshape(n, x.shape[1], -1), k * c, axis=2)[:, :, :: self.s * c][:, :, : self.ow]
+            for i in range(k):
+                cols[:, :, :, i] = runs[:, i : i + self.s * (self.oh - 1) + 1 : self.s]
+            cols = cols.reshape(-1, k * k * c)
+        y = cols @ self._by_place(w)
+        y += b
+        np.maximum(y, 0, out=y)
+        return _channels_second(y.reshape(n, self.oh, self.ow, self.n_out)), (cols, y, n)
+
+    def _by_place(self, w):
+        """Weights ``(k * k * c, n_out)`` from their stored order ``(n_out, c * k * k)``."""
+        return w.reshape(self.n_out, self.c, -1).transpose(2, 1, 0).reshape(-1, self.n_out)
 
     def backward(self, p, cache, dy, need_dx):
         w, _ = p
-        cols, mask, n = cache
-        dz = dy.transpose(0, 2, 3, 1).reshape(-1, self.n_out) * mask
-        grads = [dz.T @ cols, dz.sum(axis=0)]
+        cols, y, n = cache
+        dz = dy.transpose(0, 2, 3, 1).reshape(-1, self.n_out) * (y > 0)
+        dw = (cols.T @ dz).reshape(-1, self.c, self.n_out).transpose(2, 1, 0).reshape(w.shape)
+        grads = [dw, np.ones(len(dz), dtype=F32) @ dz]
         if not need_dx:
             return None, grads
-        k, s, oh, ow = self.k, self.s, self.oh, self.ow
-        dcols = (dz @ w).reshape(n, oh, ow, self.c, k, k)
-        dx = np.zeros((n,) + self.in_shape, dtype=F32)
+        k = self.k
+        back = np.ascontiguousarray(self._by_place(w).reshape(k, k, self.c, self.n_out).transpose(0, 1, 3, 2))
+        dx = np.zeros((n, *self.in_shape[1:], self.c), dtype=F32)
         for i in range(k):
             for j in range(k):
-                dx[:, :, i : i + s * (oh - 1) + 1 : s, j : j + s * (ow - 1) + 1 : s] += dcols[:, :, :, :, i, j].transpose(0, 3, 1, 2)
-        return dx, grads
+                self._view(dx, i, j)[...] += (dz @ back[i, j]).reshape(n, self.oh, self.ow, self.c)
+        return _channels_second(dx), grads
 
 
 class MaxPool(Layer):
@@ -106,19 +144,31 @@ class MaxPool(Layer):
     def shapes(self):
         return []
 
+    def _view(self, x, place):
+        i, j = divmod(place, self.k)
+        return x[:, i : i + self.s * (self.oh - 1) + 1 : self.s, j : j + self.s * (self.ow - 1) + 1 : self.s]
+
     def forward(self, p, x):
-        n, c = x.shape[:2]
-        win = _windows(x, self.k, self.s, self.oh, self.ow).reshape(n, c, self.oh, self.ow, self.k * self.k)
-        arg = win.argmax(axis=-1)
-        return np.take_along_axis(win, arg[..., None], axis=-1)[..., 0], arg
+        x = x.transpose(0, 2, 3, 1)
+        best = self._view(x, 0).copy()
+        arg = np.zeros(best.shape, dtype=np.uint8)  # the first of the largest values
+        for place in range(1, self.k * self.k):
+            seen = self._view(x, place)
+            # Places rise, so the largest is the last that was better.
+            np.maximum(arg, (seen > best) * np.uint8(place), out=arg)
+            np.maximum(best, seen, out=best)
+        return _channels_second(best), arg
 
     def backward(self, p, arg, dy, need_dx):
-        k, s, oh, ow = self.k, self.s, self.oh, self.ow
-        dx = np.zeros((dy.shape[0],) + self.in_shape, dtype=F32)
-        for t in range(k * k):
-            i, j = divmod(t, k)
-            dx[:, :, i : i + s * (oh - 1) + 1 : s, j : j + s * (ow - 1) + 1 : s] += np.where(arg == t, dy, 0)
-        return dx, []
+        c, h, w = self.in_shape
+        dy = np.ascontiguousarray(dy.transpose(0, 2, 3, 1))
+        dx = np.zeros((len(dy), h, w, c), dtype=F32)
+        for place in range(self.k * self.k):
+            if self.s < self.k:
+                self._view(dx, place)[...] += dy * (arg == place)
+            else:
+                np.multiply(dy, arg == place, out=self._view(dx, place))
+        return _channels_second(dx), []
 
 
 class Dense(Layer):
@@ -139,7 +189,7 @@ class Dense(Layer):
         w, _ = p
         x2, mask, shape = cache
         dz = dy * mask if self.relu else dy
-        grads = [x2.T @ dz, dz.sum(axis=0)]
+        grads = [Product(x2, dz), dz.sum(axis=0)]
         return ((dz @ w.T).reshape(shape) if need_dx else None), grads
 
 
@@ -204,15 +254,15 @@ class VAE(Layer):
         return acts, zs
 
     @staticmethod
-    def _mlp_back(params, acts, zs, d_out, leaky_last=True):
+    def _mlp_back(params, acts, zs, d_out, leaky_last=True, need_dx=True):
         grads = [None] * len(params)
         d = d_out
         for li in range(len(zs) - 1, -1, -1):
             last = li == len(zs) - 1
             dz = d if (last and not leaky_last) else d * _leaky_grad(zs[li])
-            grads[2 * li] = acts[li].T @ dz
+            grads[2 * li] = Product(acts[li], dz)
             grads[2 * li + 1] = dz.sum(axis=0)
-            d = dz @ params[2 * li].T
+            d = dz @ params[2 * li].T if li or need_dx else None
         return d, grads
 
     def forward(self, p, x):
@@ -227,7 +277,7 @@ class VAE(Layer):
         acts, zs, h, shape = cache
         dh = dy @ mu_p[0].T
         dx, g_enc = self._mlp_back(enc, acts, zs, dh) if enc else (dh, [])
-        grads = g_enc + [h.T @ dy, dy.sum(axis=0)] + [np.zeros_like(a) for a in lv_p] + [np.zeros_like(a) for a in dec]
+        grads = g_enc + [Product(h, dy), dy.sum(axis=0)] + [np.zeros_like(a) for a in lv_p] + [np.zeros_like(a) for a in dec]
         return (dx.reshape(shape) if need_dx else None), grads
 
     def pretrain(self, p, x, rng):
@@ -254,8 +304,8 @@ class VAE(Layer):
         dmu = dz + mu / F32(n)
         dlv = (dz * eps * 0.5 * sd + 0.5 * (np.exp(lv) - 1.0) / F32(n)) * (np.abs(lv_raw) < LOGVAR_LIMIT)
         dh = dmu @ mu_p[0].T + dlv @ lv_p[0].T
-        _, g_enc = self._mlp_back(enc, acts, zs, dh) if enc else (dh, [])
-        grads = g_enc + [h.T @ dmu, dmu.sum(axis=0), h.T @ dlv, dlv.sum(axis=0)] + g_dec
+        _, g_enc = self._mlp_back(enc, acts, zs, dh, need_dx=False) if enc else (dh, [])
+        grads = g_enc + [Product(h, dmu), dmu.sum(axis=0), Product(h, dlv), dlv.sum(axis=0)] + g_dec
         return loss, grads
 
     def reconstruct(self, p, x):
@@ -352,20 +402,23 @@ class Network:
             caches.append(cache)
         return a, caches
 
+    def _by_block(self, score, x):
+        """``score`` of all rows, a few at a time: layers between hold far more than a row."""
+        return np.concatenate([score(self.shape_input(x[start : start + SCORED_ROWS])) for start in range(0, max(len(x), 1), SCORED_ROWS)])
+
     def predict(self, flat: np.ndarray, x: np.ndarray) -> np.ndarray:
-        out, _ = self._forward(self.views(flat), self.shape_input(x))
-        return out
+        params = self.views(flat)
+        return self._by_block(lambda block: self._forward(params, block)[0], x)
 
     def reconstruct(self, flat: np.ndarray, x: np.ndarray) -> np.ndarray:
         params = self.views(flat)
         i = self._vae_index()
-        a, _ = self._forward(params, self.shape_input(x), i)
-        return self.layers[i].reconstruct(params[i], a)
+        return self._by_block(lambda block: self.layers[i].reconstruct(params[i], self._forward(params, block, i)[0]), x)
 
     def encode(self, flat: np.ndarray, x: np.ndarray) -> np.ndarray:
         """Latent means of the autoencoder layer."""
-        out, _ = self._forward(self.views(flat), self.shape_input(x), self._vae_index() + 1)
-        return out
+        params, end = self.views(flat), self._vae_index() + 1
+        return self._by_block(lambda block: self._forward(params, block, end)[0], x)
 
     def _vae_index(self) -> int:
         for i, layer in enumerate(self.layers):
@@ -373,50 +426,82 @@ class Network:
                 return i
         raise ValueError(f"{self.name} has no autoencoder layer")
 
-    def gradients(self, flat: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
-        """Supervised loss and its gradient (without L2) as a flat vector."""
+    def _supervised(self, flat, x, y) -> tuple[float, list[list]]:
+        """Loss on the targets, and the gradients of every layer's arrays."""
         params = self.views(flat)
         out, caches = self._forward(params, x)
-        grad = np.zeros(self.size, dtype=F32)
-        loss, d, g = self.layers[-1].loss_and_backward(params[-1], caches[-1], out, y, len(self.layers) > 1)
-        self._put(grad, len(self.layers) - 1, g)
+        found = [None] * len(self.layers)
+        loss, d, found[-1] = self.layers[-1].loss_and_backward(params[-1], caches[-1], out, y, len(self.layers) > 1)
         for i in range(len(self.layers) - 2, -1, -1):
-            d, g = self.layers[i].backward(params[i], caches[i], d, i > 0)
-            self._put(grad, i, g)
-        return loss, grad
+            d, found[i] = self.layers[i].backward(params[i], caches[i], d, i > 0)
+        return loss, found
 
-    def pretrain_gradients(self, flat, x, rng, i):
+    def _pretrain(self, flat, x, rng, i) -> tuple[float, list]:
         params = self.views(flat)
         a, _ = self._forward(params, x, i)
-        loss, g = self.layers[i].pretrain(params[i], a, rng)
-        grad = np.zeros(self.size, dtype=F32)
-        self._put(grad, i, g)
-        return loss, grad
+        return self.layers[i].pretrain(params[i], a, rng)
 
-    def _put(self, grad, i, arrays):
-        for (lo, hi, _), a in zip(self._slices[i], arrays):
-            grad[lo:hi] = np.asarray(a, dtype=F32).reshape(-1)
+    def gradients(self, flat: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+        """Supervised loss and its gradient (without L2) as a flat vector."""
+        loss, found = self._supervised(flat, x, y)
+        return loss, self._joined(dict(enumerate(found)))
 
-    def update(self, flat, state, grad, iteration, rows, span=None):
-        """One optimiser step in place over ``span`` (default: all parameters),
-        from the mean gradient of ``rows`` examples."""
-        lo, hi = span or (0, self.size)
+    def pretrain_gradients(self, flat, x, rng, i):
+        loss, found = self._pretrain(flat, x, rng, i)
+        return loss, self._joined({i: found})
+
+    def _joined(self, found: dict[int, list]) -> np.ndarray:
+        grad = np.zeros(self.size, dtype=F32)
+        for i, arrays in found.items():
+            for (lo, hi, _), a in zip(self._slices[i], arrays):
+                grad[lo:hi] = (a.rows() if isinstance(a, Product) else a).reshape(-1)
+        return grad
+
+    def update(self, flat, state, grad, iteration, rows):
+        """One optimiser step in place, from the mean gradient of ``rows`` examples."""
+        for i, entry in enumerate(self._slices):
+            self._update_layer(flat, state, i, [grad[lo:hi] for lo, hi, _ in entry], iteration, rows)
+
+    def _update_layer(self, flat, state, i, arrays, iteration, rows):
+        """An optimiser step for one layer, in runs of parameters that stay in the processor's
+        cache from the first operation to the last."""
+        for (lo, hi, shape), grad in zip(self._slices[i], arrays):
+            width = shape[1] if isinstance(grad, Product) else 1
+            step = max(1, UPDATE_RUN // width)
+            grad = grad if isinstance(grad, Product) else grad.reshape(-1)
+            for start in range(0, (hi - lo) // width, step):
+                g = grad.rows(start, start + step).reshape(-1) if isinstance(grad, Product) else grad[start : start + step]
+                at = lo + start * width
+                self._move(flat[at : at + len(g)], state[at : at + len(g)], g, len(shape) > 1, iteration, rows)
+
+    def _move(self, p, s, g, is_weight, iteration, rows):
         opt = self.optimiser
-        p, s, g = flat[lo:hi], state[lo:hi], grad[lo:hi]
-        decay = F32(opt.l2) * self.l2_mask[lo:hi] * p
-        lr = F32(opt.rate(iteration))
+        lr, l2 = F32(opt.rate(iteration)), F32(opt.l2)
         if opt.kind == "nesterov":
-            g = g + decay
             mu = F32(opt.momentum)
-            v_prev = s.copy()
-            s[:] = mu * s - lr * g
-            p += (1 + mu) * s - mu * v_prev
+            a = g * lr
+            if is_weight:
+                a += p * (lr * l2)
+            # p += (1 + mu) * new - mu * old, where new = mu * old - a
+            old = s * mu
+            p -= old
+            np.subtract(old, a, out=s)
+            p += np.multiply(s, 1 + mu, out=old)
         elif opt.kind == "rmsprop":
-            d = F32(opt.rms_decay)
-            s[:] = d * s + (1 - d) * g * g
+            d, share = F32(opt.rms_decay), F32(1 / max(rows, 1))
+            a = g * g
+            a *= 1 - d
+            s *= d
+            s += a
+            np.sqrt(s, out=a)
+            a += F32(RMS_EPS)
+            np.divide(g, a, out=a)
+            a *= lr * share
             # Weight decay stays outside the scaling, which would blow it up to full
             # steps for parameters without a gradient.
-            p -= (lr * g / (np.sqrt(s) + F32(RMS_EPS)) + decay) / F32(max(rows, 1))
+            if is_weight:
+                p *= 1 - l2 * share
+            p -= a
         else:
             raise ValueError(f"unknown optimiser {opt.kind}")
 
@@ -429,12 +514,13 @@ class Network:
         """Fit one mini-batch in place: the autoencoder layers on their own input,
         or all layers on the targets."""
         if phase == SUPERVISED:
-            loss, g = self.gradients(flat, x, y)
-            self.update(flat, state, g, iteration, len(x))
+            loss, found = self._supervised(flat, x, y)
+            for i, arrays in enumerate(found):
+                self._update_layer(flat, state, i, arrays, iteration, len(x))
             return loss
         loss = 0.0
         for i, layer in enumerate(self.layers):
             if isinstance(layer, VAE):
-                loss, g = self.pretrain_gradients(flat, x, rng, i)
-                self.update(flat, state, g, iteration, len(x), self.layer_span(i))
+                loss, arrays = self._pretrain(flat, x, rng, i)
+                self._update_layer(flat, state, i, arrays, iteration, len(x))
         return loss
