@@ -321,3 +321,21 @@ def test_scored_images_are_the_held_out_ones(spark):
     held_out = autoencoder_rows(image_sets(spark, d), [J.largest_dataset(spark, d)]).where(split_of(F.col("image_id"), 69) == "test")
     assert set(codes) == set(rebuilt) == {r["image_id"] for r in held_out.select("image_id").collect()}
     assert all(len(c) == 100 for c in codes.values()) and all(len(r["reconstruction"]) == 784 and 0 <= r["error"] <= 2 for r in rebuilt.values())
+
+
+def test_a_core_works_for_several_workers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(A, "MAX_ROUNDS", 2)
+    spec, schedule = A.Spec(P.DIGIT_CLASSIFIER), P.Schedule(batch=2, averaging=1, epochs=1)
+    net, cores = spec.build(), spark.sparkContext.defaultParallelism
+    n = 8 * cores + 1
+    examples = spark.createDataFrame(_made_up_rows(n, net.n_in, net.n_out, 9).drop(columns="worker"), "key LONG, features ARRAY<FLOAT>, labels ARRAY<FLOAT>")
+    run = A.train(spark, examples.withColumn("split", F.lit("train")), "key", spec, schedule, "accuracy")
+    history = spark.read.parquet(run.history_path).orderBy("round").collect()
+    assert len(history) == 2 and max(r["workers"] for r in history) > cores and sum(r["examples"] for r in history) == n
+    table, _, _ = A.prepare(examples.withColumn("split", F.lit("train")), "key", schedule, None, str(tmp_path / "examples"))
+    vec, iteration = np.concatenate([net.init(), np.zeros(net.size, np.float32)]), 0
+    for number in (0, 1):
+        bc = spark.sparkContext.broadcast(vec.tobytes())
+        vec, info = A.joined_vector(A.averaged_round(table.where(F.col("round") == number), spec, schedule, bc, cores, 1, number, iteration).collect(), len(vec))
+        iteration += info["batches"]
+    np.testing.assert_allclose(run.vector, vec[: net.size], rtol=1e-4, atol=1e-6)
