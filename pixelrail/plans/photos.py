@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pixelrail.functions.text import normalize_term
 from pixelrail.functions.vectors import split_of
 from pixelrail.operators.copies import photo_groups
+from pixelrail.operators.wanted import maybe_wanted
 from pixelrail.plans.terms import label_dictionary
 from pixelrail.session import materialize, work_path
 from pixelrail.sources.tables import read_named, write_table
@@ -61,6 +62,7 @@ def clean_photo_set(spark: SparkSession, tables_dir: str, out_path: str | None =
     the table ``quarantine`` beside it tells which photos were left out, and why."""
     base = out_path or work_path(spark, "clean_photo_set")
     clean, aside = judge_photos(spark, tables_dir)
-    write_table(clean.join(photo_sets(spark, tables_dir).select("photo_id", "image"), "photo_id"), f"{base}/clean")
+    images = photo_sets(spark, tables_dir).select(F.col("photo_id").cast("long").alias("photo_id"), "image")
+    write_table(clean.join(maybe_wanted(images, clean, "photo_id"), "photo_id"), f"{base}/clean")
     write_table(aside, f"{base}/quarantine")
     return spark.read.parquet(f"{base}/clean")
