@@ -41,6 +41,7 @@ from pyspark.sql import types as T
 from pixelrail.session import work_path
 from pixelrail.training.network import SUPERVISED, Network
 from pixelrail.training.presets import Schedule, network
+from pixelrail.training.together import fit_together, wide_layer
 from pixelrail.training.workers import Folder, State, Task, last_state, run_share, store_state
 
 log = logging.getLogger(__name__)
@@ -151,15 +152,39 @@ def fit_batches(
     vec = vector.copy()
     flat, state = vec[: net.size], vec[net.size :]
     rng = np.random.default_rng([schedule.seed, epoch, round_no, worker])
-    even = (weights == weights[0]).all()
-    order = rng.permutation(len(x)) if even else rng.choice(len(x), len(x), p=weights / weights.sum())
     losses = []
-    for j, start in enumerate(range(0, len(order), schedule.batch)):
-        idx = order[start : start + schedule.batch]
+    for j, idx in enumerate(drawn_batches(schedule, rng, weights)):
         losses.append(net.step(flat, state, net.shape_input(x[idx]), y[idx], iteration0 + j, rng, phase))
     return vec, losses
 
 
+def drawn_batches(schedule: Schedule, rng: np.random.Generator, weights: np.ndarray) -> list[np.ndarray]:
+    """The places of the rows of each mini-batch."""
+    n = len(weights)
+    order = rng.permutation(n) if (weights == weights[0]).all() else rng.choice(n, n, p=weights / weights.sum())
+    return [order[start : start + schedule.batch] for start in range(0, n, schedule.batch)]
+
+
+def fit_workers(
+    schedule: Schedule, net: Network, vector: np.ndarray, shares: list[tuple], epoch: int, round_no: int, iteration0: int, phase: str
+) -> tuple[np.ndarray, list[list[float]]]:
+    """The mini-batches of one round for some workers, given as ``(worker, x, y, weights)``:
+    the sum of their fitted vectors, and the losses of each."""
+    wide = wide_layer(net)
+    if len(shares) > 1 and phase == SUPERVISED and wide is not None:
+        batches = []
+        for worker, x, y, weights in shares:
+            rng = np.random.default_rng([schedule.seed, epoch, round_no, worker])
+            batches.append([(x[idx], y[idx]) for idx in drawn_batches(schedule, rng, weights)])
+        return fit_together(net, vector, batches, iteration0, wide)
+    total, losses = None, []
+    for worker, *rows in shares:
+        fitted, own = fit_batches(schedule, net, vector, *rows, epoch, round_no, worker, iteration0, phase)
+        total = fitted if total is None else np.add(total, fitted, out=total)
+        losses.append(own)
+    return total, losses
+
+
 def _fit_fn(spec: Spec, schedule: Schedule, bc, width_in: int, width_out: int, epoch: int, round_no: int, iteration0: int, chunk: int, phase: str = SUPERVISED):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         worker = int(pdf["worker"].iloc[0])
@@ -321,7 +346,7 @@ def train(
     step = EPOCHS_AT_ONCE if held else 1
     for first in range(0, len(passes), step):
         task = Task(address, tuple(passes[first : first + step]), n_rounds, n_workers, keep_epochs, stop_in)
-        work = run_share(task, spec.build, partial(fit_batches, schedule), partial(total_score, kind))
+        work = run_share(task, spec.build, partial(fit_workers, schedule), partial(total_score, kind))
         # Spark runs a barrier stage anew after a lost executor only if a shuffle follows it.
         rows.mapInArrow(work, "epochs long", barrier=True).agg(F.sum("epochs")).collect()
     state = last_state(folder)

@@ -27,6 +27,8 @@ LOGVAR_LIMIT = 20.0  # latent log-variance is clipped to +-this, so exp() stays
 F32 = np.float32
 UPDATE_RUN = 1 << 14  # parameters updated at once
 SCORED_ROWS = 200  # rows scored at once
+SMALL_PRODUCT, SHORT_SUM = 1_000_000, 100
+STRIP_VALUES = 1 << 16  # values that kernels meet at once, about
 PRETRAIN, SUPERVISED = "pretrain", "supervised"
 
 
@@ -42,6 +44,23 @@ def _sigmoid(z):
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
+def _through(x, w):
+    """``x @ w``. With a few rows in ``x``, products of up to SMALL_PRODUCT multiplications are
+    added up: a larger one would first copy all of ``w``."""
+    step = SMALL_PRODUCT // max(1, x.shape[0] * w.shape[1])
+    if step >= len(w) or step < SHORT_SUM:
+        return x @ w
+    out = x[:, :step] @ w[:step]
+    for start in range(step, len(w), step):
+        out += x[:, start : start + step] @ w[start : start + step]
+    return out
+
+
+def _back(d, w):
+    """``d @ w.T``, in the order that reads ``w`` as it lies."""
+    return (w @ d.T).T
+
+
 @dataclass
 class Product:
     """The gradient ``left.T @ right`` of a weight matrix, computed a few rows at a time where
@@ -70,10 +89,10 @@ class Layer:
         raise NotImplementedError
 
 
-def _channels_second(x):
-    """``(n, c, h, w)`` of an array that lies in memory with the channels last, where
-    convolution and pooling touch long runs of values."""
-    return x.transpose(0, 3, 1, 2)
+def _turned(x):
+    """``(n, c, h, w)`` of an array that lies in memory as ``(h, w, n, c)``, where convolution
+    and pooling touch long runs of values; and the other way round."""
+    return x.transpose(2, 3, 0, 1)
 
 
 class Conv(Layer):
@@ -88,50 +107,52 @@ class Conv(Layer):
         kk = self.k * self.k
         return [((self.n_out, self.c * kk), True, self.c * kk, self.n_out * kk), ((self.n_out,), False, 0, 0)]
 
-    def _view(self, x, i, j):
-        """The pixels of ``(n, h, w, ...)`` that the kernel's place ``(i, j)`` meets."""
-        return x[:, i : i + self.s * (self.oh - 1) + 1 : self.s, j : j + self.s * (self.ow - 1) + 1 : self.s]
-
-    def forward(self, p, x):
-        w, b = p
-        n, k, c = x.shape[0], self.k, self.c
-        x = np.ascontiguousarray(x.transpose(0, 2, 3, 1))
-        # The values that each kernel meets, copied in the longest runs that there are.
-        if c == 1:
-            cols = np.empty((k * k, n, self.oh, self.ow), dtype=F32)
-            for place in range(k * k):
-                cols[place] = self._view(x, *divmod(place, k))[..., 0]
-            cols = cols.reshape(k * k, -1).T
-        else:
-            cols = np.empty((n, self.oh, self.ow, k, k * c), dtype=F32)
-            runs = sliding_window_view(x.reshape(n, x.shape[1], -1), k * c, axis=2)[:, :, :: self.s * c][:, :, : self.ow]
-            for i in range(k):
-                cols[:, :, :, i] = runs[:, i : i + self.s * (self.oh - 1) + 1 : self.s]
-            cols = cols.reshape(-1, k * k * c)
-        y = cols @ self._by_place(w)
-        y += b
-        np.maximum(y, 0, out=y)
-        return _channels_second(y.reshape(n, self.oh, self.ow, self.n_out)), (cols, y, n)
+    def _strips(self, x):
+        """Some rows of the output at a time, with the values that each kernel meets there and
+        a last row of ones for the bias: few enough to stay in the processor's cache. The next
+        rows take the same memory."""
+        n, size = x.shape[-1], self.k * self.k * self.c
+        seen = sliding_window_view(x, (self.k, self.k), axis=(0, 2))[:: self.s, :, :: self.s].transpose(4, 5, 1, 0, 2, 3)
+        step = min(self.oh, max(1, STRIP_VALUES // (size * self.ow * n)))
+        held = np.ones((size + 1) * step * self.ow * n, dtype=F32)
+        for start in range(0, self.oh, step):
+            some = seen[:, :, :, start : start + step]
+            cols = held[-(size + 1) * some[0, 0, 0].size :].reshape(size + 1, -1)
+            cols[:-1].reshape(some.shape)[...] = some
+            yield start, start + some.shape[3], cols
 
     def _by_place(self, w):
         """Weights ``(k * k * c, n_out)`` from their stored order ``(n_out, c * k * k)``."""
         return w.reshape(self.n_out, self.c, -1).transpose(2, 1, 0).reshape(-1, self.n_out)
 
+    def forward(self, p, x):
+        w, b = p
+        x = np.ascontiguousarray(x.transpose(2, 1, 3, 0))  # what a kernel's place meets lies together
+        kernels = np.vstack([self._by_place(w), b])
+        y = np.empty((self.oh, self.ow, x.shape[-1], self.n_out), dtype=F32)
+        for start, end, cols in self._strips(x):
+            some = y[start:end].reshape(-1, self.n_out)
+            np.matmul(cols.T, kernels, out=some)
+            np.maximum(some, 0, out=some)
+        return _turned(y), (x, y)
+
     def backward(self, p, cache, dy, need_dx):
         w, _ = p
-        cols, y, n = cache
-        dz = dy.transpose(0, 2, 3, 1).reshape(-1, self.n_out) * (y > 0)
-        dw = (cols.T @ dz).reshape(-1, self.c, self.n_out).transpose(2, 1, 0).reshape(w.shape)
-        grads = [dw, np.ones(len(dz), dtype=F32) @ dz]
-        if not need_dx:
-            return None, grads
-        k = self.k
-        back = np.ascontiguousarray(self._by_place(w).reshape(k, k, self.c, self.n_out).transpose(0, 1, 3, 2))
-        dx = np.zeros((n, *self.in_shape[1:], self.c), dtype=F32)
-        for i in range(k):
-            for j in range(k):
-                self._view(dx, i, j)[...] += (dz @ back[i, j]).reshape(n, self.oh, self.ow, self.c)
-        return _channels_second(dx), grads
+        x, y = cache
+        n, k, s = x.shape[-1], self.k, self.s
+        dy, kernels = _turned(dy), self._by_place(w)
+        dw = np.zeros((len(kernels) + 1, self.n_out), dtype=F32)
+        dx = np.zeros_like(x) if need_dx else None
+        for start, end, cols in self._strips(x):
+            dz = (dy[start:end] * (y[start:end] > 0)).reshape(-1, self.n_out)
+            dw += cols @ dz
+            if need_dx:
+                met = (kernels @ dz.T).reshape(k, k, self.c, end - start, self.ow, n).transpose(0, 1, 3, 2, 4, 5)
+                for i in range(k):
+                    for j in range(k):
+                        dx[i + s * start : i + s * (end - 1) + 1 : s, :, j : j + s * (self.ow - 1) + 1 : s] += met[i, j]
+        stored = dw[:-1].reshape(-1, self.c, self.n_out).transpose(2, 1, 0).reshape(w.shape)
+        return (dx.transpose(3, 1, 0, 2) if need_dx else None), [stored, dw[-1]]
 
 
 class MaxPool(Layer):
@@ -146,10 +167,10 @@ class MaxPool(Layer):
 
     def _view(self, x, place):
         i, j = divmod(place, self.k)
-        return x[:, i : i + self.s * (self.oh - 1) + 1 : self.s, j : j + self.s * (self.ow - 1) + 1 : self.s]
+        return x[i : i + self.s * (self.oh - 1) + 1 : self.s, j : j + self.s * (self.ow - 1) + 1 : self.s]
 
     def forward(self, p, x):
-        x = x.transpose(0, 2, 3, 1)
+        x = _turned(x)
         best = self._view(x, 0).copy()
         arg = np.zeros(best.shape, dtype=np.uint8)  # the first of the largest values
         for place in range(1, self.k * self.k):
@@ -157,18 +178,18 @@ class MaxPool(Layer):
             # Places rise, so the largest is the last that was better.
             np.maximum(arg, (seen > best) * np.uint8(place), out=arg)
             np.maximum(best, seen, out=best)
-        return _channels_second(best), arg
+        return _turned(best), arg
 
     def backward(self, p, arg, dy, need_dx):
         c, h, w = self.in_shape
-        dy = np.ascontiguousarray(dy.transpose(0, 2, 3, 1))
-        dx = np.zeros((len(dy), h, w, c), dtype=F32)
+        dy = np.ascontiguousarray(_turned(dy))
+        dx = np.zeros((h, w, dy.shape[2], c), dtype=F32)
         for place in range(self.k * self.k):
             if self.s < self.k:
                 self._view(dx, place)[...] += dy * (arg == place)
             else:
                 np.multiply(dy, arg == place, out=self._view(dx, place))
-        return _channels_second(dx), []
+        return _turned(dx), []
 
 
 class Dense(Layer):
@@ -182,7 +203,7 @@ class Dense(Layer):
     def forward(self, p, x):
         w, b = p
         x2 = x.reshape(x.shape[0], -1)
-        z = x2 @ w + b
+        z = _through(x2, w) + b
         return (np.maximum(z, 0) if self.relu else z), (x2, z > 0 if self.relu else None, x.shape)
 
     def backward(self, p, cache, dy, need_dx):
@@ -190,7 +211,7 @@ class Dense(Layer):
         x2, mask, shape = cache
         dz = dy * mask if self.relu else dy
         grads = [Product(x2, dz), dz.sum(axis=0)]
-        return ((dz @ w.T).reshape(shape) if need_dx else None), grads
+        return (_back(dz, w).reshape(shape) if need_dx else None), grads
 
 
 class Softmax(Dense):
@@ -247,7 +268,7 @@ class VAE(Layer):
     def _mlp(params, x, leaky_last=True):
         acts, zs = [x], []
         for i in range(0, len(params), 2):
-            z = acts[-1] @ params[i] + params[i + 1]
+            z = _through(acts[-1], params[i]) + params[i + 1]
             zs.append(z)
             last = i == len(params) - 2
             acts.append(z if (last and not leaky_last) else _leaky(z))
@@ -262,7 +283,7 @@ class VAE(Layer):
             dz = d if (last and not leaky_last) else d * _leaky_grad(zs[li])
             grads[2 * li] = Product(acts[li], dz)
             grads[2 * li + 1] = dz.sum(axis=0)
-            d = dz @ params[2 * li].T if li or need_dx else None
+            d = _back(dz, params[2 * li]) if li or need_dx else None
         return d, grads
 
     def forward(self, p, x):
@@ -275,7 +296,7 @@ class VAE(Layer):
     def backward(self, p, cache, dy, need_dx):
         enc, mu_p, lv_p, dec = self._split(p)
         acts, zs, h, shape = cache
-        dh = dy @ mu_p[0].T
+        dh = _back(dy, mu_p[0])
         dx, g_enc = self._mlp_back(enc, acts, zs, dh) if enc else (dh, [])
         grads = g_enc + [Product(h, dy), dy.sum(axis=0)] + [np.zeros_like(a) for a in lv_p] + [np.zeros_like(a) for a in dec]
         return (dx.reshape(shape) if need_dx else None), grads
@@ -303,7 +324,7 @@ class VAE(Layer):
         dz, g_dec = self._mlp_back(dec, d_acts, d_zs, d_logits, leaky_last=False)
         dmu = dz + mu / F32(n)
         dlv = (dz * eps * 0.5 * sd + 0.5 * (np.exp(lv) - 1.0) / F32(n)) * (np.abs(lv_raw) < LOGVAR_LIMIT)
-        dh = dmu @ mu_p[0].T + dlv @ lv_p[0].T
+        dh = _back(dmu, mu_p[0]) + _back(dlv, lv_p[0])
         _, g_enc = self._mlp_back(enc, acts, zs, dh, need_dx=False) if enc else (dh, [])
         grads = g_enc + [Product(h, dmu), dmu.sum(axis=0), Product(h, dlv), dlv.sum(axis=0)] + g_dec
         return loss, grads
@@ -392,8 +413,7 @@ class Network:
         if len(self.input_shape) == 1:
             return x
         c, h, w = self.input_shape
-        img = x.reshape(-1, c, w, h).transpose(0, 1, 3, 2) if self.column_major else x.reshape(-1, c, h, w)
-        return np.ascontiguousarray(img)
+        return x.reshape(-1, c, w, h).transpose(0, 1, 3, 2) if self.column_major else x.reshape(-1, c, h, w)
 
     def _forward(self, params, x, upto=None):
         caches, a = [], x
@@ -474,6 +494,12 @@ class Network:
                 at = lo + start * width
                 self._move(flat[at : at + len(g)], state[at : at + len(g)], g, len(shape) > 1, iteration, rows)
 
+    def move(self, p, s, grad, is_weight, iteration, rows):
+        """An optimiser step for one parameter array, given as a vector like its gradient."""
+        for start in range(0, len(p), UPDATE_RUN):
+            run = slice(start, start + UPDATE_RUN)
+            self._move(p[run], s[run], grad[run], is_weight, iteration, rows)
+
     def _move(self, p, s, g, is_weight, iteration, rows):
         opt = self.optimiser
         lr, l2 = F32(opt.rate(iteration)), F32(opt.l2)

@@ -20,6 +20,8 @@ from pyarrow import fs
 from pyspark import BarrierTaskContext
 
 F32 = np.float32
+#: Workers whose mini-batches of a round are fitted at the same time.
+TOGETHER = 12
 
 
 class Folder:
@@ -179,10 +181,10 @@ class Task:
 
 def run_share(task: Task, build, fit, score):
     """The function of one task, which goes on from the last state in the folder. It does the
-    work of one or several workers, one after the other, and adds up what they learned.
+    work of one or several workers, up to TOGETHER at a time, and adds up what they learned.
 
     Rows come by their turn: round times ``n_workers``, plus worker.
-    ``build`` makes the network, ``fit`` runs the mini-batches of a round and ``score``
+    ``build`` makes the network, ``fit`` runs some workers' mini-batches of a round and ``score``
     gives the summed weight and score of a block of test rows."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,11 +220,13 @@ def run_share(task: Task, build, fit, score):
                     block = next(source, None)
                 learned, fitted = None, []  # summed parameters; examples, batches and loss of each worker
                 while block and block[0] < (now.round + 1) * task.n_workers:
-                    worker = block[0] % task.n_workers
-                    vector, losses = fit(net, now.vector, *block[1:], epoch, now.round, worker, now.iteration, phase)
+                    some = []
+                    while block and block[0] < (now.round + 1) * task.n_workers and len(some) < TOGETHER:
+                        some.append((block[0] % task.n_workers, *block[1:]))
+                        block = next(source, None)
+                    vector, losses = fit(net, now.vector, some, epoch, now.round, now.iteration, phase)
                     learned = vector if learned is None else np.add(learned, vector, out=learned)
-                    fitted.append((len(block[1]), len(losses), float(np.mean(losses))))
-                    block = next(source, None)
+                    fitted += [(len(share[1]), len(own), float(np.mean(own))) for share, own in zip(some, losses, strict=True)]
                 told = peers.share(fitted)
                 everyone = [worker for workers in told for worker in workers]
                 if everyone:

@@ -13,6 +13,7 @@ from pixelrail.plans.urls import url_list_examples
 from pixelrail.training import averaging as A
 from pixelrail.training import jobs as J
 from pixelrail.training import presets as P
+from pixelrail.training import network as N
 from pixelrail.training.network import VAE, Conv, Dense, MaxPool, Network, Optimiser, Softmax
 
 
@@ -40,6 +41,14 @@ def test_gradients_match_finite_differences():
         assert abs(numeric - grad[i]) <= 2e-3 + 2e-2 * abs(numeric), (i, numeric, grad[i])
 
 
+def test_few_rows_meet_large_weights_in_parts():
+    rng = np.random.default_rng(6)
+    for rows, n_in, n_out in ((10, 3200, 200), (5, 784, 300), (3, 7, 2), (100, 900, 500), (0, 5, 4)):
+        x, w = rng.normal(size=(rows, n_in)), rng.normal(size=(n_in, n_out))
+        np.testing.assert_allclose(N._through(x, w), x @ w, atol=1e-9)
+        np.testing.assert_allclose(N._back(x @ w, w), (x @ w) @ w.T, atol=1e-6)
+
+
 def test_chunks_cover_the_vector():
     for workers in (1, 3, 8, 1000):
         for n in (1, 5000, 1_442_000):
@@ -79,6 +88,24 @@ def test_averaged_round_is_the_mean_of_local_fits(spark):
     assert not np.array_equal(got[: net.size], vec[: net.size])
 
 
+def test_workers_that_learn_together_end_as_one_after_the_other():
+    net, schedule = P.network(P.IMAGE_CLASSIFIER, 7), P.SCHEDULES[P.IMAGE_CLASSIFIER]
+    rng = np.random.default_rng(4)
+    start = np.concatenate([net.init(), rng.normal(0, 1e-3, net.size).astype(np.float32)])
+    shares = []
+    for worker, n in enumerate((50, 3, 31)):
+        rows = _made_up_rows(n, net.n_in, net.n_out, worker)
+        shares.append((worker, np.stack(rows["features"]), np.stack(rows["labels"]), np.ones(n)))
+    got, losses = A.fit_workers(schedule, net, start, shares, 2, 1, 40, "supervised")
+    alone = [A.fit_batches(schedule, net, start, *rows, 2, 1, worker, 40, "supervised") for worker, *rows in shares]
+    want = np.sum([vector for vector, _ in alone], axis=0)
+    assert np.abs(want - 3 * start).max() > 1e-3
+    np.testing.assert_allclose(got, want, rtol=1e-4, atol=2e-6)
+    assert [len(own) for own in losses] == [5, 1, 4]
+    for own, (_, expected) in zip(losses, alone, strict=True):
+        np.testing.assert_allclose(own, expected, rtol=1e-5)
+
+
 def test_saved_vector_round_trips(spark, tmp_path):
     flat = np.random.default_rng(2).normal(size=10_001).astype(np.float32)
     path = str(tmp_path / "model")
