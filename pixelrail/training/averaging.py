@@ -53,8 +53,9 @@ MAX_CHUNK = 1 << 22
 
 FIT_SCHEMA = "chunk INT, values BINARY, loss DOUBLE, examples LONG, batches INT"
 AVG_SCHEMA = "chunk INT, values BINARY, loss DOUBLE, examples LONG, workers INT, batches INT"
-#: Epochs of one stage, if a worker's rows take no more than HELD_BYTES.
-EPOCHS_AT_ONCE, HELD_BYTES = 25, 256 << 20
+#: Epochs of one stage, if a worker's rows take no more than HELD_BYTES. Every stage shuffles
+#: the rows anew; one that is repeated goes on from the last finished round.
+EPOCHS_AT_ONCE, HELD_BYTES = 128, 256 << 20
 #: Averages of an epoch, unless the number of workers is given.
 MAX_ROUNDS = 25
 
