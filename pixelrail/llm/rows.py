@@ -8,19 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelrail.session import work_path
+from pixelrail.session import small_batches, work_path
 
 ROW = "_row"
-BATCH_BYTES = 4 << 20
-
-
-def small_batches(rows: DataFrame) -> DataFrame:
-    """``rows``, with its session set to pass data to Python in batches of BATCH_BYTES.
-
-    The usual batches of ten thousand rows are far larger when the rows are texts, and
-    then take more memory than a task has. A single longer text still goes whole."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return rows
 
 
 def as_table(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pixelrail.functions.vectors import split_of
 from pixelrail.operators import labels as L
 from pixelrail.operators.images import colour_features, colour_sums, content_status, grey_features, image_info, resized_info
 from pixelrail.plans.terms import LABEL_DICTIONARY_SQL, TERM_OF_VALUE_SQL, label_dictionary
+from pixelrail.session import small_batches
 from pixelrail.sources.tables import read_named
 
 CLASSIFIER_SIDE = 22
@@ -202,7 +203,7 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def autoencoder_rows(images: DataFrame, datasets: Sequence[str] | None = None, side: int = AUTOENCODER_SIDE, scale: str = "sum") -> DataFrame:
     if datasets:
         images = images.where(F.col("dataset").isin(list(datasets)))
-    feats = images.select("image_id", grey_features(F.col("image"), side, scale).alias("features"))
+    feats = small_batches(images).select("image_id", grey_features(F.col("image"), side, scale).alias("features"))
     return feats.where(F.col("features").isNotNull()).withColumn("labels", F.col("features"))
 
 

@@ -7,7 +7,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+BATCH_BYTES = 4 << 20
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "pixelrail") -> SparkSession:
@@ -67,3 +69,12 @@ def materialize(df):
     so a lost executor re-reads files instead of recomputing it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, with its session set to pass data to Python in batches of BATCH_BYTES.
+
+    The usual batches of ten thousand rows are far larger when the rows are texts, images or
+    vectors, and then take more memory than a task has. A single larger row still goes whole."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows

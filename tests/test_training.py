@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def test_gradients_match_finite_differences():
         assert abs(numeric - grad[i]) <= 2e-3 + 2e-2 * abs(numeric), (i, numeric, grad[i])
 
 
+def largest_batch(rows) -> int:
+    """Bytes of the largest batch in which the session now hands ``rows`` to Python."""
+    sizes = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long")
+    return sizes.agg(F.max("bytes")).first()[0]
+
+
+def test_images_reach_python_in_small_batches(spark):
+    images = spark.range(0, 6000, 1, 1).select(F.col("id").alias("image_id"), F.lit("a").alias("dataset"), F.repeat(F.lit("x"), F.lit(3000)).cast("binary").alias("image"))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    autoencoder_rows(images)
+    assert largest_batch(images) < 8 << 20
+
+
 def test_few_rows_meet_large_weights_in_parts():
     rng = np.random.default_rng(6)
     for rows, n_in, n_out in ((10, 3200, 200), (5, 784, 300), (3, 7, 2), (100, 900, 500), (0, 5, 4)):
