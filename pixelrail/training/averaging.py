@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixelrail.session import work_path
+from pixelrail.session import small_batches, work_path
 from pixelrail.training.network import SUPERVISED, Network
 from pixelrail.training.presets import Schedule, network
 from pixelrail.training.together import fit_together, wide_layer
@@ -349,7 +349,7 @@ def train(
         task = Task(address, tuple(passes[first : first + step]), n_rounds, n_workers, keep_epochs, stop_in)
         work = run_share(task, spec.build, partial(fit_workers, schedule), partial(total_score, kind))
         # Spark runs a barrier stage anew after a lost executor only if a shuffle follows it.
-        rows.mapInArrow(work, "epochs long", barrier=True).agg(F.sum("epochs")).collect()
+        small_batches(rows).mapInArrow(work, "epochs long", barrier=True).agg(F.sum("epochs")).collect()
     state = last_state(folder)
     epoch_vectors = [np.frombuffer(folder.get(f"epochs/{name}"), dtype=F32) for name in folder.names("epochs")]
     flat = state.vector[: net.size]
@@ -403,7 +403,7 @@ def predict_classes(rows: DataFrame, key: str, spec: Spec, flat: np.ndarray) ->
             )
 
     schema = T.StructType([T.StructField(key, T.LongType())] + PREDICT_SCHEMA.fields[1:])
-    return rows.select(key, "features", "labels").mapInPandas(predict, schema)
+    return small_batches(rows).select(key, "features", "labels").mapInPandas(predict, schema)
 
 
 def reconstruct_rows(rows: DataFrame, key: str, spec: Spec, flat: np.ndarray) -> DataFrame:
@@ -421,7 +421,7 @@ def reconstruct_rows(rows: DataFrame, key: str, spec: Spec, flat: np.ndarray) ->
             yield pd.DataFrame({key: pdf[key].to_numpy(), "reconstruction": list(rec), "error": cosine_errors(x, rec)})
 
     schema = f"{key} LONG, reconstruction ARRAY<FLOAT>, error DOUBLE"
-    return rows.select(key, "features").mapInPandas(rebuild, schema)
+    return small_batches(rows).select(key, "features").mapInPandas(rebuild, schema)
 
 
 def latent_rows(rows: DataFrame, key: str, spec: Spec, flat: np.ndarray) -> DataFrame:
@@ -435,7 +435,7 @@ def latent_rows(rows: DataFrame, key: str, spec: Spec, flat: np.ndarray) -> Data
             if len(pdf):
                 yield pd.DataFrame({key: pdf[key].to_numpy(), "code": list(net.encode(p, _stack(pdf["features"], net.n_in)).astype(F32))})
 
-    return rows.select(key, "features").mapInPandas(encode, f"{key} LONG, code ARRAY<FLOAT>")
+    return small_batches(rows).select(key, "features").mapInPandas(encode, f"{key} LONG, code ARRAY<FLOAT>")
 
 
 def epoch_confusion(rows: DataFrame, spec: Spec, vectors: list[np.ndarray]) -> DataFrame:
@@ -454,5 +454,5 @@ def epoch_confusion(rows: DataFrame, spec: Spec, vectors: list[np.ndarray]) -> D
                 pairs = pd.DataFrame({"epoch": epoch, "actual": actual, "predicted": net.predict(flat, x).argmax(axis=1)})
                 yield pairs.value_counts().rename("n").reset_index()
 
-    counted = rows.select("features", "labels").mapInPandas(count, "epoch INT, actual INT, predicted INT, n LONG")
+    counted = small_batches(rows).select("features", "labels").mapInPandas(count, "epoch INT, actual INT, predicted INT, n LONG")
     return counted.groupBy("epoch", "actual", "predicted").agg(F.sum("n").alias("n"))

@@ -55,6 +55,13 @@ def test_images_reach_python_in_small_batches(spark):
     assert largest_batch(images) < 8 << 20
 
 
+def test_training_rows_reach_python_in_small_batches(spark):
+    rows = spark.range(0, 6000, 1, 1).select(F.col("id").alias("key"), F.array_repeat(F.lit(0.5).cast("float"), 784).alias("features"))
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    A.latent_rows(rows, "key", A.Spec(P.AUTOENCODER), P.network(P.AUTOENCODER).init())
+    assert largest_batch(rows) < 8 << 20
+
+
 def test_few_rows_meet_large_weights_in_parts():
     rng = np.random.default_rng(6)
     for rows, n_in, n_out in ((10, 3200, 200), (5, 784, 300), (3, 7, 2), (100, 900, 500), (0, 5, 4)):
