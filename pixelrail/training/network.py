@@ -192,6 +192,88 @@ class MaxPool(Layer):
         return _turned(dx), []
 
 
+class PooledConv(Layer):
+    """Convolution with stride 1, max pooling over squares side by side, and ReLU.
+
+    All places that are pooled together come from one product with the window they share, so
+    far fewer values are copied than for one place at a time. Arrays lie in memory as
+    ``(c, h, w, n)``: this suits large mini-batches and few maps."""
+
+    def __init__(self, in_shape, n_out, k, pool):
+        c, h, w = in_shape
+        self.c, self.k, self.pool, self.n_out = c, k, pool, n_out
+        self.window = k + pool - 1
+        self.oh, self.ow = (h - k + 1) // pool, (w - k + 1) // pool
+        self.out_shape = (n_out, self.oh, self.ow)
+
+    def shapes(self):
+        kk = self.k * self.k
+        return [((self.n_out, self.c * kk), True, self.c * kk, self.n_out * kk), ((self.n_out,), False, 0, 0)]
+
+    def _places(self, window):
+        """For each pooled place, the part of ``(..., window, window)`` that its kernel meets."""
+        return [window[..., i : i + self.k, j : j + self.k] for i in range(self.pool) for j in range(self.pool)]
+
+    def _kernels(self, w, b):
+        """``(places * n_out, values of a window and 1 for the bias)``."""
+        out = np.zeros((self.pool**2, self.n_out, self.c * self.window**2 + 1), dtype=F32)
+        for place, kernels in enumerate(out):
+            self._places(kernels[:, :-1].reshape(self.n_out, self.c, self.window, self.window))[place][...] = w.reshape(self.n_out, self.c, self.k, self.k)
+        out[:, :, -1] = b
+        return out.reshape(-1, out.shape[2])
+
+    def _strips(self, x):
+        """Some rows of the output at a time, with the windows of ``x`` behind them and a last
+        row of ones."""
+        n, size = x.shape[-1], self.c * self.window**2
+        seen = sliding_window_view(x, (self.window, self.window), axis=(1, 2))[:, :: self.pool, :: self.pool].transpose(0, 4, 5, 1, 2, 3)
+        step = min(self.oh, max(1, STRIP_VALUES // (size * self.ow * n)))
+        for start in range(0, self.oh, step):
+            some = seen[:, :, :, start : start + step]
+            cols = np.ones((size + 1, some[0, 0, 0].size), dtype=F32)
+            cols[:-1].reshape(some.shape)[...] = some
+            yield slice(start, start + some.shape[3]), cols
+
+    def forward(self, p, x):
+        x = np.ascontiguousarray(x.transpose(1, 2, 3, 0))
+        kernels = self._kernels(*p)
+        y = np.empty((*self.out_shape, x.shape[-1]), dtype=F32)
+        first = np.zeros(y.shape, dtype=np.uint8)  # the first of the largest values
+        for rows, cols in self._strips(x):
+            best, *others = (kernels @ cols).reshape(self.pool**2, *y[:, rows].shape)
+            arg = np.zeros(best.shape, dtype=np.uint8)
+            for place, seen in enumerate(others, 1):
+                np.maximum(arg, (seen > best) * np.uint8(place), out=arg)
+                np.maximum(best, seen, out=best)
+            first[:, rows] = arg
+            np.maximum(best, 0, out=y[:, rows])
+        return y.transpose(3, 0, 1, 2), (x, y, first)
+
+    def backward(self, p, cache, dy, need_dx):
+        x, y, first = cache
+        dy = dy.transpose(1, 2, 3, 0) * (y > 0)
+        kernels = self._kernels(*p)
+        dw = np.zeros_like(kernels)
+        dx = np.zeros_like(x) if need_dx else None
+        for rows, cols in self._strips(x):
+            some, arg = dy[:, rows], first[:, rows]
+            dz = np.empty((self.pool**2, *some.shape), dtype=F32)
+            for place, own in enumerate(dz):
+                np.multiply(some, arg == place, out=own)
+            dz = dz.reshape(len(kernels), -1)
+            dw += dz @ cols.T
+            if need_dx:
+                met = (kernels[:, :-1].T @ dz).reshape(self.c, self.window, self.window, *some.shape[1:])
+                top, s = self.pool * rows.start, self.pool
+                for i in range(self.window):
+                    for j in range(self.window):
+                        dx[:, top + i : top + i + s * (some.shape[1] - 1) + 1 : s, j : j + s * (self.ow - 1) + 1 : s] += met[:, i, j]
+        by_place = dw.reshape(self.pool**2, self.n_out, -1)
+        windows = by_place[:, :, :-1].reshape(-1, self.n_out, self.c, self.window, self.window)
+        stored = sum(self._places(own)[place] for place, own in enumerate(windows))
+        return (dx.transpose(3, 0, 1, 2) if need_dx else None), [stored.reshape(self.n_out, -1), by_place[:, :, -1].sum(axis=0)]
+
+
 class Dense(Layer):
     def __init__(self, n_in, n_out, relu=True):
         self.n_in, self.n_out, self.relu = n_in, n_out, relu

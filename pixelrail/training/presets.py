@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pixelrail.training.network import VAE, Conv, Dense, MaxPool, Network, Optimiser, Softmax
+from pixelrail.training.network import VAE, Conv, Dense, MaxPool, Network, Optimiser, PooledConv, Softmax
 
 
 @dataclass(frozen=True)
@@ -61,12 +61,10 @@ def autoencoder(n_in: int = 784) -> Network:
 
 def digit_classifier(n_classes: int = 10) -> Network:
     """28x28 digit: conv 5x5 (20) -> pool 2 -> conv 5x5 (20) -> pool 2 -> softmax."""
-    c1 = Conv((1, 28, 28), 20, 5, 1)
-    p1 = MaxPool(c1.out_shape, 2, 2)
-    c2 = Conv(p1.out_shape, 20, 5, 1)
-    p2 = MaxPool(c2.out_shape, 2, 2)
-    n_pool = p2.out_shape[0] * p2.out_shape[1] * p2.out_shape[2]
-    layers = [c1, p1, c2, p2, Softmax(n_pool, n_classes)]
+    c1 = PooledConv((1, 28, 28), 20, 5, pool=2)
+    c2 = PooledConv(c1.out_shape, 20, 5, pool=2)
+    n_pool = c2.out_shape[0] * c2.out_shape[1] * c2.out_shape[2]
+    layers = [c1, c2, Softmax(n_pool, n_classes)]
     opt = Optimiser("nesterov", lr=0.005, l2=0.0005, momentum=0.9, lr_decay=0.001, lr_power=0.75)
     return Network(DIGIT_CLASSIFIER, (1, 28, 28), layers, opt, pretrain=False, backprop=True, seed=69)
 

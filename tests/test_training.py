@@ -15,7 +15,7 @@ from pixelrail.training import averaging as A
 from pixelrail.training import jobs as J
 from pixelrail.training import presets as P
 from pixelrail.training import network as N
-from pixelrail.training.network import VAE, Conv, Dense, MaxPool, Network, Optimiser, Softmax
+from pixelrail.training.network import VAE, Conv, Dense, MaxPool, Network, Optimiser, PooledConv, Softmax
 
 
 def small_network() -> Network:
@@ -62,6 +62,24 @@ def test_training_rows_reach_python_in_small_batches(spark):
     assert largest_batch(rows) < 8 << 20
 
 
+def test_pooled_convolution_equals_convolution_then_pooling():
+    rng = np.random.default_rng(8)
+    for shape, k, side in (((1, 28, 28), 5, 2), ((3, 9, 10), 3, 2), ((2, 11, 8), 2, 3)):
+        conv = Conv(shape, 4, k, 1)
+        pool, both = MaxPool(conv.out_shape, side, side), PooledConv(shape, 4, k, side)
+        assert both.out_shape == pool.out_shape and both.shapes() == conv.shapes()
+        p = [rng.normal(size=s[0]).astype(np.float32) for s in conv.shapes()]
+        x = rng.normal(size=(30, *shape)).astype(np.float32)
+        between, conv_cache = conv.forward(p, x)
+        y, pool_cache = pool.forward([], between)
+        dy = rng.normal(size=y.shape).astype(np.float32)
+        dx, grads = conv.backward(p, conv_cache, pool.backward([], pool_cache, dy, True)[0], True)
+        found, cache = both.forward(p, x)
+        found_dx, found_grads = both.backward(p, cache, dy, True)
+        for a, b in ((y, found), (dx, found_dx), *zip(grads, found_grads, strict=True)):
+            np.testing.assert_allclose(a, b, rtol=1e-3, atol=1e-3)
+
+
 def test_few_rows_meet_large_weights_in_parts():
     rng = np.random.default_rng(6)
     for rows, n_in, n_out in ((10, 3200, 200), (5, 784, 300), (3, 7, 2), (100, 900, 500), (0, 5, 4)):
