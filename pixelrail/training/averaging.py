@@ -103,8 +103,10 @@ def cosine_errors(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def worker_count(spark: SparkSession, n_train: int, schedule: Schedule) -> int:
-    """One worker for each core, or as many as keep an epoch to MAX_ROUNDS averages."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_train / (schedule.batch * schedule.averaging * MAX_ROUNDS)))
+    """As many workers for each core as keep an epoch to MAX_ROUNDS averages. All cores have
+    the same number, since they wait for each other at every average."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_train / (schedule.batch * schedule.averaging * MAX_ROUNDS * cores)))
 
 
 def prepare(

@@ -80,6 +80,12 @@ def test_pooled_convolution_equals_convolution_then_pooling():
             np.testing.assert_allclose(a, b, rtol=1e-3, atol=1e-3)
 
 
+def test_all_cores_have_as_many_workers(spark):
+    cores, schedule = spark.sparkContext.defaultParallelism, P.Schedule(batch=2, averaging=1, epochs=1)
+    most = cores * 2 * A.MAX_ROUNDS  # rows of an epoch with one worker for each core
+    assert [A.worker_count(spark, n, schedule) for n in (0, most, most + 1, 2 * most + 1)] == [cores, cores, 2 * cores, 3 * cores]
+
+
 def test_few_rows_meet_large_weights_in_parts():
     rng = np.random.default_rng(6)
     for rows, n_in, n_out in ((10, 3200, 200), (5, 784, 300), (3, 7, 2), (100, 900, 500), (0, 5, 4)):
