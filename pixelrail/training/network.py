@@ -25,7 +25,7 @@ LEAK = 0.01  # slope of leaky ReLU for negative inputs
 RMS_EPS = 1e-8
 LOGVAR_LIMIT = 20.0  # latent log-variance is clipped to +-this, so exp() stays finite
 F32 = np.float32
-UPDATE_RUN = 1 << 14  # parameters updated at once
+UPDATE_RUN = 1 << 16  # parameters updated at once
 SCORED_ROWS = 200  # rows scored at once
 SMALL_PRODUCT, SHORT_SUM = 1_000_000, 100
 STRIP_VALUES = 1 << 16  # values that kernels meet at once, about
