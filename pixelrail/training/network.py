@@ -230,8 +230,9 @@ class PooledConv(Layer):
         step = min(self.oh, max(1, STRIP_VALUES // (size * self.ow * n)))
         for start in range(0, self.oh, step):
             some = seen[:, :, :, start : start + step]
-            cols = np.ones((size + 1, some[0, 0, 0].size), dtype=F32)
+            cols = np.empty((size + 1, some[0, 0, 0].size), dtype=F32)
             cols[:-1].reshape(some.shape)[...] = some
+            cols[-1] = 1
             yield slice(start, start + some.shape[3]), cols
 
     def forward(self, p, x):
@@ -239,7 +240,8 @@ class PooledConv(Layer):
         kernels = self._kernels(*p)
         y = np.empty((*self.out_shape, x.shape[-1]), dtype=F32)
         first = np.zeros(y.shape, dtype=np.uint8)  # the first of the largest values
-        for rows, cols in self._strips(x):
+        strips = list(self._strips(x))  # to copy them again would take longer than to keep them
+        for rows, cols in strips:
             best, *others = (kernels @ cols).reshape(self.pool**2, *y[:, rows].shape)
             arg = np.zeros(best.shape, dtype=np.uint8)
             for place, seen in enumerate(others, 1):
@@ -247,28 +249,33 @@ class PooledConv(Layer):
                 np.maximum(best, seen, out=best)
             first[:, rows] = arg
             np.maximum(best, 0, out=y[:, rows])
-        return y.transpose(3, 0, 1, 2), (x, y, first)
+        return y.transpose(3, 0, 1, 2), (x.shape, strips, y, first)
 
     def backward(self, p, cache, dy, need_dx):
-        x, y, first = cache
+        shape, strips, y, first = cache
         dy = dy.transpose(1, 2, 3, 0) * (y > 0)
         kernels = self._kernels(*p)
-        dw = np.zeros_like(kernels)
-        dx = np.zeros_like(x) if need_dx else None
-        for rows, cols in self._strips(x):
+        dw = np.zeros(kernels.shape[::-1], dtype=F32)
+        c, h, _, n = shape
+        met = np.zeros((c, h, self.window, self.ow, n), dtype=F32) if need_dx else None  # added up by rows of x first
+        for rows, cols in strips:
             some, arg = dy[:, rows], first[:, rows]
             dz = np.empty((self.pool**2, *some.shape), dtype=F32)
             for place, own in enumerate(dz):
                 np.multiply(some, arg == place, out=own)
             dz = dz.reshape(len(kernels), -1)
-            dw += dz @ cols.T
+            dw += cols @ dz.T
             if need_dx:
-                met = (kernels[:, :-1].T @ dz).reshape(self.c, self.window, self.window, *some.shape[1:])
-                top, s = self.pool * rows.start, self.pool
+                own = (kernels[:, :-1].T @ dz).reshape(c, self.window, self.window, *some.shape[1:])
                 for i in range(self.window):
-                    for j in range(self.window):
-                        dx[:, top + i : top + i + s * (some.shape[1] - 1) + 1 : s, j : j + s * (self.ow - 1) + 1 : s] += met[:, i, j]
-        by_place = dw.reshape(self.pool**2, self.n_out, -1)
+                    for place in range(some.shape[1]):
+                        met[:, self.pool * (rows.start + place) + i] += own[:, i, :, place]
+        dx = None
+        if need_dx:
+            dx = np.zeros(shape, dtype=F32)
+            for j in range(self.window):
+                dx[:, :, j : j + self.pool * (self.ow - 1) + 1 : self.pool] += met[:, :, j]
+        by_place = dw.T.reshape(self.pool**2, self.n_out, -1)
         windows = by_place[:, :, :-1].reshape(-1, self.n_out, self.c, self.window, self.window)
         stored = sum(self._places(own)[place] for place, own in enumerate(windows))
         return (dx.transpose(3, 0, 1, 2) if need_dx else None), [stored.reshape(self.n_out, -1), by_place[:, :, -1].sum(axis=0)]

@@ -62,6 +62,14 @@ def test_training_rows_reach_python_in_small_batches(spark):
     assert largest_batch(rows) < 8 << 20
 
 
+def test_pooled_convolution_copies_its_windows_once(monkeypatch):
+    copied, strips = [], PooledConv._strips
+    monkeypatch.setattr(PooledConv, "_strips", lambda self, x: copied.append(len(x)) or strips(self, x))
+    net = P.network(P.DIGIT_CLASSIFIER)
+    net.gradients(net.init(), net.shape_input(np.ones((3, net.n_in), np.float32)), np.eye(10, dtype=np.float32)[:3])
+    assert copied == [1, 20]  # once for each layer
+
+
 def test_pooled_convolution_equals_convolution_then_pooling():
     rng = np.random.default_rng(8)
     for shape, k, side in (((1, 28, 28), 5, 2), ((3, 9, 10), 3, 2), ((2, 11, 8), 2, 3)):
